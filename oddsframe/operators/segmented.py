@@ -96,31 +96,53 @@ def ordered_neighbors(df: DataFrame, keys: Sequence[str], order: Sequence, cols:
     ranged = range_chunks(df, keys, order, partitions)
     order_cols = _as_cols(order)
 
-    def neighbor_exprs(w):
+    def neighbor_exprs(w, tag):
         exprs = []
         for i in range(1, lags + 1):
-            exprs += [F.lag(c, i).over(w).alias(f"prev{i}_{c}") for c in cols]
-            exprs.append(F.coalesce(F.lag(F.lit(True), i).over(w), F.lit(False)).alias(f"_has_prev{i}"))
+            exprs += [F.lag(c, i).over(w).alias(f"{tag}prev{i}_{c}") for c in cols]
+            exprs.append(F.coalesce(F.lag(F.lit(True), i).over(w), F.lit(False)).alias(f"{tag}_has_prev{i}"))
         for i in range(1, leads + 1):
-            exprs += [F.lead(c, i).over(w).alias(f"next{i}_{c}") for c in cols]
-            exprs.append(F.coalesce(F.lead(F.lit(True), i).over(w), F.lit(False)).alias(f"_has_next{i}"))
+            exprs += [F.lead(c, i).over(w).alias(f"{tag}next{i}_{c}") for c in cols]
+            exprs.append(F.coalesce(F.lead(F.lit(True), i).over(w), F.lit(False)).alias(f"{tag}_has_next{i}"))
         return exprs
 
+    def local_only():
+        names = [n for i in range(1, lags + 1) for n in [f"prev{i}_{c}" for c in cols] + [f"_has_prev{i}"]]
+        names += [n for i in range(1, leads + 1) for n in [f"next{i}_{c}" for c in cols] + [f"_has_next{i}"]]
+        return [F.col(f"L_{n}").alias(n) for n in names]
+
+    def pick():
+        """Final neighbour columns: the local value unless that neighbour lies in another chunk."""
+        out = []
+        for i in range(1, lags + 1):
+            edge = F.col("_rn") <= i
+            out += [F.when(edge, F.col(f"E_prev{i}_{c}")).otherwise(F.col(f"L_prev{i}_{c}")).alias(f"prev{i}_{c}")
+                    for c in cols]
+            out.append(F.when(edge, F.col(f"E__has_prev{i}")).otherwise(F.col(f"L__has_prev{i}"))
+                       .alias(f"_has_prev{i}"))
+        for i in range(1, leads + 1):
+            edge = F.col("_rn") > F.col("_cnt") - i
+            out += [F.when(edge, F.col(f"E_next{i}_{c}")).otherwise(F.col(f"L_next{i}_{c}")).alias(f"next{i}_{c}")
+                    for c in cols]
+            out.append(F.when(edge, F.col(f"E__has_next{i}")).otherwise(F.col(f"L__has_next{i}"))
+                       .alias(f"_has_next{i}"))
+        return out
+
     local_w = Window.partitionBy(*keys, CHUNK).orderBy(*order_cols)
     count_w = Window.partitionBy(*keys, CHUNK)
     local = ranged.select("*", F.row_number().over(local_w).alias("_rn"), F.count(F.lit(1)).over(count_w).alias("_cnt"))
+    local = local.select("*", *neighbor_exprs(local_w, "L_"))
     needs_fix = (F.col("_rn") <= lags) | (F.col("_rn") > F.col("_cnt") - leads)
     reach = max(lags, leads, 1)
 
-    inner = local.select("*", *neighbor_exprs(local_w)).where(~needs_fix)
-    # Rows near a chunk edge take their neighbours from the edge rows of all chunks,
-    # ordered globally within the key; there are at most 2 * reach of them per chunk.
+    inner = local.where(~needs_fix).select(*base_cols, *local_only())
+    # Rows near a chunk edge take the neighbours that lie in other chunks from the edge
+    # rows of all chunks, ordered globally within the key; at most 2 * reach per chunk.
     edges = local.where((F.col("_rn") <= reach) | (F.col("_rn") > F.col("_cnt") - reach))
     edge_w = Window.partitionBy(*keys).orderBy(F.col(CHUNK), *order_cols)
-    fixed = edges.select("*", *neighbor_exprs(edge_w)).where(needs_fix)
-
-    out_cols = list(base_cols) + [c for c in inner.columns if c not in base_cols and c not in (CHUNK, "_rn", "_cnt")]
-    return inner.select(*out_cols).unionByName(fixed.select(*out_cols))
+    fixed = (edges.select("*", *neighbor_exprs(edge_w, "E_")).where(needs_fix)
+             .select(*base_cols, *pick()))
+    return inner.unionByName(fixed)
 
 
 def row_index(df: DataFrame, order: Sequence, name: str = "row_index", keys: Sequence[str] = (),
