@@ -60,9 +60,12 @@ def odds_band(odds) -> Column:
 
 
 def odds_band_label(band) -> Column:
-    """Label of a band ordinal."""
+    """Label of a band ordinal (null for null or an unknown ordinal)."""
     b = _col(band)
-    return F.element_at(F.array(*[F.lit(label) for _, _, label in ODDS_BANDS]), b)
+    expr = F.lit(None).cast("string")
+    for i, (_, _, label) in reversed(list(enumerate(ODDS_BANDS, start=1))):
+        expr = F.when(b == i, F.lit(label)).otherwise(expr)
+    return expr
 
 
 def odds_band_coarse(odds) -> Column:

@@ -66,14 +66,19 @@ def classification_report(df: DataFrame, group: str = "model", label: str = "act
         return ratio(F.col(a) * F.col("s0") + F.col(b) * F.col("s1"), tot)
 
     rows = F.array(
-        F.struct(F.lit("0").alias("class_name"), F.col("p0").alias("precision"), F.col("r0").alias("recall"),
-                 F.col("f0").alias("f1"), F.col("s0").alias("support")),
-        F.struct(F.lit("1"), F.col("p1"), F.col("r1"), F.col("f1"), F.col("s1")),
-        F.struct(F.lit("macro avg"), (F.col("p0") + F.col("p1")) / 2, (F.col("r0") + F.col("r1")) / 2,
-                 (F.col("f0") + F.col("f1")) / 2, tot),
-        F.struct(F.lit("weighted avg"), wmean("p0", "p1"), wmean("r0", "r1"), wmean("f0", "f1"), tot))
+        _report_row("0", F.col("p0"), F.col("r0"), F.col("f0"), F.col("s0")),
+        _report_row("1", F.col("p1"), F.col("r1"), F.col("f1"), F.col("s1")),
+        _report_row("macro avg", (F.col("p0") + F.col("p1")) / 2, (F.col("r0") + F.col("r1")) / 2,
+                    (F.col("f0") + F.col("f1")) / 2, tot),
+        _report_row("weighted avg", wmean("p0", "p1"), wmean("r0", "r1"), wmean("f0", "f1"), tot))
     out = base.select(group, F.explode(rows).alias("r"))
-    return out.select(group, "r.class_name", "r.precision", "r.recall", "r.f1", F.col("r.support").cast("long"))
+    return out.select(group, "r.class_name", "r.precision", "r.recall", "r.f1", "r.support")
+
+
+def _report_row(name: str, p: Column, r: Column, f: Column, support: Column) -> Column:
+    return F.struct(F.lit(name).alias("class_name"), p.cast("double").alias("precision"),
+                    r.cast("double").alias("recall"), f.cast("double").alias("f1"),
+                    support.cast("long").alias("support"))
 
 
 def score_counts(df: DataFrame, group: str, label: str, score: str) -> DataFrame:

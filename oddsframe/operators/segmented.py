@@ -10,9 +10,9 @@ carried by a small table with at most one row per boundary, which is safe to
 broadcast because its size is bounded by the number of chunks.
 
 The chunk count is fixed explicitly, so adaptive execution never coalesces the
-range shuffle and every consumer sees the same chunk numbering; the sample the
-range partitioner takes is seeded, so a recomputed stage after an executor loss
-reproduces the same chunks.
+range shuffle, and the chunked rows are checkpointed to the cluster's shared
+checkpoint folder, so every consumer - including a task recomputed after an
+executor loss - sees the same chunk numbering.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from oddsframe.session import checkpoint_root
+
 CHUNK = "_chunk"
 
 
@@ -36,20 +38,29 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
 
 
 def range_chunks(df: DataFrame, keys: Sequence[str], order: Sequence, partitions: int | None = None) -> DataFrame:
-    """Range-partition on (keys, order) and tag each row with its chunk number."""
+    """Range-partition on (keys, order), tag each row with its chunk number, and checkpoint the result.
+
+    The range partitioner picks its bounds from a sample taken in row-arrival
+    order, which after a shuffle differs between evaluations.  The chunked rows
+    are therefore written once to the shared checkpoint folder, so every later
+    step (and any retried task after an executor loss) sees the same chunks.
+    """
+    checkpoint_root(df.sparkSession)
     n = _partitions(df, partitions)
-    return df.repartitionByRange(n, *_as_cols(keys), *_as_cols(order)).withColumn(CHUNK, F.spark_partition_id())
+    ranged = df.repartitionByRange(n, *_as_cols(keys), *_as_cols(order)).withColumn(CHUNK, F.spark_partition_id())
+    return ranged.checkpoint(eager=True)
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str) -> DataFrame:
+def _join_offsets(local: DataFrame, offsets: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Left-join the small offsets table on (keys, chunk), null-safe; both sides share lineage, so rename first."""
+    renamed = offsets.select(*[F.col(c).alias(f"_j{i}") for i, c in enumerate(cols)],
+                             *[c for c in offsets.columns if c not in cols])
     cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
+    for i, c in enumerate(cols):
+        term = local[c].eqNullSafe(renamed[f"_j{i}"])
         cond = term if cond is None else cond & term
-    joined = left.join(right, on=cond, how=how)
-    for c in cols:
-        joined = joined.drop(right[c])
-    return joined
+    joined = local.join(F.broadcast(renamed), on=cond, how="left")
+    return joined.drop(*[f"_j{i}" for i in range(len(cols))])
 
 
 def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence, sums: dict[str, Column],
@@ -76,7 +87,7 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence, sums: dict[
                # at most one per chunk boundary, so the table is bounded by the chunk count.
                .where(F.col("_pos") > 1)
                .drop("_pos"))
-    out = _null_safe_join(local, F.broadcast(offsets), [*keys, CHUNK], "left")
+    out = _join_offsets(local, offsets, [*keys, CHUNK])
     out = out.select("*", *[(F.coalesce(F.col(f"_off_{name}"), F.lit(0)) + F.col(f"_loc_{name}")).alias(name)
                             for name in sums])
     drop = [CHUNK] + [f"_loc_{n}" for n in sums] + [f"_off_{n}" for n in sums]
