@@ -115,3 +115,29 @@ def validate_picks(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     base = output_dir(spark, out_dir, "validate_picks")
     written = write_table(checked, f"{base}/checked_picks", partition_by=["status"])
     return written.select("pick_id", "copy_no", "status")
+
+
+def backtest_strategy_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whole strategy analysis for scored picks, per model: sweep, best threshold, Kelly sizing,
+    bet sheet and a quarter-Kelly bankroll simulation of each model's bets at its best threshold.
+
+    Every report is written; the returned table has one row per model joining the
+    best threshold, the Kelly recommendation and the simulated bankroll result.
+    """
+    from pyspark.sql import functions as F
+
+    from oddsframe.operators import ledger as lg
+    base = output_dir(spark, out_dir, "backtest_strategy_run")
+    strategy = write_table(_strategy(spark, tables_dir), f"{base}/strategy")
+    sweep = write_table(st.threshold_sweep(strategy), f"{base}/threshold_sweep")
+    best = st.best_threshold(sweep)
+    write_table(st.bet_sheet(strategy), f"{base}/bet_sheet")
+    kelly = write_table(st.kelly_recommendation(strategy), f"{base}/kelly_recommendation")
+    chosen = best.select("model", "threshold")
+    bets = st.bets_at(strategy, chosen).withColumn("portfolio", F.col("model"))
+    ledger = write_table(lg.run_ledgers(bets, {"kelly_0.25": ("kelly", 0.25)}), f"{base}/ledger")
+    summary = lg.ledger_summary(ledger).withColumnRenamed("portfolio", "model").drop("plan")
+    out = (best.join(kelly.select("model", "win_rate", "mean_payout", "full_kelly", "quarter_kelly"), on="model", how="left")
+           .join(summary.select("model", F.col("bets").alias("ledger_bets"), "final_bankroll", "bankroll_roi_pct"),
+                 on="model", how="left"))
+    return write_table(out, f"{base}/summary")

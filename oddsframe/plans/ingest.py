@@ -86,3 +86,77 @@ def collection_run(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     features = write_table(og.feature_table(team_games, ticks, teams), f"{base}/feature_table")
     csv_export(features, f"{base}/feature_table_csv")
     return write_table(og.collection_summary(teams, team_games, ticks), f"{base}/summary")
+
+
+def incremental_collection(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                           provider_id: str = "1002", buckets: int = 64, max_crawls: int | None = None) -> DataFrame:
+    """Collect crawl by crawl, processing only crawls not yet recorded, so a stopped run resumes.
+
+    After each crawl the written ``team_games`` and ``line_ticks`` tables equal a
+    full build over every document processed so far.  Both tables are split
+    into hash buckets (by team for team games, by game for ticks); a crawl
+    rewrites exactly the buckets whose rows its documents can change - the teams
+    of its odds pages and of odds items linking to games it refetched, and the
+    games of its tick pages - and appends the rest untouched.  The crawl is
+    recorded in a durable log only after its data is written; re-running an
+    unrecorded crawl rewrites the same buckets, so rows are never lost or doubled.
+    Returns one row per crawl processed in this run: documents read and rows added.
+    """
+    from pyspark.sql.utils import AnalysisException
+
+    from oddsframe.session import delete_own, exists
+    from oddsframe.streaming.common import bucket_of, overwrite_buckets
+
+    base = output_dir(spark, out_dir, "incremental_collection")
+    log_path = f"{base}/crawl_log"
+    tg_path, tick_path = f"{base}/team_games", f"{base}/line_ticks"
+    docs = _docs(spark, tables_dir)
+    done = set()
+    if exists(spark, log_path):
+        done = {r["crawl_id"] for r in spark.read.parquet(log_path).select("crawl_id").collect()}
+    # The crawl list is one row per crawl, bounded by the number of collection runs.
+    crawls = sorted(r["crawl_id"] for r in docs.select("crawl_id").distinct().collect())
+    pending = [c for c in crawls if c not in done]
+    if max_crawls is not None:
+        pending = pending[:max_crawls]
+
+    def count(path: str) -> int:
+        try:
+            return spark.read.parquet(path).count() if exists(spark, path) else 0
+        except AnalysisException:
+            return 0
+
+    results = []
+    for crawl in pending:
+        seen = docs.where(F.col("crawl_id").isin(sorted(done | {crawl})))
+        new = docs.where(F.col("crawl_id") == crawl)
+        before_tg, before_ticks = count(tg_path), count(tick_path)
+        # Teams whose rows this crawl can change.
+        game_kinds = ["game", "score", "rank_list", "rank"]
+        touched_games = new.where(F.col("kind").isin(*game_kinds)).select(F.col("entity_id").alias("_gid")).distinct()
+        game_urls = (landed.ok_documents(seen, normalize=True).where(F.col("kind") == "game")
+                     .select(F.col("url").alias("game_url"), F.col("entity_id").alias("_gid")))
+        items = landed.odds_page_items(seen, provider_id)
+        linked_teams = (items.join(game_urls, on="game_url").join(touched_games, on="_gid")
+                        .select(F.col("team_id").alias("_team")))
+        paged_teams = new.where(F.col("kind") == "odds_page").select(F.col("entity_id").alias("_team"))
+        team_buckets = sorted({r["b"] for r in linked_teams.unionByName(paged_teams).distinct()
+                               .select(bucket_of("_team", buckets).alias("b")).collect()})
+        tick_buckets = sorted({r["b"] for r in new.where(F.col("kind") == "tick_page")
+                               .select(bucket_of("entity_id", buckets).alias("b")).distinct().collect()})
+        if team_buckets:
+            tg = landed.build_team_games(seen, provider_id).withColumn("bucket", bucket_of("api_team_id", buckets))
+            tg = tg.where(F.col("bucket").isin(team_buckets))
+            kept = {r["bucket"] for r in tg.select("bucket").distinct().collect()}
+            for b in set(team_buckets) - kept:
+                delete_own(spark, f"{tg_path}/bucket={b}")
+            overwrite_buckets(tg, tg_path)
+        if tick_buckets:
+            ticks = landed.ingest_line_ticks(seen, provider_id).withColumn("bucket", bucket_of("game_id", buckets))
+            overwrite_buckets(ticks.where(F.col("bucket").isin(tick_buckets)), tick_path)
+        row = (crawl, new.count(), count(tg_path) - before_tg, count(tick_path) - before_ticks)
+        spark.createDataFrame([row], "crawl_id string, docs_read bigint, team_game_rows bigint, tick_rows bigint") \
+            .write.mode("append").parquet(log_path)
+        done.add(crawl)
+        results.append(row)
+    return spark.createDataFrame(results, "crawl_id string, docs_read bigint, team_game_rows bigint, tick_rows bigint")
