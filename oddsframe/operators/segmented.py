@@ -63,9 +63,9 @@ def _join_offsets(local: DataFrame, offsets: DataFrame, cols: Sequence[str]) ->
     return joined.drop(*[f"_j{i}" for i in range(len(cols))])
 
 
-def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence, sums: dict[str, Column],
-                partitions: int | None = None) -> DataFrame:
-    """Add inclusive running sums per key in the given order (keys may be empty for a global order).
+def _chunked_running_sum(df: DataFrame, keys: Sequence[str], order: Sequence, sums: dict[str, Column],
+                         partitions: int | None = None) -> DataFrame:
+    """Running sums through range chunks (any key size).
 
     ``sums`` maps each output column to the expression being accumulated.  The
     order must be total within a key, or ties must be exact copies, because tied
@@ -94,9 +94,9 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence, sums: dict[
     return out.drop(*drop)
 
 
-def ordered_neighbors(df: DataFrame, keys: Sequence[str], order: Sequence, cols: Sequence[str], lags: int = 2,
-                      leads: int = 0, partitions: int | None = None) -> DataFrame:
-    """Add the values of the previous ``lags`` and next ``leads`` rows of each key's ordered sequence.
+def _chunked_neighbors(df: DataFrame, keys: Sequence[str], order: Sequence, cols: Sequence[str], lags: int = 2,
+                       leads: int = 0, partitions: int | None = None) -> DataFrame:
+    """Neighbours through range chunks (any key size).
 
     Adds ``prev{i}_{c}`` / ``next{i}_{c}`` for each column and boolean
     ``_has_prev{i}`` / ``_has_next{i}`` flags telling whether that neighbour
@@ -156,6 +156,78 @@ def ordered_neighbors(df: DataFrame, keys: Sequence[str], order: Sequence, cols:
     return inner.unionByName(fixed)
 
 
+def split_hot_keys(df: DataFrame, keys: Sequence[str], partitions: int | None = None,
+                   share: float | None = None) -> tuple[DataFrame, DataFrame | None]:
+    """Split rows into (ordinary keys, hot keys or None).
+
+    A key is hot when it holds more than ``share`` of all rows (default: half a
+    partition's fair share, 1 / (2 * partitions)).  At most 1 / share keys can be
+    hot, so the hot-key list is bounded by the partition count and is broadcast.
+    Ordinary keys then hold at most that share each, so a plain per-key window
+    over them never overloads a task.
+    """
+    n_part = _partitions(df, partitions)
+    frac = share if share is not None else 1.0 / (2.0 * n_part)
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_key_rows"))
+    total = counts.agg(F.sum("_key_rows").alias("t")).first()["t"] or 0
+    hot = counts.where(F.col("_key_rows") > F.lit(frac * total)).drop("_key_rows")
+    hot_rows = hot.collect()
+    if not hot_rows:
+        return df, None
+    hot_df = df.sparkSession.createDataFrame(hot_rows, hot.schema)
+    cond = None
+    for i, k in enumerate(keys):
+        term = df[k].eqNullSafe(F.col(f"_h{i}"))
+        cond = term if cond is None else cond & term
+    marked = F.broadcast(hot_df.select(*[F.col(k).alias(f"_h{i}") for i, k in enumerate(keys)]))
+    cold = df.join(marked, on=cond, how="left_anti")
+    hot_part = df.join(marked, on=cond, how="left_semi")
+    return cold, hot_part
+
+
+def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence, sums: dict[str, Column],
+                partitions: int | None = None) -> DataFrame:
+    """Add inclusive running sums per key in the given order (keys may be empty for a global order).
+
+    Keys holding a large share of the rows go through range chunks; all other
+    keys use a plain window, each of their groups being bounded in size.  The
+    order must be total within a key, or ties must be exact copies.
+    """
+    keys = list(keys)
+    if not keys:
+        return _chunked_running_sum(df, keys, order, sums, partitions)
+    cold, hot = split_hot_keys(df, keys, partitions)
+    w = Window.partitionBy(*keys).orderBy(*_as_cols(order)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    plain = cold.select("*", *[F.sum(expr).over(w).alias(name) for name, expr in sums.items()])
+    if hot is None:
+        return plain
+    return plain.unionByName(_chunked_running_sum(hot, keys, order, sums, partitions))
+
+
+def ordered_neighbors(df: DataFrame, keys: Sequence[str], order: Sequence, cols: Sequence[str], lags: int = 2,
+                      leads: int = 0, partitions: int | None = None) -> DataFrame:
+    """Add the values of the previous ``lags`` and next ``leads`` rows of each key's ordered sequence.
+
+    Adds ``prev{i}_{c}`` / ``next{i}_{c}`` for each column and boolean
+    ``_has_prev{i}`` / ``_has_next{i}`` flags telling whether that neighbour
+    exists.  Hot keys go through range chunks, all other keys a plain window.
+    """
+    keys = list(keys)
+    cold, hot = split_hot_keys(df, keys, partitions)
+    w = Window.partitionBy(*keys).orderBy(*_as_cols(order))
+    exprs = []
+    for i in range(1, lags + 1):
+        exprs += [F.lag(c, i).over(w).alias(f"prev{i}_{c}") for c in cols]
+        exprs.append(F.coalesce(F.lag(F.lit(True), i).over(w), F.lit(False)).alias(f"_has_prev{i}"))
+    for i in range(1, leads + 1):
+        exprs += [F.lead(c, i).over(w).alias(f"next{i}_{c}") for c in cols]
+        exprs.append(F.coalesce(F.lead(F.lit(True), i).over(w), F.lit(False)).alias(f"_has_next{i}"))
+    plain = cold.select("*", *exprs)
+    if hot is None:
+        return plain
+    return plain.unionByName(_chunked_neighbors(hot, keys, order, cols, lags, leads, partitions))
+
+
 def row_index(df: DataFrame, order: Sequence, name: str = "row_index", keys: Sequence[str] = (),
               partitions: int | None = None) -> DataFrame:
     """Exact 0-based position of each row in ``order`` (within ``keys`` if given), computed in parallel."""
