@@ -21,10 +21,12 @@ def unique_games(team_games: DataFrame) -> DataFrame:
     ``min_by`` over a preference key is a partially aggregated reduction, so a
     game with many repeated rows never gathers in one place.
     """
-    preference = F.struct(F.when(F.col("is_home") == 1, F.lit(0)).otherwise(F.lit(1)), F.col("api_team_id"))
+    row = F.struct(*schemas.UNIQUE_GAME_COLUMNS)
+    # Rows still tied after the preference are repeats; the row itself breaks the tie so the pick is stable.
+    preference = F.struct(F.when(F.col("is_home") == 1, F.lit(0)).otherwise(F.lit(1)), F.col("api_team_id"), row)
     picked = (team_games.where(F.col("game_id").isNotNull())
               .groupBy("game_id")
-              .agg(F.min_by(F.struct(*schemas.UNIQUE_GAME_COLUMNS), preference).alias("g")))
+              .agg(F.min_by(row, preference).alias("g")))
     return picked.select("g.*")
 
 

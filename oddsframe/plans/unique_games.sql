@@ -3,7 +3,12 @@ SELECT game_id, game_date, final_lineDate, home_team_id, away_team_id, home_scor
        away_winner, totalLine, totalResult, spread, spreadWinner
 FROM (
     SELECT *, row_number() OVER (PARTITION BY game_id
-                                 ORDER BY CASE WHEN is_home = 1 THEN 0 ELSE 1 END, api_team_id) AS rn
+                                 ORDER BY CASE WHEN is_home = 1 THEN 0 ELSE 1 END, api_team_id,
+                                          game_id, game_date NULLS FIRST, final_lineDate NULLS FIRST,
+                                          home_team_id NULLS FIRST, away_team_id NULLS FIRST, home_score NULLS FIRST,
+                                          away_score NULLS FIRST, home_winner NULLS FIRST, away_winner NULLS FIRST,
+                                          totalLine NULLS FIRST, totalResult NULLS FIRST, spread NULLS FIRST,
+                                          spreadWinner NULLS FIRST) AS rn
     FROM team_games
     WHERE game_id IS NOT NULL
 ) WHERE rn = 1
