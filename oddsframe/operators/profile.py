@@ -138,10 +138,12 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> D
     vx = n * F.col("sxx") - F.col("sx") * F.col("sx")
     vy = n * F.col("syy") - F.col("sy") * F.col("sy")
     cov = n * F.col("sxy") - F.col("sx") * F.col("sy")
-    corr = F.when((n >= 2) & (vx > 0) & (vy > 0), cov / F.sqrt(vx * vy))
+    # Rounding can push |corr| a hair past 1; clamp defined values only (greatest/least skip nulls).
+    raw = cov / F.sqrt(vx * vy)
+    corr = F.when((n >= 2) & (vx > 0) & (vy > 0), F.least(F.greatest(raw, F.lit(-1.0)), F.lit(1.0)))
     names = F.array(*[F.lit(c) for c in cols])
     return sums.select(F.element_at(names, F.col("i") + 1).alias("col_a"), F.element_at(names, F.col("j") + 1).alias("col_b"),
-                       F.least(F.greatest(corr, F.lit(-1.0)), F.lit(1.0)).alias("corr"), n.cast("long").alias("n"))
+                       corr.alias("corr"), n.cast("long").alias("n"))
 
 
 def target_correlation(df: DataFrame, target: str = "this_team_covered", columns: Sequence[str] | None = None) -> DataFrame:
