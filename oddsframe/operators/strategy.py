@@ -83,18 +83,28 @@ def _level(prob: Column, thresholds: Sequence[float]) -> Column:
     return expr
 
 
-def bet_distribution(strategy: DataFrame, thresholds: Sequence[float] = DEFAULT_THRESHOLDS,
-                     group: str = "model") -> DataFrame:
-    """Counts of settled bets per (group, level, odds, outcome); level >= 1 only."""
+def strategy_cells(strategy: DataFrame, thresholds: Sequence[float] = DEFAULT_THRESHOLDS,
+                   group: str = "model") -> DataFrame:
+    """One partially aggregated pass over strategy rows: counts per (group, level, odds, outcome, payout).
+
+    ``level`` is the number of thresholds a settled bet meets (0 when none) and
+    -1 for rows that cannot be settled, so per-group row totals and the bet
+    distribution both come from this one reduction.
+    """
     ts = sorted(float(t) for t in thresholds)
-    return (strategy.where(settled_bets(strategy))
-            .select(group, _level(F.col("predicted_prob"), ts).alias("level"), "moneyline_odds", "actual_outcome",
-                    "payout_mult")
-            .where(F.col("level") >= 1)
+    level = F.when(settled_bets(strategy), _level(F.col("predicted_prob"), ts)).otherwise(F.lit(-1))
+    return (strategy.select(group, level.alias("level"), "moneyline_odds", "actual_outcome", "payout_mult")
             .groupBy(group, "level", "moneyline_odds", "actual_outcome", "payout_mult")
             .agg(F.count(F.lit(1)).alias("n")))
 
 
+def bet_distribution(strategy: DataFrame, thresholds: Sequence[float] = DEFAULT_THRESHOLDS,
+                     group: str = "model", cells: DataFrame | None = None) -> DataFrame:
+    """Counts of settled bets per (group, level, odds, outcome); level >= 1 only."""
+    c = cells if cells is not None else strategy_cells(strategy, thresholds, group)
+    return c.where(F.col("level") >= 1)
+
+
 def by_threshold(dist: DataFrame, thresholds: Sequence[float] = DEFAULT_THRESHOLDS) -> DataFrame:
     """Fan each distribution cell out to every threshold it meets: adds ``threshold``."""
     ts = sorted(float(t) for t in thresholds)
@@ -143,9 +153,9 @@ def _sweep_aggs() -> list[Column]:
 
 
 def threshold_totals(strategy: DataFrame, thresholds: Sequence[float] = DEFAULT_THRESHOLDS,
-                     group: str = "model") -> DataFrame:
+                     group: str = "model", cells: DataFrame | None = None) -> DataFrame:
     """Per (group, threshold) with bets: counts, sums and odds quantiles used by the reports."""
-    fanned = by_threshold(bet_distribution(strategy, thresholds, group), thresholds)
+    fanned = by_threshold(bet_distribution(strategy, thresholds, group, cells), thresholds)
     totals = fanned.groupBy(group, "threshold").agg(*_sweep_aggs())
     med = weighted_quantiles(fanned, [group, "threshold"], "moneyline_odds", "n", {"median_odds": 0.5})
     return totals.join(med, on=[group, "threshold"], how="left")
@@ -154,8 +164,9 @@ def threshold_totals(strategy: DataFrame, thresholds: Sequence[float] = DEFAULT_
 def threshold_sweep(strategy: DataFrame, thresholds: Sequence[float] = DEFAULT_THRESHOLDS,
                     group: str = "model") -> DataFrame:
     """Per model and threshold: volume, coverage, hit rate and unit-stake return."""
-    totals = threshold_totals(strategy, thresholds, group)
-    rows = strategy.groupBy(group).agg(F.count(F.lit(1)).alias("_rows"))
+    cells = strategy_cells(strategy, thresholds, group)
+    totals = threshold_totals(strategy, thresholds, group, cells)
+    rows = cells.groupBy(group).agg(F.sum("n").alias("_rows"))
     t = totals.join(rows, on=group, how="left")
     bets = F.col("bets").cast("double")
     win_rate = 100.0 * F.col("wins") / bets
