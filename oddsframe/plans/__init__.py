@@ -31,8 +31,13 @@ def output_dir(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return out_dir.rstrip("/") if out_dir else work_dir(spark, name)
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> DataFrame:
-    """Write a Parquet table and return it read back (lineage ends at the written files)."""
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                mode: str = "errorifexists") -> DataFrame:
+    """Write a Parquet table and return it read back (lineage ends at the written files).
+
+    An existing table at the path is an error rather than replaced: jobs write
+    into fresh folders and never remove data they did not create.
+    """
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -104,7 +104,7 @@ def incremental_collection(spark: SparkSession, tables_dir: str, out_dir: str |
     """
     from pyspark.sql.utils import AnalysisException
 
-    from oddsframe.session import delete_own, exists
+    from oddsframe.session import exists
     from oddsframe.streaming.common import bucket_of, overwrite_buckets
 
     base = output_dir(spark, out_dir, "incremental_collection")
@@ -122,7 +122,7 @@ def incremental_collection(spark: SparkSession, tables_dir: str, out_dir: str |
 
     def count(path: str) -> int:
         try:
-            return spark.read.parquet(path).count() if exists(spark, path) else 0
+            return spark.read.parquet(path).where(F.col("_live")).count() if exists(spark, path) else 0
         except AnalysisException:
             return 0
 
@@ -146,17 +146,35 @@ def incremental_collection(spark: SparkSession, tables_dir: str, out_dir: str |
                                .select(bucket_of("entity_id", buckets).alias("b")).distinct().collect()})
         if team_buckets:
             tg = landed.build_team_games(seen, provider_id).withColumn("bucket", bucket_of("api_team_id", buckets))
-            tg = tg.where(F.col("bucket").isin(team_buckets))
-            kept = {r["bucket"] for r in tg.select("bucket").distinct().collect()}
-            for b in set(team_buckets) - kept:
-                delete_own(spark, f"{tg_path}/bucket={b}")
-            overwrite_buckets(tg, tg_path)
+            overwrite_buckets(_with_tombstones(spark, tg.where(F.col("bucket").isin(team_buckets)), team_buckets),
+                              tg_path)
         if tick_buckets:
             ticks = landed.ingest_line_ticks(seen, provider_id).withColumn("bucket", bucket_of("game_id", buckets))
-            overwrite_buckets(ticks.where(F.col("bucket").isin(tick_buckets)), tick_path)
+            overwrite_buckets(_with_tombstones(spark, ticks.where(F.col("bucket").isin(tick_buckets)), tick_buckets),
+                              tick_path)
         row = (crawl, new.count(), count(tg_path) - before_tg, count(tick_path) - before_ticks)
         spark.createDataFrame([row], "crawl_id string, docs_read bigint, team_game_rows bigint, tick_rows bigint") \
             .write.mode("append").parquet(log_path)
         done.add(crawl)
         results.append(row)
     return spark.createDataFrame(results, "crawl_id string, docs_read bigint, team_game_rows bigint, tick_rows bigint")
+
+
+def _with_tombstones(spark: SparkSession, rows: DataFrame, buckets: list[int]) -> DataFrame:
+    """Rows marked live, plus one dead row per rewritten bucket.
+
+    Rewriting a bucket replaces its files; a bucket whose rows all disappeared
+    (a later fetch failed) is replaced by its dead row alone, so no folder ever
+    needs deleting.  Readers keep live rows only (see :func:`read_collected`).
+    """
+    dead = spark.createDataFrame([(b,) for b in buckets], "bucket int")
+    for f in rows.schema.fields:
+        if f.name != "bucket":
+            dead = dead.withColumn(f.name, F.lit(None).cast(f.dataType))
+    return (rows.withColumn("_live", F.lit(True))
+            .unionByName(dead.select(*rows.columns).withColumn("_live", F.lit(False))))
+
+
+def read_collected(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """A table maintained by :func:`incremental_collection` (``team_games`` or ``line_ticks``)."""
+    return spark.read.parquet(f"{out_dir.rstrip('/')}/{name}").where(F.col("_live")).drop("_live", "bucket")

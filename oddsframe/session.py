@@ -62,13 +62,4 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder this run created itself (never a caller's path)."""
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
-
-
-__all__ = ["get_session", "checkpoint_root", "work_dir", "local_path", "exists", "delete_own"]
+__all__ = ["get_session", "checkpoint_root", "work_dir", "local_path", "exists"]

@@ -45,8 +45,8 @@ def test_incremental_collection_resumes(spark, tmp_path, sf001):
     assert again == []
     full_tg = landed.build_team_games(docs)
     full_ticks = landed.ingest_line_ticks(docs)
-    assert_same_rows(spark.read.parquet(f"{out}/team_games").drop("bucket"), full_tg.toPandas(), check_schema=False)
-    assert_same_rows(spark.read.parquet(f"{out}/line_ticks").drop("bucket"), full_ticks.toPandas(), check_schema=False)
+    assert_same_rows(ingest.read_collected(spark, out, "team_games"), full_tg.toPandas(), check_schema=False)
+    assert_same_rows(ingest.read_collected(spark, out, "line_ticks"), full_ticks.toPandas(), check_schema=False)
 
 
 def _stage(df, path, n=5):
