@@ -48,11 +48,12 @@ def movement_features(ticks: DataFrame, key: str = "game_id", order=("lineDate",
     order_cols = [F.col(c).asc_nulls_first() for c in order]
     value_cols = list(SIDES.values())
     slim = ticks.select(key, *order, *value_cols)
-    nb = ordered_neighbors(slim, [key], order_cols, value_cols, lags=2, leads=1, partitions=partitions)
     aggs = [F.count(F.lit(1)).alias("movement_count")]
     for side, col in SIDES.items():
         aggs += _side_aggs(side, col, circular)
-    per_game = nb.groupBy(key).agg(*aggs).where(F.col("movement_count") >= min_ticks)
+    per_game = ordered_neighbors(slim, [key], order_cols, value_cols, lags=2, leads=1, partitions=partitions,
+                                 then=lambda rows: rows.groupBy(key).agg(*aggs))
+    per_game = per_game.where(F.col("movement_count") >= min_ticks)
 
     out = [F.col(key)]
     for side in SIDES:

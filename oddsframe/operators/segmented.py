@@ -205,13 +205,18 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence, sums: dict[
 
 
 def ordered_neighbors(df: DataFrame, keys: Sequence[str], order: Sequence, cols: Sequence[str], lags: int = 2,
-                      leads: int = 0, partitions: int | None = None) -> DataFrame:
+                      leads: int = 0, partitions: int | None = None, then=None) -> DataFrame:
     """Add the values of the previous ``lags`` and next ``leads`` rows of each key's ordered sequence.
 
     Adds ``prev{i}_{c}`` / ``next{i}_{c}`` for each column and boolean
     ``_has_prev{i}`` / ``_has_next{i}`` flags telling whether that neighbour
     exists.  Hot keys go through range chunks, all other keys a plain window.
+    ``then`` (a DataFrame -> DataFrame function, e.g. a per-key aggregate) is
+    applied to each branch before the two are combined; the branches hold
+    disjoint keys, and the plain branch is already partitioned by key, so a
+    per-key aggregate there needs no further shuffle.
     """
+    step = then or (lambda x: x)
     keys = list(keys)
     cold, hot = split_hot_keys(df, keys, partitions)
     w = Window.partitionBy(*keys).orderBy(*_as_cols(order))
@@ -222,10 +227,10 @@ def ordered_neighbors(df: DataFrame, keys: Sequence[str], order: Sequence, cols:
     for i in range(1, leads + 1):
         exprs += [F.lead(c, i).over(w).alias(f"next{i}_{c}") for c in cols]
         exprs.append(F.coalesce(F.lead(F.lit(True), i).over(w), F.lit(False)).alias(f"_has_next{i}"))
-    plain = cold.select("*", *exprs)
+    plain = step(cold.select("*", *exprs))
     if hot is None:
         return plain
-    return plain.unionByName(_chunked_neighbors(hot, keys, order, cols, lags, leads, partitions))
+    return plain.unionByName(step(_chunked_neighbors(hot, keys, order, cols, lags, leads, partitions)))
 
 
 def row_index(df: DataFrame, order: Sequence, name: str = "row_index", keys: Sequence[str] = (),
