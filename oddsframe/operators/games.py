@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsframe import schemas
+from oddsframe.operators.joins import broadcast_if_small
 from oddsframe.operators.movement import movement_features
 
 
@@ -73,10 +74,11 @@ def bools_to_int(df: DataFrame, columns=None) -> DataFrame:
 def attach_team_names(team_games: DataFrame, teams: DataFrame) -> DataFrame:
     """Join the team dimension in three roles (own, home, away).
 
-    The team dimension is a fixed, small list (one row per franchise), so it is
-    broadcast; ids are unique there, so no row multiplies.
+    The team dimension is a short list (one row per franchise), so it is
+    broadcast once its row count is confirmed small; ids are unique there, so
+    no row multiplies.
     """
-    dim = F.broadcast(teams.select("id", "abbreviation", "displayName"))
+    dim = broadcast_if_small(teams.select("id", "abbreviation", "displayName"))
     own = dim.select(F.col("id").alias("_own_id"), F.col("abbreviation").alias("team_abbr"),
                      F.col("displayName").alias("team_name"))
     home = dim.select(F.col("id").alias("_home_id"), F.col("displayName").alias("home_team_name"),

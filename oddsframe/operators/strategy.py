@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddsframe.functions import odds as fo
+from oddsframe.operators.joins import broadcast_if_small
 from oddsframe.operators.segmented import running_sum
 
 DEFAULT_THRESHOLDS = (0.5, 0.55, 0.6, 0.65, 0.7, 0.75)
@@ -350,7 +351,7 @@ def kelly_recommendation(strategy: DataFrame, thresholds: Sequence[float] = DEFA
 def bets_at(strategy: DataFrame, chosen: DataFrame, group: str = "model") -> DataFrame:
     """Settled strategy rows at or above each model's chosen threshold."""
     s = strategy.where(settled_bets(strategy))
-    j = s.join(F.broadcast(chosen.select(group, F.col("threshold").alias("_t"))), on=group, how="inner")
+    j = s.join(broadcast_if_small(chosen.select(group, F.col("threshold").alias("_t"))), on=group, how="inner")
     return j.where(F.col("predicted_prob") >= F.col("_t")).withColumnRenamed("_t", "threshold")
 
 

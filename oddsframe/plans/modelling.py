@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from oddsframe.operators import prepare as pp
 from oddsframe.operators.metrics import per_model_scores
 from oddsframe.operators.segmented import row_index
 from oddsframe.plans import output_dir, write_table
+from oddsframe.session import checkpoint_root
 from oddsframe.sources.tables import load
 
 FEATURES = schemas.MODEL_FEATURES
@@ -44,7 +47,10 @@ def impute_median(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_model_input(spark: SparkSession, tables_dir: str, test_size: float = 0.2) -> DataFrame:
     """Prepared set with positions: keys, game_date, 26 imputed features, target, split and row_index."""
-    kept = _kept(spark, tables_dir)
+    # The filtered feature rows feed the median ranking, the null counts, the split ranking and the row
+    # count; checkpointing them once keeps those jobs from recomputing the tick and team joins.
+    checkpoint_root(spark)
+    kept = _kept(spark, tables_dir).checkpoint(eager=True)
     filled, _ = pp.impute_median(kept, FEATURES)
     base = filled.select("game_id", "api_team_id", "game_date", *[F.col(f).cast("double").alias(f) for f in FEATURES],
                          F.col("api_team_won").cast("int").alias("target"))
@@ -178,8 +184,11 @@ def top_configs_budgeted(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _all_models(prepared: DataFrame) -> dict[str, md.FittedModel]:
+    """The three model kinds fitted on the training rows as concurrent Spark jobs."""
     train = _split(prepared, "train")
-    return {kind: md.fit(kind, train, FEATURES) for kind in md.MODEL_ORDER}
+    with ThreadPoolExecutor(max_workers=len(md.MODEL_ORDER)) as pool:
+        fitted = list(pool.map(lambda kind: md.fit(kind, train, FEATURES), md.MODEL_ORDER))
+    return dict(zip(md.MODEL_ORDER, fitted))
 
 
 def _leaderboard(models: dict[str, md.FittedModel], test: DataFrame) -> tuple[DataFrame, DataFrame]:

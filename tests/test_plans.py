@@ -27,3 +27,14 @@ def test_scans_are_pruned_and_filtered(spark, sf001):
 
 def test_team_dimension_is_broadcast(spark, sf001):
     assert "BroadcastHashJoin" in plan_text(games.team_names(spark, sf001))
+
+
+def test_only_a_small_side_is_broadcast(spark):
+    from oddsframe.operators.joins import broadcast_if_small
+
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    side = spark.range(5).withColumnRenamed("id", "k")
+    small = broadcast_if_small(side, max_rows=5)
+    assert "BroadcastHashJoin" in plan_text(big.join(small, "k"))
+    assert sorted(r.k for r in big.join(small, "k").collect()) == [0, 1, 2, 3, 4]
+    assert broadcast_if_small(side, max_rows=4) is side
