@@ -92,3 +92,14 @@ def band_table(spark):
     """The ten bands as a small DataFrame (odds_band, odds_category)."""
     rows = [(i, label) for i, (_, _, label) in enumerate(ODDS_BANDS, start=1)]
     return spark.createDataFrame(rows, "odds_band int, odds_category string")
+
+
+def implied_probability(odds) -> Column:
+    """Win probability implied by American odds: |o| / (|o| + 100) for favourites, 100 / (o + 100) for underdogs.
+
+    Null for 0 or null odds.  The bookmaker's margin is left in.
+    """
+    o = _col(odds)
+    return (F.when(o < 0, F.abs(o) / (F.abs(o) + F.lit(100.0)))
+            .when(o > 0, F.lit(100.0) / (o + F.lit(100.0)))
+            .otherwise(F.lit(None).cast("double")))

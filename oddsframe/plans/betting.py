@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from oddsframe.operators import closing as cl
 from oddsframe.operators import metrics as om
 from oddsframe.operators import strategy as st
 from oddsframe.plans import output_dir, write_table
@@ -141,3 +142,18 @@ def backtest_strategy_run(spark: SparkSession, tables_dir: str, out_dir: str | N
            .join(summary.select("model", F.col("bets").alias("ledger_bets"), "final_bankroll", "bankroll_roi_pct"),
                  on="model", how="left"))
     return write_table(out, f"{base}/summary")
+
+
+def _closing_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lines = cl.game_lines(load(spark, tables_dir, "line_ticks"), load(spark, tables_dir, "team_games"))
+    return cl.closing_line_value(_strategy(spark, tables_dir), lines)
+
+
+def closing_line_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pick: the quoted moneyline against the backed side's closing line, as implied probabilities."""
+    return _closing_values(spark, tables_dir)
+
+
+def portfolio_clv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per portfolio: mean closing-line edge and the share of picks priced better than the close."""
+    return cl.portfolio_clv(_closing_values(spark, tables_dir))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from oddsframe.operators import closing as cl
 from oddsframe.operators import games as og
 from oddsframe.operators.movement import movement_features as _movement_features
 from oddsframe.plans import output_dir, write_table
@@ -72,3 +73,8 @@ def distinct_game_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def calendar_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Year, month, day and weekday of each kickoff."""
     return og.calendar_features(load(spark, tables_dir, "team_games"))
+
+
+def late_tick_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per game with ticks: share of ticks after kickoff and how far they move the last price from the close."""
+    return cl.late_tick_share(load(spark, tables_dir, "line_ticks"), load(spark, tables_dir, "team_games"))
