@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from oddsframe import schemas
 from oddsframe.functions.timefmt import calendar_parts
-from oddsframe.operators.segmented import row_index
+from oddsframe.operators.segmented import row_index, running_sum
 
 def default_order() -> list[Column]:
     """Kickoff order of team-game rows: date (nulls last), then game and team ids."""
@@ -47,19 +47,27 @@ def drop_sparse_rows(df: DataFrame, features: Sequence[str] = schemas.MODEL_FEAT
 def exact_medians(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """Exact median of each column's non-null values (mean of the two middle values for an even count).
 
-    Columns are unpivoted to (feature, value), ranked within each feature by a
-    range-chunked running count, and only the one or two middle rows per feature
-    are kept, so memory per task stays bounded however many distinct values a
-    column holds.  Features without values get a null median.
+    Columns are unpivoted to (feature, value) and reduced to one row per distinct
+    value with its count (partially aggregated, so repeated values never travel
+    one by one).  A range-chunked running count over the distinct values, in
+    value order, gives the positions each value covers; only the values covering
+    the one or two middle positions are kept.  Memory per task stays bounded
+    however many distinct values a column holds.  Features without values get a
+    null median.
     """
     long = (df.select(F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value"))
                                          for f in features])).alias("kv"))
             .select("kv.feature", "kv.value").where(F.col("value").isNotNull()))
-    counts = long.groupBy("feature").agg(F.count(F.lit(1)).alias("_n"))
-    ranked = row_index(long, [F.col("value").asc()], name="_pos", keys=["feature"])
-    mid = (ranked.join(F.broadcast(counts), on="feature")
-           .where((F.col("_pos") == F.floor((F.col("_n") - 1) / 2)) | (F.col("_pos") == F.ceil((F.col("_n") - 1) / 2))))
-    med = mid.groupBy("feature").agg(F.avg("value").alias("median"))
+    distinct = long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("_c"))
+    counts = distinct.groupBy("feature").agg(F.sum("_c").alias("_n"))
+    covered = running_sum(distinct, ["feature"], [F.col("value").asc()], {"_end": F.col("_c")})
+    first, last = F.col("_end") - F.col("_c"), F.col("_end") - 1
+    lo, hi = F.floor((F.col("_n") - 1) / 2), F.ceil((F.col("_n") - 1) / 2)
+    mid = (covered.join(F.broadcast(counts), on="feature")
+           .select("feature", "value", ((first <= lo) & (lo <= last)).alias("_lo"), ((first <= hi) & (hi <= last)).alias("_hi"))
+           .where(F.col("_lo") | F.col("_hi")))
+    med = mid.groupBy("feature").agg(
+        ((F.max(F.when(F.col("_lo"), F.col("value"))) + F.max(F.when(F.col("_hi"), F.col("value")))) / 2).alias("median"))
     names = df.sparkSession.createDataFrame([(f, i) for i, f in enumerate(features)], "feature string, _ord int")
     return names.join(med, on="feature", how="left").orderBy("_ord").drop("_ord")
 

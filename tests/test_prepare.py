@@ -44,3 +44,24 @@ def test_expanding_folds(spark):
     assert starts == [5, 8, 11, 14, 17]
     sizes = {r["fold"]: r["count"] for r in folds.where("role = 'valid'").groupBy("fold").count().collect()}
     assert set(sizes.values()) == {3}
+
+
+def test_exact_medians_match_numpy_with_ties(spark):
+    import random
+
+    import numpy as np
+
+    rng = random.Random(7)
+    rows = []
+    for _ in range(501):
+        rows.append((float(rng.choice([-110, -105, 100, 120, 120, 150])),              # few values, many ties
+                     rng.random() if rng.random() > 0.3 else None,                     # continuous, some nulls
+                     float(rng.randint(0, 3)) if len(rows) % 2 else None,              # even count of values
+                     5.0 if len(rows) == 17 else None,                                 # a single value
+                     None))                                                            # no values at all
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double, e double")
+    got = {r["feature"]: r["median"] for r in pp.exact_medians(df, ["a", "b", "c", "d", "e"]).collect()}
+    for i, f in enumerate("abcd"):
+        vals = [r[i] for r in rows if r[i] is not None]
+        assert got[f] == pytest.approx(float(np.median(vals))), f
+    assert got["e"] is None
