@@ -72,3 +72,48 @@ def test_band_edges(spark):
     assert got == [1, 4, 5, 6, 10, None, None]
     coarse = [r["c"] for r in df.select(fo.odds_band_coarse(F.col("o")).alias("c")).collect()]
     assert coarse[:4] == ["Heavy Favorite", "Favorite", "Underdog", "Underdog"]
+
+
+def _replay_flat(bets, stake, initial):
+    """Bet-by-bet replay of a flat ledger: stake capped at the balance, stop once the balance is gone."""
+    out, balance = [], initial
+    for n, (pick, payout, outcome) in enumerate(bets, start=1):
+        if balance <= 0:
+            break
+        size = min(stake, balance)
+        profit = size * payout if outcome == 1 else 0.0 - size
+        out.append((pick, n, balance, size, profit, balance + profit))
+        balance += profit
+    return out
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_flat_ledger_matches_replay_through_all_in_bets(spark, seed):
+    import random
+
+    rng = random.Random(seed)
+    rows, per_key = [], {}
+    for pick in range(1, 1201):
+        portfolio = "house" if pick % 3 else f"p{pick % 7}"        # one portfolio holds two thirds of the bets
+        payout = rng.choice([0.5, 0.9090909090909091, 1.0, 1.5, 3.0])
+        outcome = 1 if rng.random() < 0.45 else 0
+        day = dt.datetime(2024, 1, 1) + dt.timedelta(days=pick // 4)
+        rows.append((pick, portfolio, day, payout, outcome))
+        per_key.setdefault(portfolio, []).append((day, pick, payout, outcome))
+    bets = spark.createDataFrame(
+        [(pid, pf, day, 0.6, pay, y, -100.0 / pay if pay < 1 else 100.0 * pay, pay < 1) for pid, pf, day, pay, y in rows],
+        "pick_id long, portfolio string, game_date timestamp, predicted_prob double, payout_mult double, "
+        "actual_outcome int, moneyline_odds double, is_favorite boolean")
+    got = {(r["portfolio"], r["pick_id"]): r for r in lg.flat_ledger(bets, stake=10.0, initial=35.0).collect()}
+    expected = {}
+    for pf, items in per_key.items():
+        ordered = [(pick, pay, y) for _, pick, pay, y in sorted(items)]
+        for pick, n, before, size, profit, after in _replay_flat(ordered, 10.0, 35.0):
+            expected[(pf, pick)] = (n, before, size, profit, after)
+    assert set(got) == set(expected)
+    for k, (n, before, size, profit, after) in expected.items():
+        r = got[k]
+        assert r["bet_number"] == n
+        assert (r["bankroll_before"], r["bet_size"], r["profit"], r["bankroll_after"]) == pytest.approx(
+            (before, size, profit, after), rel=1e-9, abs=1e-9)
+    assert any(v[2] < 10.0 for v in expected.values())           # the replay went all-in at least once
