@@ -10,6 +10,12 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 50_000
 
 
+def rows_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> list | None:
+    """The rows of ``df`` when it has at most ``max_rows`` of them, else None (at most ``max_rows + 1`` are fetched)."""
+    rows = df.limit(max_rows + 1).collect()
+    return rows if len(rows) <= max_rows else None
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """The side as a broadcast local table when it has at most ``max_rows`` rows, else unchanged.
 
@@ -18,7 +24,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     recomputing the side's plan.  A larger side keeps its plan and the planner
     (with adaptive execution) picks a shuffled join.
     """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
+    rows = rows_if_small(df, max_rows)
+    if rows is None:
         return df
     return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))

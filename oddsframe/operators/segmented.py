@@ -26,11 +26,22 @@ from oddsframe.session import checkpoint_root
 
 CHUNK = "_chunk"
 
+#: Session setting: keys with at most this many rows are never split, because one
+#: task orders such a group quickly and the window buffer spills what exceeds memory.
+#: Splitting still starts at the fair-share limit on large tables.
+HOT_KEY_MIN_ROWS_CONF = "spark.oddsframe.hotKeyMinRows"
+DEFAULT_HOT_KEY_MIN_ROWS = 1_000_000
+
 
 def _as_cols(items) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in items]
 
 
+def hot_key_min_rows(df: DataFrame) -> int:
+    """The session's floor below which a key is never split (``spark.oddsframe.hotKeyMinRows``)."""
+    return int(df.sparkSession.conf.get(HOT_KEY_MIN_ROWS_CONF, str(DEFAULT_HOT_KEY_MIN_ROWS)))
+
+
 def _partitions(df: DataFrame, partitions: int | None) -> int:
     if partitions:
         return int(partitions)
@@ -161,16 +172,18 @@ def split_hot_keys(df: DataFrame, keys: Sequence[str], partitions: int | None =
     """Split rows into (ordinary keys, hot keys or None).
 
     A key is hot when it holds more than ``share`` of all rows (default: half a
-    partition's fair share, 1 / (2 * partitions)).  At most 1 / share keys can be
-    hot, so the hot-key list is bounded by the partition count and is broadcast.
-    Ordinary keys then hold at most that share each, so a plain per-key window
-    over them never overloads a task.
+    partition's fair share, 1 / (2 * partitions)) and more than the session's
+    floor (:func:`hot_key_min_rows`).  At most 1 / share keys can be hot, so the
+    hot-key list is bounded by the partition count and is broadcast.  Ordinary
+    keys then hold at most that share or the floor each, so a plain per-key
+    window over them never overloads a task.
     """
     n_part = _partitions(df, partitions)
     frac = share if share is not None else 1.0 / (2.0 * n_part)
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_key_rows"))
     total = counts.agg(F.sum("_key_rows").alias("t")).first()["t"] or 0
-    hot = counts.where(F.col("_key_rows") > F.lit(frac * total)).drop("_key_rows")
+    limit = max(frac * total, float(hot_key_min_rows(df)))
+    hot = counts.where(F.col("_key_rows") > F.lit(limit)).drop("_key_rows")
     hot_rows = hot.collect()
     if not hot_rows:
         return df, None
@@ -195,6 +208,10 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence, sums: dict[
     """
     keys = list(keys)
     if not keys:
+        if df.count() <= hot_key_min_rows(df):
+            # A table below the floor is ordered in one task, like any ordinary key.
+            w = Window.orderBy(*_as_cols(order)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            return df.select("*", *[F.sum(expr).over(w).alias(name) for name, expr in sums.items()])
         return _chunked_running_sum(df, keys, order, sums, partitions)
     cold, hot = split_hot_keys(df, keys, partitions)
     w = Window.partitionBy(*keys).orderBy(*_as_cols(order)).rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -12,7 +12,9 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    conf = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"}
+    # Split every key above the fair-share limit, however small the test tables, so the
+    # range-chunked paths run in every job test.
+    conf = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g", "spark.oddsframe.hotKeyMinRows": "0"}
     s = get_session("local[*]", "oddsframe-tests", conf)
     s.sparkContext.setLogLevel("ERROR")
     if not (s.conf.get("spark.checkpoint.dir", None) or s.sparkContext.getConf().get("spark.checkpoint.dir", None)):
