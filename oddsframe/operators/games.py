@@ -111,9 +111,14 @@ def feature_table(team_games: DataFrame, ticks: DataFrame, teams: DataFrame, mov
 
 
 def games_with_ticks(team_games: DataFrame, ticks: DataFrame) -> DataFrame:
-    """Every team row paired with every tick of its game (non-null, non-empty ids)."""
+    """Every team row paired with every tick of its game (non-null, non-empty ids).
+
+    The team rows (about two per game) are broadcast when their count is confirmed
+    small, so the ticks are never shuffled; otherwise both sides are shuffled on
+    the game id and adaptive execution splits a heavily traded game's partition.
+    """
     usable = (F.col("game_id").isNotNull()) & (F.length(F.col("game_id")) > 0)
-    left = team_games.where(usable).select("game_id", "api_team_id", "is_home", "moneyLineOdds")
+    left = broadcast_if_small(team_games.where(usable).select("game_id", "api_team_id", "is_home", "moneyLineOdds"))
     right = ticks.where(usable).select("game_id", "lineDate", "tick_seq", "homeOdds", "awayOdds")
     return left.join(right, on="game_id", how="inner").select(
         "game_id", "api_team_id", "is_home", "moneyLineOdds", "lineDate", "tick_seq", "homeOdds", "awayOdds")
