@@ -38,3 +38,16 @@ def test_only_a_small_side_is_broadcast(spark):
     assert "BroadcastHashJoin" in plan_text(big.join(small, "k"))
     assert sorted(r.k for r in big.join(small, "k").collect()) == [0, 1, 2, 3, 4]
     assert broadcast_if_small(side, max_rows=4) is side
+
+
+def test_ticks_are_reduced_per_minute_before_meeting_kickoff_times(spark, sf001):
+    text = plan_text(games.late_tick_share(spark, sf001))
+    tick_scans = [line for line in text.splitlines() if "line_ticks.parquet" in line]
+    assert tick_scans and all("ReadSchema: struct<game_id:string,lineDate" in line for line in tick_scans), text
+    assert "partial_max_by" in text and "partial_count" in text
+    assert "SortMergeJoin" not in text and "FlatMapGroupsInPandas" not in text
+
+
+def test_small_team_side_of_game_ticks_is_broadcast(spark, sf001):
+    text = plan_text(games.games_with_ticks(spark, sf001))
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
