@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from oddsframe.functions import odds as fo
 from oddsframe.operators.joins import broadcast_if_small
-from oddsframe.operators.segmented import running_sum
+from oddsframe.operators.segmented import row_index, running_sum
 
 DEFAULT_THRESHOLDS = (0.5, 0.55, 0.6, 0.65, 0.7, 0.75)
 BREAK_EVEN_PCT = 100.0 * 110.0 / 210.0
@@ -411,9 +411,15 @@ def odds_band_coarse(strategy: DataFrame, group: str = "model") -> DataFrame:
 
 
 def validate_picks(picks: DataFrame, team_games: DataFrame) -> DataFrame:
-    """Status of every pick row: duplicate, no_probability, unknown_game, unknown_team, late or ok."""
-    copy_w = Window.partitionBy("pick_id").orderBy("pick_id")
-    numbered = picks.withColumn("copy_no", F.row_number().over(copy_w))
+    """Status of every pick row: duplicate, no_probability, unknown_game, unknown_team, late or ok.
+
+    Rows sharing a pick id are exact copies, so which copy is numbered first does
+    not matter; a generated id breaks their ties, which lets the skew-safe row
+    index spread a pick with a huge number of copies over many tasks.
+    """
+    tagged = picks.withColumn("_tie", F.monotonically_increasing_id())
+    numbered = (row_index(tagged, [F.col("_tie")], name="_copy", keys=["pick_id"])
+                .withColumn("copy_no", F.col("_copy") + 1).drop("_copy", "_tie"))
     games = team_games.groupBy("game_id").agg(F.min("game_date").alias("_kickoff"))
     teams = team_games.select("game_id", F.col("api_team_id").alias("team_id")).distinct().withColumn("_known", F.lit(True))
     j = (numbered.join(games.withColumn("_game_known", F.lit(True)), on="game_id", how="left")

@@ -117,3 +117,17 @@ def test_flat_ledger_matches_replay_through_all_in_bets(spark, seed):
         assert (r["bankroll_before"], r["bet_size"], r["profit"], r["bankroll_after"]) == pytest.approx(
             (before, size, profit, after), rel=1e-9, abs=1e-9)
     assert any(v[2] < 10.0 for v in expected.values())           # the replay went all-in at least once
+
+
+def test_copies_of_one_pick_are_numbered_once_each_when_they_dominate(spark):
+    when = dt.datetime(2024, 1, 1)
+    rows = [(1, "pf", "m", "g1", "t1", when, 0.6)] * 3000 + [(i, "pf", "m", "g1", "t1", when, 0.6) for i in range(2, 502)]
+    picks = spark.createDataFrame(rows, "pick_id long, portfolio string, model string, game_id string, team_id string, "
+                                        "placed_at timestamp, predicted_prob double")
+    games = spark.createDataFrame([("g1", when + dt.timedelta(hours=1), "t1")],
+                                  "game_id string, game_date timestamp, api_team_id string")
+    out = st.validate_picks(picks, games).select("pick_id", "copy_no", "status").collect()
+    hot = sorted(r["copy_no"] for r in out if r["pick_id"] == 1)
+    assert hot == list(range(1, 3001))
+    assert all(r["copy_no"] == 1 for r in out if r["pick_id"] != 1)
+    assert sum(r["status"] == "duplicate" for r in out) == 2999
