@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsframe.llm import language, neardup, packing, quality, sharding, toxicity
+from oddsframe.llm import decontaminate, hmm, language, neardup, packing, pii, quality, sharding, toxicity
 from oddsframe.llm.tables import fold
 
 
@@ -60,3 +60,18 @@ def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None =
     placed = packing.assign_sequences(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
     return placed.select("doc_id", "start", F.col("length").cast("long").alias("length"), "ids_crc32", "doc_tokens",
                          "sequence_id", "offset")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a passage of a benchmark item, with that item."""
+    return decontaminate.benchmark_overlaps(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def private_documents(spark: SparkSession, folder: str, key: str = "rotate-me") -> DataFrame:
+    """All documents with surrogates for personal data; pass a secret ``key`` of your own."""
+    return pii.with_surrogates(_table(spark, folder, "documents"), key)
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of all documents under a language model learnt from six sevenths of them."""
+    return hmm.score_texts(_table(spark, folder, "documents").withColumn("held_out", fold("doc_id", 7) == 2))

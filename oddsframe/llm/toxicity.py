@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from oddsframe.llm.tables import over_batches, text_bytes
 
-WINDOW, STRIDE = 1024, 512
+#: Bytes whose compressed lengths are compared at a time.
+WINDOW = 256
 #: Labelled texts that the classifier is fitted on, of each class, and the longest of them in characters.
 FIT_TEXTS = {1: 4000, 0: 12_000}
 FIT_CHARS = 20_000
@@ -60,7 +61,10 @@ def _typical(texts: list[bytes], typical: np.ndarray) -> list[bytes]:
     out = []
     for text in texts:
         marked = np.zeros(len(text) + 1, bool)
+        blank = np.frombuffer(text, np.uint8) == 32
         hits = np.flatnonzero(typical[_grams(text)])
+        # A run may begin or end at a blank but not cross it, so neighbouring words stay out.
+        hits = hits[~np.logical_or.reduce([blank[hits + k] for k in range(1, GRAM - 1)])]
         for k in range(GRAM):
             marked[hits + k] = True
         edges = np.flatnonzero(np.diff(marked.astype(np.int8), prepend=0))
@@ -78,8 +82,10 @@ def _dictionary(samples: list[bytes], size: int) -> bytes:
 
 
 def _compressors(toxic: bytes, ordinary: bytes) -> tuple[zstd.ZstdCompressor, zstd.ZstdCompressor]:
+    # This strategy with a target length leaves literals as they are, so lengths differ by matches only.
     params = zstd.ZstdCompressionParameters.from_level(
-        3, min_match=GRAM, strategy=zstd.STRATEGY_DFAST, write_content_size=0, write_checksum=0, write_dict_id=0)
+        3, min_match=GRAM + 1, strategy=zstd.STRATEGY_FAST, target_length=1, write_content_size=0, write_checksum=0,
+        write_dict_id=0)
     return tuple(zstd.ZstdCompressor(dict_data=zstd.ZstdCompressionDict(d, dict_type=zstd.DICT_TYPE_RAWCONTENT),
                                      compression_params=params) for d in (toxic, ordinary))
 
@@ -88,7 +94,7 @@ def distances(text: bytes | None, toxic: zstd.ZstdCompressor, ordinary: zstd.Zst
     """How much shorter the toxic dictionary makes the text's windows: per byte, at most, in how many, and in all."""
     text = normal(text)
     gains = [len(ordinary.compress(w)) - len(toxic.compress(w))
-             for w in (text[i:i + WINDOW] for i in range(0, max(1, len(text) - STRIDE), STRIDE))]
+             for w in (text[i:i + WINDOW] for i in range(0, len(text), WINDOW))]
     size = len(text) + 300
     return [1000 * sum(gains) / size, max(gains), sum(g > 1 for g in gains) / len(gains), np.arcsinh(sum(gains))]
 
