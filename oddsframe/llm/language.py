@@ -104,9 +104,10 @@ def fit(texts: list[bytes], labels: list[str], epochs: int = 6, rate: float = 0.
 
 def training_texts(docs: DataFrame, per_language: int = TRAIN_TEXTS, max_chars: int = TRAIN_CHARS) -> DataFrame:
     """A bounded sample of labelled texts: per language the ``per_language`` with the smallest id hash."""
-    labelled = docs.where(F.col("lang").isNotNull() & F.length("text").between(1, max_chars))
+    labelled = docs.where(F.col("lang").isNotNull() & F.length("text").between(1, max_chars)).select("doc_id", "lang")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    return labelled.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_language).select("text", "lang")
+    chosen = labelled.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_language)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen.drop("rank")), "doc_id").select("text", "lang")
 
 
 def identify(docs: DataFrame, training: DataFrame) -> DataFrame:

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-import os
+import base64
 import re
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from oddsframe.llm.tables import stored
 
@@ -21,9 +23,11 @@ END_ID = 0
 #: Column generation stops once the sequences are within this share of the lower bound.
 GAP = 0.0005
 #: Encoded words remembered by one Python worker.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 #: Characters of text whose pieces are held at once.
 BATCH_CHARS = 4_000_000
+#: How the vocabulary splits a text before merging bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A blank before other white space, or at the end, joins it in one token; such texts are encoded whole.
 UNSAFE_BLANK = re.compile(r" (?=\s|$)")
 
@@ -31,34 +35,41 @@ UNSAFE_BLANK = re.compile(r" (?=\s|$)")
 class Encoder:
     """Byte-level BPE ids of whole texts, with the ids of each word looked up after its first use.
 
-    The tokenizer's split pattern never joins a word with what stands before its single leading
-    blank, so a text can be encoded word by word with the same result.
+    The vocabulary's split pattern never joins a word with what stands before its single leading
+    blank, so a text can be encoded word by word with the same result.  Strings of special tokens
+    are ordinary text.
     """
 
-    def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+    def __init__(self, ranks: str):
+        with open(ranks, "rb") as lines:
+            tokens = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=tokens, special_tokens={})
         self.words: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _ids(self, text: str) -> bytes:
+        return array("I", self.encoding.encode_ordinary(text)).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
         split = [None if UNSAFE_BLANK.search(t) else t.split(" ") for t in texts]
         if len(self.words) > CACHED_WORDS:
             self.words.clear()
-        new = set().union(*(p[1:] for p in split if p)) - self.words.keys()
-        new = list(new)
-        self.words.update(zip(new, self._encode([" " + w for w in new])))
-        heads = self._encode([t if p is None else p[0] for t, p in zip(texts, split)])
+        for word in set().union(*(p[1:] for p in split if p)) - self.words.keys():
+            self.words[word] = self._ids(" " + word)
         known = self.words.__getitem__
-        return [h if p is None else h + b"".join(map(known, p[1:])) for h, p in zip(heads, split)]
+        return [self._ids(t) if p is None else self._ids(p[0]) + b"".join(map(known, p[1:])) for t, p in zip(texts, split)]
+
+
+@lru_cache(maxsize=1)
+def encoder(ranks: str) -> Encoder:
+    """One encoder for all tasks of a Python worker."""
+    return Encoder(ranks)
 
 
 def document_pieces(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS) -> DataFrame:
     """Tokenise whole documents and cut them into pieces of ``size`` tokens and one shorter rest.
 
+    ``tokenizer`` is the path of a byte-level BPE vocabulary as ranks, one base64 token and its id a line.
     Input: ``doc_id``, ``text`` (null counts as empty); other columns are ignored.  Each document ends with
     ``END_ID``, so an empty one is one piece of one token.  Output per piece: ``doc_id``, ``start``, ``length``,
     ``doc_tokens``, ``ids`` (little-endian unsigned 32-bit), and ``part`` and ``local_rank``, which number the
@@ -70,8 +81,7 @@ def document_pieces(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS
     end = np.array([END_ID], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
-        encoder, part, ranks = Encoder(tokenizer), TaskContext.get().partitionId(), [0] * (size + 1)
+        words, part, ranks = encoder(tokenizer), TaskContext.get().partitionId(), [0] * (size + 1)
         for batch in batches:
             doc_ids, texts = batch.column("doc_id").to_pylist(), [t or "" for t in batch.column("text").to_pylist()]
             at = 0
@@ -81,7 +91,7 @@ def document_pieces(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS
                     chars += len(texts[to])
                     to += 1
                 rows = []
-                for doc_id, ids in zip(doc_ids[at:to], encoder.encode(texts[at:to])):
+                for doc_id, ids in zip(doc_ids[at:to], words.encode(texts[at:to])):
                     ids += end
                     total = len(ids) // 4
                     for start in range(0, total, size):

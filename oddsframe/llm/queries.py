@@ -55,7 +55,7 @@ def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """All documents packed into sequences of 1,024 tokens; ``tokenizers`` is the folder of vocabulary files."""
-    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     pieces = packing.document_pieces(_table(spark, folder, "documents"), path)
     placed = packing.assign_sequences(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
     return placed.select("doc_id", "start", F.col("length").cast("long").alias("length"), "ids_crc32", "doc_tokens",
