@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +44,11 @@ HINT = rf"[0-9@=:]|(?:{_TITLES}) \p{{Lu}}"
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is worked out once, which keeps plans with many uses of it small."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
 def _kind(found: Column) -> Column:
     """The kind of a matched string."""
     return (F.when(found.contains("@"), "email").when(found.rlike(rf"^(?:{_TITLES}) "), "name")
@@ -94,6 +101,11 @@ def _styled(text: Column, digest: Column) -> Column:
 def draw(kind: Column, entity: Column, attempt: Column, key: str) -> Column:
     """The surrogate of an entity, from a keyed hash; another attempt gives another one."""
     digest = F.sha2(F.concat_ws("\u001f", F.lit(key), kind, entity, attempt.cast("string")).cast("binary"), 256)
+    return let(F.struct(kind.alias("kind"), entity.alias("id"), attempt.alias("attempt"), digest.alias("digest")),
+               lambda e: _drawn(e.kind, e.id, e.attempt, e.digest))
+
+
+def _drawn(kind: Column, entity: Column, attempt: Column, digest: Column) -> Column:
     script = F.when(entity.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
 
     def table(names: tuple[str, ...]) -> Column:
@@ -119,19 +131,23 @@ def draw(kind: Column, entity: Column, attempt: Column, key: str) -> Column:
 
 def _replacement(found: Column, attempts: Column, key: str) -> Column:
     """A matched string with its entities replaced, in its own format."""
-    own = entities(found)
+    return let(F.struct(found.alias("found"), entities(found).alias("own"), _kind(found).alias("kind")),
+               lambda m: _in_format(m.found, m.own, m.kind, attempts, key))
+
 
+def _in_format(found: Column, own: Column, kind: Column, attempts: Column, key: str) -> Column:
     def drawn(e: Column) -> Column:
         return draw(e.kind, e.id, F.coalesce(F.try_element_at(
             attempts, F.concat(e.kind, F.lit(" "), e.id)), F.lit(0)), key)
 
-    surrogate, gaps = drawn(F.get(own, F.lit(0))), F.split(found, "[0-9]", -1)
-    number = F.array_join(F.transform(gaps, lambda g, i: F.concat(g, F.when(
-        i < F.size(gaps) - 1, F.substr(surrogate, i + 1, F.lit(1))).otherwise(""))), "")
-    title = F.regexp_extract(found, rf"^(?:{_TITLES}) ", 0)
-    name = F.concat(title, F.when(F.size(own) > 1, F.concat(drawn(F.get(own, F.lit(1))), F.lit(" "))).otherwise(""), surrogate)
-    kind = _kind(found)
-    return F.when(kind == "name", name).when(kind.isin("phone", "card"), number).otherwise(surrogate)
+    def digits(surrogate: Column) -> Column:
+        gaps = F.split(found, "[0-9]", -1)
+        return F.array_join(F.transform(gaps, lambda g, i: F.concat(g, F.substr(surrogate, i + 1, F.lit(1)))), "")
+
+    # The draws of all entities, so that the expression for one stands in the plan only once.
+    return let(F.transform(own, drawn), lambda s: (
+        F.when(kind == "name", F.concat(F.regexp_extract(found, rf"^(?:{_TITLES}) ", 0), F.array_join(F.reverse(s), " ")))
+        .when(kind.isin("phone", "card"), digits(F.get(s, F.lit(0)))).otherwise(F.get(s, F.lit(0)))))
 
 
 def redraws(found: DataFrame, key: str) -> DataFrame:
