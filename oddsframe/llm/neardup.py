@@ -48,15 +48,12 @@ def shingle_sets(texts: list[bytes | None]) -> Iterator[tuple[int, np.ndarray, n
             whole = np.array([np.bitwise_xor.reduce(mix(block.hashes[e - n:e] + np.arange(n, dtype=np.uint64)))
                               for e, n in zip(ends[short], block.counts[short])], np.uint64)
             runs, docs = np.concatenate((runs, whole)), np.concatenate((docs, short))
-        # The document in the upper bits, so that one sort groups and orders everything.
-        bits = np.uint64(max(1, len(block.counts)).bit_length())
-        keys = np.sort((docs.astype(np.uint64) << (np.uint64(64) - bits)) | (runs >> bits))
-        new = np.concatenate(([True], keys[1:] != keys[:-1])) if len(keys) else np.empty(0, bool)
-        first = np.flatnonzero(new)
-        keys, counts = keys[first], np.diff(np.append(first, len(keys)))
-        owner = (keys >> (np.uint64(64) - bits)).astype(np.int64)
-        hashes = (keys << bits) >> np.uint64(32)  # 32 bits, the same whatever block a text came in
-        yield block.first, np.bincount(owner, minlength=len(block.counts)), hashes, counts
+        # The document in the upper half, so that one sort groups and orders everything.
+        keys = np.sort((docs.astype(np.uint64) << np.uint64(32)) | (runs >> np.uint64(32)))
+        first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))[:len(keys)])
+        counts = np.diff(np.append(first, len(keys)))
+        owner = (keys[first] >> np.uint64(32)).astype(np.int64)
+        yield block.first, np.bincount(owner, minlength=len(block.counts)), keys[first] & np.uint64(0xFFFFFFFF), counts
 
 
 def document_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
@@ -129,7 +126,7 @@ def signatures(docs: DataFrame, idf: np.ndarray) -> DataFrame:
 
 
 def _bucket_links(rows: DataFrame) -> DataFrame:
-    """Compare the documents of each bucket with its leaders: rows (``doc_id``, ``leader``, ``key``).
+    """Compare the documents of each bucket with its leaders: rows (``doc_id``, ``leader``, ``key``, ``best``).
 
     A document that is close to no leader becomes one (its row has a null ``leader``), so large groups of
     copies cost one comparison a document, and no bucket is compared pair by pair.
@@ -145,22 +142,25 @@ def _bucket_links(rows: DataFrame) -> DataFrame:
                     current, ids, n = (key, salt), [], 0
                 own = np.frombuffer(own, np.uint8)
                 alike = (leaders[:n] == own).mean(1) if n else np.empty(0)
-                out += [(doc, ids[i], key) for i in np.flatnonzero(alike >= LIKELY)]
+                out += [(doc, ids[i], key, bool(i == alike.argmax())) for i in np.flatnonzero(alike >= LIKELY)]
                 if not n or alike.max() < SIMILARITY:
                     if n == len(leaders):
                         leaders = np.concatenate((leaders, np.zeros_like(leaders)))
                     leaders[n], n = own, n + 1
                     ids.append(doc)
-                    out.append((doc, None, key))
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)], ["doc_id", "leader", "key"])
+                    out.append((doc, None, key, False))
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.bool_() if k == 3 else pa.int64()) for k, c in enumerate(zip(*out))],
+                                             ["doc_id", "leader", "key", "best"])
 
-    dealt = rows.repartition("key", "salt").sortWithinPartitions("key", "salt", F.xxhash64("doc_id", "key"))
-    return dealt.mapInArrow(run, "doc_id long, leader long, key long")
+    dealt = rows.repartition("key", "salt").sortWithinPartitions("key", "salt", F.xxhash64("doc_id"))
+    return dealt.mapInArrow(run, "doc_id long, leader long, key long, best boolean")
 
 
 def candidate_links(signed: DataFrame) -> DataFrame:
     """Pairs (``a``, ``b``) of documents that share a band and agree in enough samples, each with a leader of its bucket.
 
+    ``best`` marks the pairs in which a document meets the leader most like it.
+
     A bucket above BUCKET documents is dealt to several tasks.  The leaders they find then meet again in finer
     buckets, one for each other band that they share with others, until every bucket fits.
     """
@@ -173,10 +173,10 @@ def candidate_links(signed: DataFrame) -> DataFrame:
                 F.xxhash64("doc_id"), F.ceil(F.col("n") / BUCKET))).otherwise(0).alias("salt"))
         links = stored(_bucket_links(rows).join(F.broadcast(large.select("key", F.lit(True).alias("large"))), "key", "left")
                        .where("leader is not null or large"), "bucket-links")
-        pairs = links.where("leader is not null").select(F.col("doc_id").alias("a"), F.col("leader").alias("b"))
+        pairs = links.where("leader is not null").select(F.col("doc_id").alias("a"), F.col("leader").alias("b"), "best")
         found = pairs if found is None else found.union(pairs)
         if large.isEmpty():
-            return found.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+            return found.groupBy(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).agg(F.max("best").alias("best"))
         leaders = links.where("leader is null").select("doc_id", "key")
         level = leaders.join(signed, "doc_id").select(
             "doc_id", "samples", F.explode(F.transform(F.array_except("bands", F.array("key")),
@@ -222,7 +222,13 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     firsts = signed.join(copies.where("doc_id = first").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     firsts = stored(firsts.where("text_hash is not null and shingles > 0"), "firsts")
     pairs = stored(candidate_links(firsts), "candidates")
-    links = verified(pairs, docs, idf)
-    classes = connected_classes(links.select("a", "b"), "links")
+    # The likeliest links first; of the others, only those that could still join two classes.
+    links = stored(verified(pairs.where("best").select("a", "b"), docs, idf).select("a", "b"), "links")
+    joined = connected_classes(links, "joined")
+    rest = pairs.where("not best").select("a", "b")
+    for side in ("a", "b"):
+        rest = rest.join(joined.select(F.col("id").alias(side), F.col("class_id").alias(f"class_{side}")), side, "left")
+    rest = rest.where(F.coalesce("class_a", "a") != F.coalesce("class_b", "b")).select("a", "b")
+    classes = connected_classes(links.union(verified(rest, docs, idf).select("a", "b")), "classes")
     return copies.join(classes, copies["first"] == classes.id, "left").select(
         "doc_id", F.coalesce("class_id", "first").alias("class_id"))
