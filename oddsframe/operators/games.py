@@ -126,8 +126,7 @@ def games_with_ticks(team_games: DataFrame, ticks: DataFrame) -> DataFrame:
 
 def distinct_game_ids(team_games: DataFrame) -> DataFrame:
     """Distinct stored game ids that are not null and not blank."""
-    return (team_games.where(F.col("game_id").isNotNull() & (F.length(F.trim(F.col("game_id"))) > 0))
-            .select("game_id").distinct())
+    return (team_games.where(F.col("game_id").rlike(r"\S")).select("game_id").distinct())
 
 
 def collection_summary(teams: DataFrame, team_games: DataFrame, ticks: DataFrame) -> DataFrame:

@@ -99,7 +99,7 @@ def _pair_sums(shift: list[float], p: int):
     import pandas as pd
 
     def run(batches):
-        acc = None
+        acc, low, high = None, np.full((p, p), np.inf), np.full((p, p), -np.inf)
         for pdf in batches:
             x = pdf.to_numpy(dtype="float64", na_value=np.nan)
             m = ~np.isnan(x)
@@ -107,12 +107,17 @@ def _pair_sums(shift: list[float], p: int):
             mf = m.astype("float64")
             part = np.stack([mf.T @ mf, z.T @ mf, mf.T @ z, (z * z).T @ mf, mf.T @ (z * z), z.T @ z])
             acc = part if acc is None else acc + part
+            for j in range(p):  # range of every column over the rows where column j is present
+                both = m & m[:, j:j + 1]
+                low[:, j] = np.minimum(low[:, j], np.where(both, x, np.inf).min(0, initial=np.inf))
+                high[:, j] = np.maximum(high[:, j], np.where(both, x, -np.inf).max(0, initial=-np.inf))
         if acc is None:
             return
         i, j = np.meshgrid(np.arange(p), np.arange(p), indexing="ij")
         yield pd.DataFrame({"i": i.ravel(), "j": j.ravel(), "n": acc[0].ravel(), "sx": acc[1].ravel(),
                             "sy": acc[2].ravel(), "sxx": acc[3].ravel(), "syy": acc[4].ravel(),
-                            "sxy": acc[5].ravel()})
+                            "sxy": acc[5].ravel(), "lx": low.ravel(), "hx": high.ravel(), "ly": low.T.ravel(),
+                            "hy": high.T.ravel()})
     return run
 
 
@@ -121,8 +126,8 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> D
 
     Each partition reduces its rows to six p x p sum matrices with numpy
     (pair counts and sums of x, y, x^2, y^2 and xy over rows where both values
-    are present), values shifted by the column minimum so constant columns
-    give exactly zero variance.  Only p^2 rows per partition are shuffled and
+    are present), values shifted by the column minimum.  A column that
+    is constant over a pair's rows has no correlation there, which its range shows exactly.  Only p^2 rows per partition are shuffled and
     summed; the work is one scan and grows with rows times p^2 in vectorised
     code, never with pairs of rows.
     """
@@ -131,16 +136,19 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> D
     mins = df.agg(*[F.min(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(cols)]).first()
     shift = [float(mins[f"m{i}"]) if mins[f"m{i}"] is not None else 0.0 for i in range(p)]
     values = df.select(*[F.col(c).cast("double").alias(f"v{i}") for i, c in enumerate(cols)])
-    schema = "i int, j int, n double, sx double, sy double, sxx double, syy double, sxy double"
+    schema = "i int, j int, n double, sx double, sy double, sxx double, syy double, sxy double, "
+    schema += "lx double, hx double, ly double, hy double"
     sums = (values.mapInPandas(_pair_sums(shift, p), schema)
-            .groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")]))
+            .groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")],
+                                    *[F.min(c).alias(c) for c in ("lx", "ly")], *[F.max(c).alias(c) for c in ("hx", "hy")]))
     n = F.col("n")
     vx = n * F.col("sxx") - F.col("sx") * F.col("sx")
     vy = n * F.col("syy") - F.col("sy") * F.col("sy")
     cov = n * F.col("sxy") - F.col("sx") * F.col("sy")
     # Rounding can push |corr| a hair past 1; clamp defined values only (greatest/least skip nulls).
     raw = cov / F.sqrt(vx * vy)
-    corr = F.when((n >= 2) & (vx > 0) & (vy > 0), F.least(F.greatest(raw, F.lit(-1.0)), F.lit(1.0)))
+    corr = F.when((n >= 2) & (F.col("hx") > F.col("lx")) & (F.col("hy") > F.col("ly")) & (vx > 0) & (vy > 0),
+                  F.least(F.greatest(raw, F.lit(-1.0)), F.lit(1.0)))
     names = F.array(*[F.lit(c) for c in cols])
     return sums.select(F.element_at(names, F.col("i") + 1).alias("col_a"), F.element_at(names, F.col("j") + 1).alias("col_b"),
                        corr.alias("corr"), n.cast("long").alias("n"))

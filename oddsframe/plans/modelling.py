@@ -167,22 +167,6 @@ def top_configs(spark: SparkSession, tables_dir: str, n_iter: int = 20, k: int =
     return tuned.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top)
 
 
-#: Budget of the quick search: candidates per model and folds.  The full search
-#: (20 candidates, 5 folds) remains the default of :func:`tune_models`.
-QUICK_ITER = 3
-QUICK_FOLDS = 3
-
-
-def tune_models_budgeted(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The same random search on a small budget, for interactive runs."""
-    return tune_models(spark, tables_dir, QUICK_ITER, QUICK_FOLDS)
-
-
-def top_configs_budgeted(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Best parameter sets per model from the budgeted search."""
-    return top_configs(spark, tables_dir, QUICK_ITER, QUICK_FOLDS)
-
-
 def _all_models(prepared: DataFrame) -> dict[str, md.FittedModel]:
     """The three model kinds fitted on the training rows as concurrent Spark jobs."""
     train = _split(prepared, "train")

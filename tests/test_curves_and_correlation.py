@@ -92,3 +92,11 @@ def test_correlation_matrix_pairwise_complete(spark):
                 assert corr is None
             else:
                 assert corr == pytest.approx(both[x].corr(both[z]), abs=1e-9)
+
+
+def test_no_correlation_where_a_column_is_constant_for_the_pair(spark):
+    from oddsframe.operators.profile import correlation_matrix
+
+    rows = [(0.1, 1.0), (0.1, 2.5), (0.1, 3.7), (9.0, None)]
+    got = correlation_matrix(spark.createDataFrame(rows, "a double, b double"), ["a", "b"]).collect()
+    assert {(r.col_a, r.col_b): r["corr"] for r in got}["a", "b"] is None
