@@ -181,13 +181,12 @@ def split_hot_keys(df: DataFrame, keys: Sequence[str], partitions: int | None =
     n_part = _partitions(df, partitions)
     frac = share if share is not None else 1.0 / (2.0 * n_part)
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_key_rows"))
-    total = counts.agg(F.sum("_key_rows").alias("t")).first()["t"] or 0
-    limit = max(frac * total, float(hot_key_min_rows(df)))
-    hot = counts.where(F.col("_key_rows") > F.lit(limit)).drop("_key_rows")
-    hot_rows = hot.collect()
-    if not hot_rows:
+    sizes = counts.agg(F.sum("_key_rows").alias("total"), F.max("_key_rows").alias("largest")).first()
+    limit = max(frac * (sizes["total"] or 0), float(hot_key_min_rows(df)))
+    if (sizes["largest"] or 0) <= limit:
         return df, None
-    hot_df = df.sparkSession.createDataFrame(hot_rows, hot.schema)
+    hot = counts.where(F.col("_key_rows") > F.lit(limit)).drop("_key_rows")
+    hot_df = df.sparkSession.createDataFrame(hot.collect(), hot.schema)
     cond = None
     for i, k in enumerate(keys):
         term = df[k].eqNullSafe(F.col(f"_h{i}"))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from oddsframe.functions import odds as fo
 from oddsframe.operators.joins import broadcast_if_small
 from oddsframe.operators.segmented import row_index, running_sum
+from oddsframe.session import work_dir
 
 DEFAULT_THRESHOLDS = (0.5, 0.55, 0.6, 0.65, 0.7, 0.75)
 BREAK_EVEN_PCT = 100.0 * 110.0 / 210.0
@@ -45,18 +46,21 @@ def matched_results(team_games: DataFrame) -> DataFrame:
 
 
 def distinct_picks(picks: DataFrame) -> DataFrame:
-    """One row per pick id (rows sharing a pick id are exact copies).
-
-    Partitioning by the join key first lets the de-duplication and the join to
-    results share one shuffle of the picks.
-    """
-    return picks.repartition("game_id", "team_id").dropDuplicates(["game_id", "team_id", "pick_id"])
+    """One row per pick id (rows sharing a pick id are exact copies)."""
+    return picks.dropDuplicates(["pick_id"])
 
 
 def strategy_table(picks: DataFrame, team_games: DataFrame) -> DataFrame:
-    """Each distinct pick joined to its unique game result, with payout, side and odds band."""
+    """Each distinct pick joined to its unique game result, with payout, side and odds band.
+
+    The results are written first: their size then decides how they are joined, and a team
+    that very many picks back can be split over tasks.
+    """
     p = distinct_picks(picks)
-    res = matched_results(team_games)
+    path = work_dir(picks.sparkSession, "matched_results")
+    results = matched_results(team_games)
+    results.write.parquet(path)
+    res = picks.sparkSession.read.schema(results.schema).parquet(path)
     joined = p.join(res, on=["game_id", "team_id"], how="inner")
     o = F.col("moneyline_odds")
     band = fo.odds_band(o)
@@ -433,3 +437,40 @@ def validate_picks(picks: DataFrame, team_games: DataFrame) -> DataFrame:
               .otherwise(F.lit("ok")))
     return j.select("pick_id", F.col("copy_no").cast("int").alias("copy_no"), status.alias("status"),
                     *[c for c in picks.columns if c != "pick_id"])
+
+
+def market_returns(team_games: DataFrame) -> DataFrame:
+    """Yearly unit-stake return of backing every favourite, underdog, over and under, with pushes refunded."""
+    def bet(market: str, side: Column, price: Column, won: Column, push: Column) -> Column:
+        return F.struct(F.lit(market).alias("market"), side.alias("side"), price.alias("price"), won.alias("won"),
+                        F.coalesce(push, F.lit(False)).alias("push"))
+
+    spread, result = F.col("spread"), F.col("totalResult")
+    bets = [bet("moneyline", F.when(F.col("moneyLineOdds") < 0, "favorite").otherwise("underdog"), F.col("moneyLineOdds"),
+                F.col("api_team_won"), F.lit(False)),
+            bet("spread", F.when(spread < 0, "favorite").when(spread > 0, "underdog"), F.col("spreadOdds"),
+                F.col("spreadWinner"), F.col("api_team_score") + spread == F.col("opponent_score"))]
+    for side, price, mark in (("over", "overOdds", "O"), ("under", "underOdds", "U")):
+        # A total belongs to the game, so only the home row bets on it.
+        bets.append(bet("total", F.lit(side), F.when(F.col("is_home") == 1, F.col(price)),
+                        F.when(result.isin("O", "U", "P"), result == mark), result == "P"))
+    rows = team_games.distinct().where(F.col("game_date").isNotNull()).select(
+        F.year("game_date").alias("year"), F.inline(F.array(*bets)))
+    payout = fo.payout_multiplier(F.col("price"))
+    placed = rows.where(F.col("side").isNotNull() & F.col("won").isNotNull() & payout.isNotNull())
+    profit = F.when(F.col("push"), 0.0).when(F.col("won"), payout).otherwise(-1.0)
+    out = placed.groupBy("year", "market", "side").agg(
+        F.count("*").alias("bets"), F.count_if(F.col("won") & ~F.col("push")).alias("wins"),
+        F.count_if("push").alias("pushes"), F.sum(profit).alias("profit_units"))
+    return out.withColumn("roi_pct", 100.0 * F.col("profit_units") / F.col("bets"))
+
+
+def probability_calibration(strategy: DataFrame, group: str = "model") -> DataFrame:
+    """Per model and tenth of probability: predicted, market and observed win rates, and both Brier scores."""
+    p, won = F.col("predicted_prob"), F.col("actual_outcome")
+    market = 1.0 / (1.0 + F.col("payout_mult"))
+    return strategy.where(settled_bets(strategy) & p.between(0.0, 1.0)).groupBy(
+        group, _level(p, [k / 10 for k in range(1, 10)]).alias("bin")).agg(
+        F.count("*").alias("n"), F.avg(p).alias("mean_prob"), F.avg(market).alias("mean_market_prob"),
+        F.avg(won).alias("win_rate"), F.avg((won - p) * (won - p)).alias("brier"),
+        F.avg((won - market) * (won - market)).alias("market_brier"))

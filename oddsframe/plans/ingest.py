@@ -73,18 +73,24 @@ def quarantine_bad_docs(spark: SparkSession, tables_dir: str, out_dir: str | Non
 def collection_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                    provider_id: str = "1002") -> DataFrame:
     """Whole collection: documents to teams, providers, team games, unique games, perspectives,
-    ticks, the feature table and a one-row summary (returned)."""
+    ticks, the feature table and a one-row summary (returned).
+
+    Histories are taken whole, however many items they have.  Team games, unique games, perspectives,
+    ticks and the feature table are also exported as headed CSV, each below ``<table>_csv``.
+    """
     from oddsframe.sources.csvio import csv_export
     base = output_dir(spark, out_dir, "collection_run")
     docs = _docs(spark, tables_dir)
     teams = write_table(landed.ingest_teams(docs), f"{base}/teams")
     write_table(landed.ingest_providers(docs), f"{base}/providers")
-    team_games = write_table(landed.build_team_games(docs, provider_id), f"{base}/team_games")
-    write_table(og.unique_games(team_games), f"{base}/unique_games")
-    write_table(og.game_perspectives(team_games), f"{base}/game_perspectives")
-    ticks = write_table(landed.ingest_line_ticks(docs, provider_id), f"{base}/line_ticks")
+    team_games = write_table(landed.build_team_games(docs, provider_id, limit=None), f"{base}/team_games")
+    unique = write_table(og.unique_games(team_games), f"{base}/unique_games")
+    perspectives = write_table(og.game_perspectives(team_games), f"{base}/game_perspectives")
+    ticks = write_table(landed.ingest_line_ticks(docs, provider_id, limit=None), f"{base}/line_ticks")
     features = write_table(og.feature_table(team_games, ticks, teams), f"{base}/feature_table")
-    csv_export(features, f"{base}/feature_table_csv")
+    for name, table in (("team_games", team_games), ("unique_games", unique), ("game_perspectives", perspectives),
+                        ("line_ticks", ticks.drop("tick_seq")), ("feature_table", features)):
+        csv_export(table, f"{base}/{name}_csv")
     return write_table(og.collection_summary(teams, team_games, ticks), f"{base}/summary")
 
 
@@ -111,9 +117,10 @@ def incremental_collection(spark: SparkSession, tables_dir: str, out_dir: str |
     log_path = f"{base}/crawl_log"
     tg_path, tick_path = f"{base}/team_games", f"{base}/line_ticks"
     docs = _docs(spark, tables_dir)
-    done = set()
-    if exists(spark, log_path):
-        done = {r["crawl_id"] for r in spark.read.parquet(log_path).select("crawl_id").collect()}
+    # Rows are counted from the logged totals, so a crawl stopped before it was logged still reports all it added.
+    logged = spark.read.parquet(log_path).collect() if exists(spark, log_path) else []
+    done = {r["crawl_id"] for r in logged}
+    before_tg, before_ticks = (sum(r[c] for r in logged) for c in ("team_game_rows", "tick_rows"))
     # The crawl list is one row per crawl, bounded by the number of collection runs.
     crawls = sorted(r["crawl_id"] for r in docs.select("crawl_id").distinct().collect())
     pending = [c for c in crawls if c not in done]
@@ -130,7 +137,6 @@ def incremental_collection(spark: SparkSession, tables_dir: str, out_dir: str |
     for crawl in pending:
         seen = docs.where(F.col("crawl_id").isin(sorted(done | {crawl})))
         new = docs.where(F.col("crawl_id") == crawl)
-        before_tg, before_ticks = count(tg_path), count(tick_path)
         # Teams whose rows this crawl can change.
         game_kinds = ["game", "score", "rank_list", "rank"]
         touched_games = new.where(F.col("kind").isin(*game_kinds)).select(F.col("entity_id").alias("_gid")).distinct()
@@ -152,7 +158,9 @@ def incremental_collection(spark: SparkSession, tables_dir: str, out_dir: str |
             ticks = landed.ingest_line_ticks(seen, provider_id).withColumn("bucket", bucket_of("game_id", buckets))
             overwrite_buckets(_with_tombstones(spark, ticks.where(F.col("bucket").isin(tick_buckets)), tick_buckets),
                               tick_path)
-        row = (crawl, new.count(), count(tg_path) - before_tg, count(tick_path) - before_ticks)
+        now_tg, now_ticks = count(tg_path), count(tick_path)
+        row = (crawl, new.count(), now_tg - before_tg, now_ticks - before_ticks)
+        before_tg, before_ticks = now_tg, now_ticks
         spark.createDataFrame([row], "crawl_id string, docs_read bigint, team_game_rows bigint, tick_rows bigint") \
             .write.mode("append").parquet(log_path)
         done.add(crawl)

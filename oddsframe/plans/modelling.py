@@ -267,7 +267,9 @@ def permutation_importance(spark: SparkSession, tables_dir: str, repeats: int =
 
 def training_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole modelling job: features, preparation, three fits, selection, then strategy analysis of the best
-    model's scored test rows joined back to their market prices.  Returns the model leaderboard."""
+    model's scored test rows joined back to their market prices: threshold sweep, Kelly sizing, the bets at the
+    best threshold and their ledgers under the standard staking plans.  Returns the model leaderboard."""
+    from oddsframe.operators import ledger as lg
     from oddsframe.operators import strategy as st
     base = output_dir(spark, out_dir, "training_run")
     board = select_model(spark, tables_dir, base)
@@ -277,8 +279,12 @@ def training_run(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
                                "model", "game_id", F.col("api_team_id").alias("team_id"),
                                F.lit(None).cast("timestamp").alias("placed_at"),
                                F.col("probability").alias("predicted_prob"))
-    strategy = st.strategy_table(picks_like, games)
-    write_table(st.threshold_sweep(strategy), f"{base}/threshold_sweep")
+    strategy = write_table(st.strategy_table(picks_like, games), f"{base}/strategy")
+    sweep = write_table(st.threshold_sweep(strategy), f"{base}/threshold_sweep")
     write_table(st.kelly_recommendation(strategy), f"{base}/kelly_recommendation")
+    write_table(st.bet_sheet(strategy), f"{base}/bet_sheet")
+    bets = st.bets_at(strategy, st.best_threshold(sweep))
+    ledgers = write_table(lg.run_ledgers(bets, lg.STANDARD_PLANS), f"{base}/ledgers", partition_by=["plan"])
+    write_table(lg.ledger_summary(ledgers), f"{base}/ledger_summary")
     return board
 
