@@ -157,3 +157,13 @@ def closing_line_value(spark: SparkSession, tables_dir: str) -> DataFrame:
 def portfolio_clv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per portfolio: mean closing-line edge and the share of picks priced better than the close."""
     return cl.portfolio_clv(_closing_values(spark, tables_dir))
+
+
+def market_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly return of blindly backing each side of the moneyline, spread and total: what a model must beat."""
+    return st.market_returns(load(spark, tables_dir, "team_games"))
+
+
+def probability_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well each model's probabilities match observed win rates, next to those the prices imply."""
+    return st.probability_calibration(_strategy(spark, tables_dir))
