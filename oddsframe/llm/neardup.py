@@ -20,10 +20,10 @@ DF_BITS = 20
 #: How much more a unique shingle weighs than one found in every document.  Kept small: the wording that
 #: thousands of near copies share must not become so cheap that their few changes outweigh it.
 IDF_RANGE = 0.25
-#: Documents of one bucket that a task compares in one pass; larger buckets are split first.
-BUCKET = 4096
-#: Share of equal samples from which a pair is verified, about three standard errors below SIMILARITY.
-LIKELY = 0.62
+#: Documents that a task compares with each other at once; larger buckets are dealt to several tasks.
+BUCKET = 512
+#: Columns of the word matrix held at once while comparing.
+COLUMNS = 4096
 
 _DRAW_BITS = 14
 _rng = np.random.default_rng(20)
@@ -107,7 +107,7 @@ def sample(sizes: np.ndarray, hashes: np.ndarray, weights: np.ndarray) -> np.nda
 
 
 def signatures(docs: DataFrame, idf: np.ndarray) -> DataFrame:
-    """Per text: ``doc_id``, ``bands`` (a key for each band) and ``samples`` (one byte of each sample)."""
+    """Per text: ``doc_id``, ``text_hash``, ``shingles`` (how many different ones) and ``bands`` (a key for each band)."""
 
     def run(batch: pa.RecordBatch) -> dict:
         samples, found = np.zeros((batch.num_rows, _SAMPLES), np.uint32), np.zeros(batch.num_rows, np.int64)
@@ -118,93 +118,116 @@ def signatures(docs: DataFrame, idf: np.ndarray) -> DataFrame:
         for k in range(ROWS):
             bands = mix(bands + samples[:, k::ROWS] + np.arange(BANDS, dtype=np.uint64))
         return {"doc_id": batch.column("doc_id"), "text_hash": batch.column("text_hash"), "shingles": found,
-                "bands": pa.FixedSizeListArray.from_arrays(pa.array(bands.view(np.int64).ravel()), BANDS),
-                "samples": [s.tobytes() for s in samples.astype(np.uint8)]}
+                "bands": pa.FixedSizeListArray.from_arrays(pa.array(bands.view(np.int64).ravel()), BANDS)}
 
     rows = docs.select("doc_id", "text", F.md5(F.col("text").cast("binary")).alias("text_hash"))
-    return over_batches(rows, "doc_id long, text_hash string, shingles long, bands array<long>, samples binary", run)
+    return over_batches(rows, "doc_id long, text_hash string, shingles long, bands array<long>", run)
 
 
-def _bucket_links(rows: DataFrame) -> DataFrame:
-    """Compare the documents of each bucket with its leaders: rows (``doc_id``, ``leader``, ``key``, ``best``).
+def shingle_rows(docs: DataFrame) -> DataFrame:
+    """Per text, ``doc_id`` and ``words``: its sorted shingle hashes of four bytes, each as often as it occurs."""
 
-    A document that is close to no leader becomes one (its row has a null ``leader``), so large groups of
-    copies cost one comparison a document, and no bucket is compared pair by pair.
-    """
+    def run(batch: pa.RecordBatch) -> dict:
+        words = []
+        for _, sizes, hashes, counts in shingle_sets(text_bytes(batch.column("text"))):
+            ends = np.cumsum(np.add.reduceat(np.append(counts, 0), np.cumsum(sizes) - sizes) * (sizes > 0))
+            every = np.repeat(hashes, counts).astype("<u4")
+            words += [every[a:b].tobytes() for a, b in zip(np.append(0, ends[:-1]), ends)]
+        return {"doc_id": batch.column("doc_id"), "words": words}
+
+    return over_batches(docs.select("doc_id", "text"), "doc_id long, words binary", run)
+
+
+def similarities(words: list[bytes], idf: np.ndarray) -> np.ndarray:
+    """Weighted Jaccard similarity of every two texts of a bounded list, given their shingle hashes."""
+    sizes = np.array([len(w) // 4 for w in words])
+    flat, owner = np.frombuffer(b"".join(words), "<u4").astype(np.uint64), np.repeat(np.arange(len(words)), sizes)
+    weights = idf[(flat & np.uint64(len(idf) - 1)).astype(np.int64)]
+    totals = np.bincount(owner, weights, len(words))
+    # The second occurrence of a shingle only meets second occurrences, and so on.
+    new = np.concatenate(([True], (flat[1:] != flat[:-1]) | (owner[1:] != owner[:-1])))
+    at = np.arange(len(flat))
+    nth = at - np.maximum.accumulate(np.where(new, at, 0))
+    _, column, shared = np.unique((flat << np.uint64(32)) | nth.astype(np.uint64), return_inverse=True, return_counts=True)
+    useful = np.flatnonzero(shared[column] > 1)
+    useful = useful[np.argsort(column[useful], kind="stable")]
+    column = np.unique(column[useful], return_inverse=True)[1]
+    both, width = np.zeros((len(words), len(words)), np.float32), int(column[-1]) + 1 if len(column) else 0
+    for lo in range(0, width, COLUMNS):
+        a, b = np.searchsorted(column, (lo, lo + COLUMNS))
+        part = np.zeros((len(words), min(COLUMNS, width - lo)), np.float32)
+        part[owner[useful[a:b]], column[a:b] - lo] = np.sqrt(weights[useful[a:b]])
+        both += part @ part.T
+    return both / np.maximum(totals[:, None] + totals - both, 1e-9)
+
+
+def representatives(alike: np.ndarray) -> np.ndarray:
+    """For every text, the one that stands for its class: of all it is linked to by a chain, that with most links."""
+    order = np.argsort(-alike.sum(1), kind="stable")
+    alike = alike[order][:, order]
+    classes = np.arange(len(order))
+    while True:
+        least = np.where(alike, classes, len(order)).min(1)
+        least = np.minimum(least, classes)[np.minimum(least, classes)]
+        if (least == classes).all():
+            break
+        classes = least
+    out = np.empty(len(order), np.int64)
+    out[order] = order[classes]
+    return out
+
+
+def _compared(rows: DataFrame, idf: np.ndarray, similarity: float) -> DataFrame:
+    """Compare the texts of each part (``key``, ``salt``) with each other: every one with its representative."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, leaders, ids, n = None, np.zeros((16, _SAMPLES), np.uint8), [], 0
+        def links(key: int, docs: list[int], words: list[bytes]) -> pa.RecordBatch:
+            chosen = representatives(similarities(words, idf) >= similarity) if len(docs) > 1 else [0]
+            return pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), pa.array([docs[i] for i in chosen], pa.int64()),
+                                               pa.array([key] * len(docs), pa.int64())], ["doc_id", "chosen", "key"])
+
+        part, docs, words = None, [], []
         for batch in batches:
-            keys, salts, docs = (batch.column(c).to_pylist() for c in ("key", "salt", "doc_id"))
-            out = []
-            for key, salt, doc, own in zip(keys, salts, docs, batch.column("samples").to_pylist()):
-                if (key, salt) != current:
-                    current, ids, n = (key, salt), [], 0
-                own = np.frombuffer(own, np.uint8)
-                alike = (leaders[:n] == own).mean(1) if n else np.empty(0)
-                out += [(doc, ids[i], key, bool(i == alike.argmax())) for i in np.flatnonzero(alike >= LIKELY)]
-                if not n or alike.max() < SIMILARITY:
-                    if n == len(leaders):
-                        leaders = np.concatenate((leaders, np.zeros_like(leaders)))
-                    leaders[n], n = own, n + 1
-                    ids.append(doc)
-                    out.append((doc, None, key, False))
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.bool_() if k == 3 else pa.int64()) for k, c in enumerate(zip(*out))],
-                                             ["doc_id", "leader", "key", "best"])
-
-    dealt = rows.repartition("key", "salt").sortWithinPartitions("key", "salt", F.xxhash64("doc_id"))
-    return dealt.mapInArrow(run, "doc_id long, leader long, key long, best boolean")
-
-
-def candidate_links(signed: DataFrame) -> DataFrame:
-    """Pairs (``a``, ``b``) of documents that share a band and agree in enough samples, each with a leader of its bucket.
-
-    ``best`` marks the pairs in which a document meets the leader most like it.
-
-    A bucket above BUCKET documents is dealt to several tasks.  The leaders they find then meet again in finer
-    buckets, one for each other band that they share with others, until every bucket fits.
+            for key, salt, doc, own in zip(*(batch.column(c).to_pylist() for c in ("key", "salt", "doc_id", "words"))):
+                if (key, salt) != part:
+                    if docs:
+                        yield links(part[0], docs, words)
+                    part, docs, words = (key, salt), [], []
+                docs.append(doc)
+                words.append(own)
+        if docs:
+            yield links(part[0], docs, words)
+
+    dealt = rows.select("key", "salt", "doc_id", "words").repartition("key", "salt").sortWithinPartitions("key", "salt", "doc_id")
+    return dealt.mapInArrow(run, "doc_id long, chosen long, key long")
+
+
+def similar_links(signed: DataFrame, docs: DataFrame, idf: np.ndarray, similarity: float = SIMILARITY) -> DataFrame:
+    """Links (``a``, ``b``) that join all documents which share a band and reach ``similarity``, directly or by a chain.
+
+    The documents of a bucket are compared exactly where they meet, so a group of copies gives one link a document
+    and not one a pair.  A bucket above BUCKET documents is dealt to several tasks.  The documents that
+    stand for the classes found there then meet again in finer buckets, one for each later band that they share as well.
     """
-    level, found = signed.select("doc_id", "samples", F.explode("bands").alias("key")), None
+    level = signed.select("doc_id", F.posexplode("bands").alias("band", "key"))
+    words, found = None, None
     while True:
         sizes = level.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-        large = stored(sizes.where(F.col("n") > BUCKET), "large-buckets")
-        rows = level.join(F.broadcast(large), "key", "left").select(
-            "key", "doc_id", "samples", F.when(F.col("n").isNotNull(), F.pmod(
-                F.xxhash64("doc_id"), F.ceil(F.col("n") / BUCKET))).otherwise(0).alias("salt"))
-        links = stored(_bucket_links(rows).join(F.broadcast(large.select("key", F.lit(True).alias("large"))), "key", "left")
-                       .where("leader is not null or large"), "bucket-links")
-        pairs = links.where("leader is not null").select(F.col("doc_id").alias("a"), F.col("leader").alias("b"), "best")
+        parts = F.ceil(F.col("n") / BUCKET)
+        members = stored(level.join(sizes, "key").select(
+            "key", "band", "doc_id", F.pmod(F.xxhash64("doc_id", "key"), parts).alias("salt"), (parts > 1).alias("large")), "buckets")
+        if words is None:
+            words = stored(shingle_rows(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+                                        .select("doc_id", "text").dropDuplicates(["doc_id"])), "shingles")
+        links = stored(_compared(members.join(words, "doc_id"), idf, similarity), "bucket-links")
+        pairs = links.where("doc_id <> chosen").select(F.col("doc_id").alias("a"), F.col("chosen").alias("b"))
         found = pairs if found is None else found.union(pairs)
-        if large.isEmpty():
-            return found.groupBy(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).agg(F.max("best").alias("best"))
-        leaders = links.where("leader is null").select("doc_id", "key")
-        level = leaders.join(signed, "doc_id").select(
-            "doc_id", "samples", F.explode(F.transform(F.array_except("bands", F.array("key")),
-                                                       lambda b: F.xxhash64(b, "key"))).alias("key"))
-
-
-def verified(pairs: DataFrame, docs: DataFrame, idf: np.ndarray, similarity: float = SIMILARITY) -> DataFrame:
-    """Of the pairs (``a``, ``b``), those whose texts have a weighted Jaccard similarity of at least ``similarity``."""
-
-    def run(batch: pa.RecordBatch) -> dict:
-        sets = []
-        for column in ("text_a", "text_b"):
-            own = []
-            for _, sizes, hashes, counts in shingle_sets(text_bytes(batch.column(column))):
-                cuts = np.cumsum(sizes)[:-1]
-                own += zip(np.split(hashes, cuts), np.split(_weights(hashes, counts, idf), cuts))
-            sets.append(own)
-        scores = []
-        for (ha, wa), (hb, wb) in zip(*sets):
-            _, i, j = np.intersect1d(ha, hb, assume_unique=True, return_indices=True)
-            both = float(np.minimum(wa[i], wb[j]).sum())
-            scores.append(both / max(float(wa.sum() + wb.sum()) - both, 1e-9))
-        return {"a": batch.column("a"), "b": batch.column("b"), "similarity": scores}
-
-    texts = docs.select("doc_id", "text")
-    rows = (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"))
-    return over_batches(rows, "a long, b long, similarity double", run).where(F.col("similarity") >= similarity)
+        again = members.where("large").join(links.where("doc_id = chosen").select("doc_id", "key"), ["doc_id", "key"])
+        if again.isEmpty():
+            return found.distinct()
+        level = again.select("doc_id", "band", "key").join(signed.select("doc_id", "bands"), "doc_id").select(
+            "doc_id", F.col("key").alias("outer"), F.col("band").alias("after"), F.posexplode("bands").alias("band", "inner")
+        ).where("band > after").select("doc_id", "band", F.xxhash64("outer", "inner").alias("key"))
 
 
 def duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -220,15 +243,7 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     copies = stored(signed.select("doc_id", "text_hash").join(copies, "text_hash", "left")
                     .select("doc_id", F.coalesce("first", "doc_id").alias("first")).distinct(), "exact-copies")
     firsts = signed.join(copies.where("doc_id = first").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    firsts = stored(firsts.where("text_hash is not null and shingles > 0"), "firsts")
-    pairs = stored(candidate_links(firsts), "candidates")
-    # The likeliest links first; of the others, only those that could still join two classes.
-    links = stored(verified(pairs.where("best").select("a", "b"), docs, idf).select("a", "b"), "links")
-    joined = connected_classes(links, "joined")
-    rest = pairs.where("not best").select("a", "b")
-    for side in ("a", "b"):
-        rest = rest.join(joined.select(F.col("id").alias(side), F.col("class_id").alias(f"class_{side}")), side, "left")
-    rest = rest.where(F.coalesce("class_a", "a") != F.coalesce("class_b", "b")).select("a", "b")
-    classes = connected_classes(links.union(verified(rest, docs, idf).select("a", "b")), "classes")
+    firsts = stored(firsts.where("text_hash is not null and shingles > 0").select("doc_id", "bands"), "firsts")
+    classes = connected_classes(similar_links(firsts, docs, idf), "classes")
     return copies.join(classes, copies["first"] == classes.id, "left").select(
         "doc_id", F.coalesce("class_id", "first").alias("class_id"))
