@@ -474,3 +474,28 @@ def probability_calibration(strategy: DataFrame, group: str = "model") -> DataFr
         F.count("*").alias("n"), F.avg(p).alias("mean_prob"), F.avg(market).alias("mean_market_prob"),
         F.avg(won).alias("win_rate"), F.avg((won - p) * (won - p)).alias("brier"),
         F.avg((won - market) * (won - market)).alias("market_brier"))
+
+
+def strategy_comparison(strategy: DataFrame, team_games: DataFrame, movement: DataFrame) -> DataFrame:
+    """Per model: return of backing every favoured team, only very likely winners, and teams the market moved away from."""
+    def implied(price: Column) -> Column:
+        return F.when(price > 0, 100 / (price + 100)).when(price < 0, F.abs(price) / (F.abs(price) + 100))
+
+    def own(column: str) -> Column:
+        return F.when(F.col("home") == 1, F.col(column.format("home"))).when(F.col("away") == 1, F.col(column.format("away")))
+
+    # Strategy rows only match teams with a single distinct row, so the maximum is that row's value.
+    sides = team_games.groupBy("game_id", F.col("api_team_id").alias("team_id")).agg(
+        F.max("is_home").alias("home"), F.max("is_away").alias("away"))
+    moved = sides.join(movement, "game_id").where(implied(own("end_{}_odds")) < implied(own("start_{}_odds"))).select(
+        "game_id", "team_id", F.lit(True).alias("moved_away"))
+    used = F.array_compact(F.array(F.when(F.col("predicted_prob") >= 0.5, "standard"),
+                                   F.when(F.col("predicted_prob") >= 0.75, "high_confidence"),
+                                   F.when(F.col("moved_away"), "contrarian")))
+    cells = strategy.where(settled_bets(strategy)).join(moved, ["game_id", "team_id"], "left").groupBy("model", used.alias("used")).agg(
+        F.count("*").alias("n"), F.sum("actual_outcome").alias("wins"),
+        F.sum(_profit(F.col("actual_outcome"), F.col("payout_mult"))).alias("profit"))
+    out = cells.select("model", F.explode("used").alias("strategy"), "n", "wins", "profit").groupBy("model", "strategy").agg(
+        F.sum("n").alias("bets"), F.sum("wins").alias("wins"), F.sum("profit").alias("profit_units"))
+    return out.select("model", "strategy", "bets", (100.0 * F.col("wins") / F.col("bets")).alias("win_rate_pct"),
+                      "profit_units", (100.0 * F.col("profit_units") / F.col("bets")).alias("roi_pct"))

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from oddsframe.operators import closing as cl
 from oddsframe.operators import metrics as om
 from oddsframe.operators import strategy as st
+from oddsframe.operators.movement import movement_features
+from oddsframe.operators.resample import roi_interval as _roi_interval
 from oddsframe.plans import output_dir, write_table
 from oddsframe.sources.tables import load
 
@@ -167,3 +169,14 @@ def market_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
 def probability_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How well each model's probabilities match observed win rates, next to those the prices imply."""
     return st.probability_calibration(_strategy(spark, tables_dir))
+
+
+def strategy_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three betting strategies per model: every favoured team, very likely winners only, and against the market's move."""
+    return st.strategy_comparison(_strategy(spark, tables_dir), load(spark, tables_dir, "team_games"),
+                                  movement_features(load(spark, tables_dir, "line_ticks")))
+
+
+def roi_interval(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """Each model's return at every threshold with its 95% interval; picks on one game win and lose together."""
+    return _roi_interval(_strategy(spark, tables_dir), seed=seed)

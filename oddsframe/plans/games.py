@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from oddsframe.operators import audit
 from oddsframe.operators import closing as cl
 from oddsframe.operators import games as og
+from oddsframe.operators.form import team_form as _team_form
 from oddsframe.operators.movement import movement_features as _movement_features
 from oddsframe.plans import output_dir, write_table
 from oddsframe.sources.tables import load
@@ -78,3 +81,18 @@ def calendar_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_tick_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per game with ticks: share of ticks after kickoff and how far they move the last price from the close."""
     return cl.late_tick_share(load(spark, tables_dir, "line_ticks"), load(spark, tables_dir, "team_games"))
+
+
+def audit_team_games(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Team-game rows that contradict themselves or each other, counted by problem.
+
+    All distinct rows are written to ``checked_games``, those with a problem apart from the sound ones.
+    """
+    checked = audit.with_problems(load(spark, tables_dir, "team_games")).withColumn("sound", F.size("problems") == 0)
+    written = write_table(checked, f"{output_dir(spark, out_dir, 'audit')}/checked_games", partition_by=["sound"])
+    return audit.problem_counts(written.where("not sound"))
+
+
+def team_form(spark: SparkSession, tables_dir: str, last: int = 5) -> DataFrame:
+    """Each team's form over its last settled games before every kickoff."""
+    return _team_form(load(spark, tables_dir, "team_games"), last)
