@@ -158,6 +158,7 @@ def similarities(words: list[bytes], idf: np.ndarray) -> np.ndarray:
         part = np.zeros((len(words), min(COLUMNS, width - lo)), np.float32)
         part[owner[useful[a:b]], column[a:b] - lo] = np.sqrt(weights[useful[a:b]])
         both += part @ part.T
+    np.fill_diagonal(both, totals)  # a text also shares with itself what no other has
     return both / np.maximum(totals[:, None] + totals - both, 1e-9)
 
 

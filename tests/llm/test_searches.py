@@ -24,6 +24,41 @@ def test_duplicate_classes(spark):
     assert [got[i] for i in (2, 3, 4, 5, 50, 51, 52, 53, 54, 55)] == [2, 3, 4, 5, 50, 51, 52, 52, 54, 54]
 
 
+def test_copies_in_a_bucket_dealt_to_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(neardup, "BUCKET", 16)
+    rng = np.random.default_rng(7)
+    base, other = made_up_text(rng, 150).split(), made_up_text(rng, 150)
+    rows = [(0, " ".join(base)), (500, other)]
+    for k in range(1, 80):  # each with up to two words of its own
+        words = list(base)
+        for at in rng.integers(0, 150, k % 3):
+            words[at] = f"own{k}"
+        rows.append((k, " ".join(words)))
+    got = {r.doc_id: r.class_id for r in neardup.duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {k: 0 for k in range(80)} | {500: 500}
+
+
+def test_weighted_similarity_counts_repeated_shingles():
+    texts = [b"a b c d e f", b"a b c d e f a b c d e f", b"a b c d e f g", b"q r s t u v", b"x"]
+    words, bags = [], []
+    for text in texts:
+        (_, _, hashes, counts), = neardup.shingle_sets([text])
+        words.append(np.repeat(hashes, counts).astype("<u4").tobytes())
+        bags.append(dict(zip(hashes.tolist(), counts.tolist())))
+    got = neardup.similarities(words, np.ones(1 << neardup.DF_BITS, np.float32))
+    for i, a in enumerate(bags):
+        for j, b in enumerate(bags):
+            both = sum(min(n, b.get(h, 0)) for h, n in a.items())
+            assert np.isclose(got[i, j], both / (sum(a.values()) + sum(b.values()) - both), atol=1e-5)
+
+
+def test_language_sample_is_bounded_and_keeps_small_languages(spark):
+    rows = [(i, "some text", "en" if i % 10 else "fr") for i in range(2000)] + [(-1, None, "en"), (-2, "text", None), (-3, "", "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = {r.lang: r["count"] for r in language.training_texts(docs, per_language=250).groupBy("lang").count().collect()}
+    assert got == {"en": 250, "fr": 200}
+
+
 def test_benchmark_passages(spark):
     rng = np.random.default_rng(2)
     item = made_up_text(rng, 30).split()
