@@ -106,9 +106,10 @@ def training_texts(docs: DataFrame, per_language: int = TRAIN_TEXTS, max_chars:
     """A bounded sample of labelled texts: per language the ``per_language`` with the smallest id hash."""
     labelled = docs.where(F.col("lang").isNotNull() & F.length("text").between(1, max_chars)).select(
         "doc_id", "lang", (F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)).alias("draw"))
-    # Only rows drawn low enough to be chosen are ranked, so a task never orders a whole language.
+    # Only rows drawn low enough to be chosen are ranked, so a task never orders a whole language.  The sizes, one row for
+    # each class of the network, are sent to every task: joined by a shuffle, all rows of a language would meet in one.
     sizes = labelled.groupBy("lang").agg(F.count("*").alias("n"))
-    low = labelled.join(sizes, "lang").where(F.col("draw") * F.col("n") <= 1.5 * per_language + 100)
+    low = labelled.join(F.broadcast(sizes), "lang").where(F.col("draw") * F.col("n") <= 1.5 * per_language + 100)
     order = Window.partitionBy("lang").orderBy("draw", "doc_id")
     chosen = low.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_language).select("doc_id", "lang")
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "lang")
