@@ -203,15 +203,40 @@ def _compared(rows: DataFrame, idf: np.ndarray, similarity: float) -> DataFrame:
     return dealt.mapInArrow(run, "doc_id long, chosen long, key long")
 
 
+def _remaining_links(members: DataFrame, found: DataFrame, words: DataFrame, idf: np.ndarray, similarity: float) -> DataFrame:
+    """``found`` as links to the smallest id, and the links between its classes within each bucket of ``members``.
+
+    The largest class of a bucket is not compared with itself again.  It and the other documents are cut into blocks,
+    and every block of the others meets every other block, so no two documents of different classes are left out.
+    """
+    classes = connected_classes(found, "found-classes")
+    members = stored(members.join(classes, members.doc_id == classes.id, "left").select(
+        "key", "doc_id", F.coalesce("class_id", "doc_id").alias("class_id")), "large-buckets")
+    counts = members.groupBy("key", "class_id").agg(F.count("*").alias("n"))
+    split = counts.groupBy("key").agg(F.max(F.struct("n", "class_id")).alias("most"), F.sum("n").alias("n")).where("n > most.n")
+    split = split.select("key", F.col("most.class_id").alias("largest"), F.ceil(F.col("most.n") / BUCKET).alias("own"),
+                         F.ceil((F.col("n") - F.col("most.n")) / BUCKET).alias("others"))
+    inside, spread = F.col("class_id") == F.col("largest"), F.xxhash64("doc_id", "key")
+    blocks = members.join(split, "key").select(
+        "key", "doc_id", "own", "others", inside.alias("inside"),
+        F.when(inside, F.pmod(spread, "own")).otherwise(F.col("own") + F.pmod(spread, "others")).alias("block"))
+    meets = F.sequence(F.when(F.col("inside"), F.col("own")).otherwise(F.lit(0)), F.col("own") + F.col("others") - 1)
+    pairs = blocks.select("key", "doc_id", "block", F.explode(meets).alias("other")).where("block <> other").select(
+        F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("key"), F.lit(0).alias("salt"), "doc_id")
+    links = stored(_compared(pairs.join(words, "doc_id"), idf, similarity).where("doc_id <> chosen"), "remaining-links")
+    return classes.select(F.col("id").alias("a"), F.col("class_id").alias("b")).union(links.select("doc_id", "chosen")).distinct()
+
+
 def similar_links(signed: DataFrame, docs: DataFrame, idf: np.ndarray, similarity: float = SIMILARITY) -> DataFrame:
     """Links (``a``, ``b``) that join all documents which share a band and reach ``similarity``, directly or by a chain.
 
     The documents of a bucket are compared exactly where they meet, so a group of copies gives one link a document
     and not one a pair.  A bucket above BUCKET documents is dealt to several tasks.  The documents that
     stand for the classes found there then meet again in finer buckets, one for each later band that they share as well.
+    That joins most of a large group cheaply; ``_remaining_links`` then compares all that is still apart.
     """
     level = signed.select("doc_id", F.posexplode("bands").alias("band", "key"))
-    words, found = None, None
+    words, found, large = None, None, None
     while True:
         sizes = level.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
         parts = F.ceil(F.col("n") / BUCKET)
@@ -220,12 +245,13 @@ def similar_links(signed: DataFrame, docs: DataFrame, idf: np.ndarray, similarit
         if words is None:
             words = stored(shingle_rows(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
                                         .select("doc_id", "text").dropDuplicates(["doc_id"])), "shingles")
+            large = members.where("large").select("key", "doc_id")
         links = stored(_compared(members.join(words, "doc_id"), idf, similarity), "bucket-links")
         pairs = links.where("doc_id <> chosen").select(F.col("doc_id").alias("a"), F.col("chosen").alias("b"))
         found = pairs if found is None else found.union(pairs)
         again = members.where("large").join(links.where("doc_id = chosen").select("doc_id", "key"), ["doc_id", "key"])
         if again.isEmpty():
-            return found.distinct()
+            return found.distinct() if large.isEmpty() else _remaining_links(large, found, words, idf, similarity)
         level = again.select("doc_id", "band", "key").join(signed.select("doc_id", "bands"), "doc_id").select(
             "doc_id", F.col("key").alias("outer"), F.col("band").alias("after"), F.posexplode("bands").alias("band", "inner")
         ).where("band > after").select("doc_id", "band", F.xxhash64("outer", "inner").alias("key"))

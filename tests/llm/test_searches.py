@@ -38,6 +38,21 @@ def test_copies_in_a_bucket_dealt_to_several_tasks(spark, monkeypatch):
     assert got == {k: 0 for k in range(80)} | {500: 500}
 
 
+def test_split_buckets_give_the_classes_of_whole_ones(spark, monkeypatch):
+    rng = np.random.default_rng(11)
+    base, rows = made_up_text(rng, 200).split(), []
+    for k in range(240):  # changed in so many places that similarities lie on both sides of the limit
+        words = list(base)
+        for at in rng.choice(200, 2 + k % 4, replace=False):
+            words[at] = f"own{k}x{at}"
+        rows.append((k, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    whole = {r.doc_id: r.class_id for r in neardup.duplicate_classes(docs).collect()}
+    monkeypatch.setattr(neardup, "BUCKET", 8)
+    assert {r.doc_id: r.class_id for r in neardup.duplicate_classes(docs).collect()} == whole
+    assert 1 < len(set(whole.values())) < 240
+
+
 def test_weighted_similarity_counts_repeated_shingles():
     texts = [b"a b c d e f", b"a b c d e f a b c d e f", b"a b c d e f g", b"q r s t u v", b"x"]
     words, bags = [], []
