@@ -147,28 +147,31 @@ def cutting_patterns(demand: np.ndarray, size: int = SEQUENCE_TOKENS, gap: float
         left[used] -= ratio.min() * pattern[used]
         left[lengths[-1]] = 0
         left[left < 1e-9] = 0
+        # Lengths used up in the same step get a pattern of their own, so that every length has one in the basis.
+        for n in used[(left[used] == 0) & (used != lengths[-1])]:
+            columns.append(np.where(np.arange(size + 1) == n, size // n, 0))
+            amounts.append(0.0)
+            lengths.append(n)
     if not columns:
         return []
     rows = np.sort(lengths)
-    rows = np.union1d(rows, np.flatnonzero(demand))
-    if len(rows) == len(columns):
-        inverse = np.linalg.inv(np.array(columns, float)[:, rows].T)
-        amounts = np.maximum(inverse @ demand[rows], 0)
-        for _ in range(most_steps):
-            price = np.zeros(size + 1)
-            price[rows] = inverse.sum(0)
-            value, pattern = _best_pattern(price, size)
-            bound = max(demand @ np.arange(size + 1) / size, price @ demand / max(value, 1))
-            if value < 1 + 1e-7 or amounts.sum() <= (1 + gap) * bound:
-                break
-            change = inverse @ pattern[rows]
-            ratio = np.where(change > 1e-9, amounts / np.where(change > 1e-9, change, 1), np.inf)
-            out = int(ratio.argmin())
-            step, pivot = ratio[out], inverse[out] / change[out]
-            amounts = np.maximum(amounts - step * change, 0)
-            amounts[out], columns[out] = step, pattern
-            inverse -= np.outer(change, pivot)
-            inverse[out] = pivot
+    inverse = np.linalg.inv(np.array(columns, float)[:, rows].T)
+    amounts = np.maximum(inverse @ demand[rows], 0)
+    for _ in range(most_steps):
+        price = np.zeros(size + 1)
+        price[rows] = inverse.sum(0)
+        value, pattern = _best_pattern(price, size)
+        bound = max(demand @ np.arange(size + 1) / size, price @ demand / max(value, 1))
+        if value < 1 + 1e-7 or amounts.sum() <= (1 + gap) * bound:
+            break
+        change = inverse @ pattern[rows]
+        ratio = np.where(change > 1e-9, amounts / np.where(change > 1e-9, change, 1), np.inf)
+        out = int(ratio.argmin())
+        step, pivot = ratio[out], inverse[out] / change[out]
+        amounts = np.maximum(amounts - step * change, 0)
+        amounts[out], columns[out] = step, pattern
+        inverse -= np.outer(change, pivot)
+        inverse[out] = pivot
     plan, rest = [], demand.astype(int).copy()
     for pattern, amount in zip(columns, np.floor(np.asarray(amounts) + 1e-6).astype(int)):
         used = np.flatnonzero(pattern)

@@ -52,6 +52,13 @@ def test_patterns_cover_demand_with_little_padding():
     assert sum(n for _, n in plan) * 1024 < 1.005 * (demand @ np.arange(1025))
 
 
+def test_patterns_are_priced_when_lengths_run_out_together():
+    demand = np.zeros(101, int)
+    demand[[51, 27, 26, 23]] = 600, 600, 600, 1200  # the greedy start uses up 51 and 27 at once and needs 1,100
+    plan = packing.cutting_patterns(demand, 100)
+    assert (sum(p * n for p, n in plan) == demand).all() and sum(n for _, n in plan) == 900
+
+
 def test_shards_are_gapless_and_even(spark):
     rows = [(i, 7 if i % 3 else i, 1 + i % 5) for i in range(4000)]  # two thirds share one key
     out = sharding.shard_by_size(spark.createDataFrame(rows, "doc_id long, key long, size long"), 8).toPandas()
