@@ -32,7 +32,7 @@ _TITLES = "|".join(t.replace(".", r"\.") for t in (*FEMALE_TITLES, *MALE_TITLES)
 #: What each kind of entity looks like; the first kind that matches at a place counts.
 PATTERNS = {
     "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
-    "secret": r"""(?<=(?:token|secret|passw(?:or)?d|api[_-]?key)[ ]{0,2}[=:][ ]{0,2}["']{0,1})[A-Za-z0-9+/_-]{8,}""",
+    "secret": r"""(?<=(?i:token|secret|passw(?:or)?d|api[_-]?key)["']{0,1}[ ]{0,2}[=:][ ]{0,2}["']{0,1})[A-Za-z0-9+/_-]{8,}""",
     "ip": r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?![0-9]|\.[0-9])",
     "phone": r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,4}(?![0-9])"
              r"|(?<![0-9])(?:\([0-9]{3}\) ?|[0-9]{3}-)[0-9]{3}-[0-9]{4}(?![0-9])",

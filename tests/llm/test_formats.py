@@ -93,3 +93,12 @@ def test_surrogates(spark):
     assert first != second and r[1].text.endswith(first)
     assert r[2].text is None and r[3].text == "" and r[1].n_chars == len(r[1].text)
     assert zlib.crc32(r[1].text.encode()) == zlib.crc32(pii.with_surrogates(docs, "key").where("doc_id = 1").first().text.encode())
+
+
+def test_secrets_in_all_spellings_of_their_keywords(spark):
+    # Made-up credentials.
+    forms = ["API_KEY={}", "Password: {}", "Token = {}", '{{"password": "{}"}}', "{{'api-key':'{}'}}", "secret={}"]
+    docs = spark.createDataFrame([(i, f.format("q7Rt5Zk2Wm9x")) for i, f in enumerate(forms)], "doc_id long, text string")
+    for r in pii.with_surrogates(docs, "key").collect():
+        before, after = forms[r.doc_id].format("|").split("|")
+        assert "q7Rt5Zk2Wm9x" not in r.text and r.text.startswith(before) and r.text.endswith(after) and r.n_entities == 1
