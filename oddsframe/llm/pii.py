@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 
 from oddsframe.llm.tables import stored
 
-FEMALE_TITLES = ("Mrs.", "Mrs", "Ms.", "Ms", "Miss", "Frau", "Señora", "Señorita", "Sra.", "Madame", "Mme", "Г-жа")
-MALE_TITLES = ("Mr.", "Mr", "Herr", "Herrn", "Señor", "Sr.", "Monsieur", "Г-н")
+FEMALE_TITLES = ("Mrs.", "Mrs", "Ms.", "Ms", "Miss", "Frau", "Señora", "Señorita", "Sra.", "Madame", "Madam", "Mme",
+                 "Mademoiselle", "Mlle", "Srta.", "Г-жа")
+MALE_TITLES = ("Mr.", "Mr", "Herr", "Herrn", "Señor", "Sr.", "Monsieur", "Mister", "Sir", "Г-н")
+#: Titles and phrases before a name that leave the gender open.
+OPEN_TITLES = ("Dr.", "Dr", "Doctor", "Prof.", "Prof", "Professor", "Доктор", "Профессор", "My name is", "my name is",
+               "Ich heiße", "ich heiße", "Je m'appelle", "je m'appelle", "Me llamo", "me llamo", "Меня зовут", "меня зовут")
 #: Given names by gender and script.
 GIVEN = {
     ("f", "latin"): ("Alma", "Clara", "Edith", "Flora", "Greta", "Helen", "Irene", "Julia", "Laura", "Marta", "Nadia",
@@ -28,7 +32,16 @@ SYLLABLES = {
     "cyrillic": ("ба", "ден", "фи", "гор", "хал", "ке", "лун", "мар", "нор", "пел", "ри", "сол", "там", "вер", "вин", "зо"),
 }
 
-_TITLES = "|".join(t.replace(".", r"\.") for t in (*FEMALE_TITLES, *MALE_TITLES))
+# Given names for people of unknown gender.
+GIVEN |= {("n", s): GIVEN["f", s][:8] + GIVEN["m", s][:8] for s in ("latin", "cyrillic")}
+
+
+def _any_of(titles: tuple[str, ...]) -> str:
+    return "(?:" + "|".join(t.replace(".", r"\.") for t in titles) + ")"
+
+
+#: One title or several, as in ``Frau Dr. Weber``, with the blank before the name.
+_TITLED = rf"(?:{_any_of((*FEMALE_TITLES, *MALE_TITLES, *OPEN_TITLES))} )+"
 #: What each kind of entity looks like; the first kind that matches at a place counts.
 PATTERNS = {
     "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
@@ -37,10 +50,10 @@ PATTERNS = {
     "phone": r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,4}(?![0-9])"
              r"|(?<![0-9])(?:\([0-9]{3}\) ?|[0-9]{3}-)[0-9]{3}-[0-9]{4}(?![0-9])",
     "card": r"(?<![0-9])[0-9]{4}[ -]?[0-9]{4}[ -]?[0-9]{4}[ -]?[0-9]{1,7}(?![0-9])",
-    "name": rf"(?<!\p{{L}})(?:{_TITLES}) \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
+    "name": rf"(?<!\p{{L}}){_TITLED}\p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
 }
 #: Texts without any of these hold no entity.
-HINT = rf"[0-9@=:]|(?:{_TITLES}) \p{{Lu}}"
+HINT = rf"[0-9@=:]|{_TITLED}\p{{Lu}}"
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
 
@@ -51,16 +64,23 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def _kind(found: Column) -> Column:
     """The kind of a matched string."""
-    return (F.when(found.contains("@"), "email").when(found.rlike(rf"^(?:{_TITLES}) "), "name")
+    return (F.when(found.contains("@"), "email").when(found.rlike(rf"^{_TITLED}"), "name")
             .when(found.rlike(r"^[0-9]{1,3}(?:\.[0-9]{1,3}){3}$"), "ip")
             .when(found.rlike(r"^[+(]|^[0-9]{3}-[0-9]{3}-[0-9]{4}$"), "phone")
             .when(found.rlike(r"^[0-9]{4}[0-9 -]{9,}$"), "card").otherwise("secret"))
 
 
 def _words(found: Column) -> Column:
-    """Gender and name of a person: ``f Anna Smith`` for ``Mrs. Anna Smith``."""
-    female = found.rlike("^(?:" + "|".join(t.replace(".", r"\.") for t in FEMALE_TITLES) + ") ")
-    return F.concat(F.when(female, "f ").otherwise("m "), F.regexp_replace(found, rf"^(?:{_TITLES}) ", ""))
+    """Gender and name of a person: ``f Anna Smith`` for ``Mrs. Anna Smith``, ``n Anna Smith`` for ``Dr. Anna Smith``."""
+    def has(titles: tuple[str, ...]) -> Column:
+        return found.rlike(rf"^(?:{_any_of(OPEN_TITLES)} )*{_any_of(titles)} ")
+
+    return F.concat(F.when(has(FEMALE_TITLES), "f ").when(has(MALE_TITLES), "m ").otherwise("n "), _name(found))
+
+
+def _name(found: Column) -> Column:
+    """A person's name without titles."""
+    return F.regexp_replace(found, rf"^{_TITLED}", "")
 
 
 def entities(found: Column) -> Column:
@@ -146,10 +166,35 @@ def _in_format(found: Column, own: Column, kind: Column, attempts: Column, key:
 
     # The draws of all entities, so that the expression for one stands in the plan only once.
     return let(F.transform(own, drawn), lambda s: (
-        F.when(kind == "name", F.concat(F.regexp_extract(found, rf"^(?:{_TITLES}) ", 0), F.array_join(F.reverse(s), " ")))
+        F.when(kind == "name", F.concat(F.regexp_extract(found, rf"^{_TITLED}", 0), F.array_join(F.reverse(s), " ")))
         .when(kind.isin("phone", "card"), digits(F.get(s, F.lit(0)))).otherwise(F.get(s, F.lit(0)))))
 
 
+def _mentions(titled: Column) -> Column:
+    """The pattern of all entities of a text in which these titled names occur: the names count without a title, too."""
+    names = F.transform(titled, _name)
+    names = F.concat(F.filter(names, lambda n: n.contains(" ")), F.transform(names, lambda n: F.substring_index(n, " ", -1)))
+    return F.concat(F.lit(ANY + r"|(?<!\p{L})(?:"), F.array_join(F.array_distinct(names), "|"), F.lit(r")(?!\p{L})"))
+
+
+def _with_title(found: Column, titled: Column, attempts: Column) -> Column:
+    """A name with a title that tells the gender, if this text or another has one; other strings stay."""
+    def whole(name: Column) -> Column:
+        same = F.filter(titled, lambda t: (_name(t) == name) & ~_words(t).startswith("n "))
+        gender = F.try_element_at(attempts, F.concat(F.lit("gender "), name))
+        return F.coalesce(F.get(same, F.lit(0)), F.concat(F.when(gender == 1, "Mrs. ").when(gender == 2, "Mr. ").otherwise("Dr. "), name))
+
+    known = F.exists(titled, lambda t: (_name(t) == _name(found)) | (F.substring_index(t, " ", -1) == found))
+    return F.when(known & ~_words(found).rlike("^[fm] "), let(_name(found), whole)).otherwise(found)
+
+
+def genders(own: DataFrame) -> DataFrame:
+    """People whose title leaves the gender open in a document (``doc_id``) and who have another title elsewhere: their ``id`` there."""
+    people = own.where("kind = 'person'").select("doc_id", "id", F.expr("substr(id, 3)").alias("name"))
+    known = people.where("id not like 'n %'").groupBy("name").agg(F.min("id").alias("id"))
+    return people.where("id like 'n %'").select("doc_id", "name").join(known, "name").select("doc_id", F.lit("person").alias("kind"), "id")
+
+
 def redraws(found: DataFrame, key: str) -> DataFrame:
     """Entities (``kind``, ``id``) whose first surrogate is taken, with the ``attempt`` that gives a free one.
 
@@ -177,7 +222,7 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     """Replace personal data and secrets in ``text`` by surrogates of the same kind and format.
 
     Equal entities get equal surrogates in every document, different ones different surrogates, and none is a
-    real entity of the table.  Only holders of ``key`` can repeat the draw.  All columns and rows stay;
+    real entity of the table.  People named with a title are also found where the same text names them without.  Only holders of ``key`` can repeat the draw.  All columns and rows stay;
     ``n_entities`` (replaced strings in the text) is added and replaces a column of that name.  Null texts stay
     null, empty ones empty; an ``n_chars`` column is brought up to date.
     """
@@ -186,13 +231,28 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     own = docs.select("doc_id", F.explode(F.array_distinct(found)).alias("found"))
     own = stored(own.select("doc_id", F.explode(entities(F.col("found"))).alias("e")).select("doc_id", "e.*").distinct(),
                  "document-entities")
-    again = stored(own.join(redraws(own, key), ["kind", "id"]).groupBy("doc_id").agg(F.map_from_entries(F.collect_list(
-        F.struct(F.concat("kind", F.lit(" "), "id"), "attempt"))).alias("_attempts")), "redrawn")
-    rows = docs.drop("n_entities", "_attempts", "_found").join(again, "doc_id", "left").withColumn("_found", found)
-    none = F.create_map().cast("map<string,int>")
-    gaps = F.split("text", ANY, -1)
-    replaced = F.concat(F.array_join(F.transform("_found", lambda m, i: F.concat(
-        F.get(gaps, i), _replacement(m, F.coalesce("_attempts", none), key))), ""), F.get(gaps, F.size("_found")))
+    known = stored(genders(own), "genders")
+    facts = own.union(known).distinct().join(redraws(own, key), ["kind", "id"]).select(
+        "doc_id", F.concat("kind", F.lit(" "), "id").alias("fact"), "attempt").union(known.select(
+            "doc_id", F.expr("concat('gender ', substr(id, 3))"), F.when(F.col("id").startswith("f "), 1).otherwise(2)))
+    again = stored(facts.groupBy("doc_id").agg(F.map_from_entries(F.collect_list(F.struct("fact", "attempt")))
+                                               .alias("_attempts")), "redrawn")
+    rows = docs.drop("n_entities", "_attempts", "_found", "_titled", "_pattern").join(again, "doc_id", "left").withColumn("_found", found)
+    rows = rows.withColumn("_titled", F.filter("_found", lambda m: _kind(m) == "name"))
+    some = F.size("_titled") > 0
+    rows = rows.withColumn("_pattern", F.when(some, _mentions(F.col("_titled"))).otherwise(ANY))
+    rows = rows.withColumn("_found", F.when(some, F.regexp_extract_all("text", F.col("_pattern"), F.lit(0))).otherwise(F.col("_found")))
+    attempts = F.coalesce("_attempts", F.create_map().cast("map<string,int>"))
+    gaps = F.split("text", F.col("_pattern"), -1)
+
+    def surrogate(m: Column) -> Column:
+        """A titled form decides who is meant; the text keeps its own title, or none."""
+        new = let(_with_title(m, F.col("_titled"), attempts), lambda t: _replacement(t, attempts, key))
+        return F.concat(F.regexp_extract(m, rf"^{_TITLED}", 0), _name(new))
+
+    plain = F.transform("_found", lambda m, i: F.concat(F.get(gaps, i), _replacement(m, attempts, key)))
+    named = F.transform("_found", lambda m, i: F.concat(F.get(gaps, i), surrogate(m)))
+    replaced = F.concat(F.array_join(F.when(some, named).otherwise(plain), ""), F.get(gaps, F.size("_found")))
     out = rows.withColumn("text", F.when(F.size("_found") > 0, replaced).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.when(F.size("_found") > 0, F.length("text").cast(docs.schema["n_chars"].dataType))

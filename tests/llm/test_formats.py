@@ -102,3 +102,17 @@ def test_secrets_in_all_spellings_of_their_keywords(spark):
     for r in pii.with_surrogates(docs, "key").collect():
         before, after = forms[r.doc_id].format("|").split("|")
         assert "q7Rt5Zk2Wm9x" not in r.text and r.text.startswith(before) and r.text.endswith(after) and r.n_entities == 1
+
+
+def test_people_are_also_found_without_their_title(spark):
+    # Made-up people.
+    texts = ["Mrs. Anna Smith called. Anna Smith later wrote, and Smith left the Smithsonian.", "Prof. Dr. Anna Smith spoke.",
+             "Hello, my name is Omar Weber. Weber is here.", "No title: Anna Smith."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    r = {x.doc_id: x for x in pii.with_surrogates(docs, "key").collect()}
+    given, family = re.match(r"Mrs\. (\w+) (\w+) called", r[0].text).groups()
+    assert given in pii.GIVEN["f", "latin"] and family != "Smith" and r[0].n_entities == 3
+    assert r[0].text == f"Mrs. {given} {family} called. {given} {family} later wrote, and {family} left the Smithsonian."
+    assert r[1].text == f"Prof. Dr. {given} {family} spoke."
+    assert re.fullmatch(r"Hello, my name is \w+ (\w+)\. \1 is here\.", r[2].text) and "Weber" not in r[2].text
+    assert r[3].text == texts[3]
