@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsframe.llm import decontaminate, hmm, language, neardup, packing, pii, quality, sharding, toxicity
+from oddsframe.llm import alignment, decontaminate, hmm, language, mixing, neardup, packing, pii, quality, ranked, sharding, toxicity
 from oddsframe.llm.tables import fold
 
 
@@ -75,3 +75,23 @@ def private_documents(spark: SparkSession, folder: str, key: str = "rotate-me")
 def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probability of all documents under a language model learnt from six sevenths of them."""
     return hmm.score_texts(_table(spark, folder, "documents").withColumn("held_out", fold("doc_id", 7) == 2))
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """All documents in two vocabularies, their tokens grouped at shared cuts; ``tokenizers`` is the folder of vocabulary files."""
+    files = tokenizers or os.environ["TOKENIZER_DIR"]
+    return alignment.align_tokens(_table(spark, folder, "documents"), os.path.join(files, "byte_bpe_50k.tiktoken"),
+                                  os.path.join(files, "piece_bpe_32k.model"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by their words, to review possible sources of its answers."""
+    return ranked.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix of all sources takes, documents labelled good being twice as likely."""
+    weight = F.when(F.max("quality") == 1, 2.0).when(F.max("quality") == 0, 0.5)
+    labels = _table(spark, folder, "labels").groupBy("doc_id").agg(weight.alias("weight"))
+    docs = _table(spark, folder, "documents").select("doc_id", "source", "text")
+    return mixing.mix_sources(docs.join(labels, "doc_id", "left"))

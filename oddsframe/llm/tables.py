@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -35,15 +36,36 @@ def as_arrow(values, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, type=kind)
 
 
+#: Bytes of text that a task works on at once.
+BATCH_BYTES = 2 << 20
+
+
+def text_parts(batch: pa.RecordBatch, size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """A batch in parts of at most ``size`` bytes of its column ``text``, if it has one; a longer text is a part of its own.
+
+    Memory then depends neither on the rows of a batch nor on how long its texts are together.
+    """
+    if "text" not in batch.schema.names:
+        yield batch
+        return
+    lengths = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    ends, at = np.cumsum(lengths + 1), 0
+    while at < batch.num_rows:
+        to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + size, "right")))
+        yield batch.slice(at, to - at)
+        at = to
+
+
 def over_batches(df: DataFrame, schema: str, function: Callable[[pa.RecordBatch], dict | None]) -> DataFrame:
-    """Apply ``function`` to every Arrow batch; it returns the output columns by name, or None for no rows."""
+    """Apply ``function`` to Arrow batches of bounded text; it returns the output columns by name, or None for no rows."""
     arrow = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = function(batch) if batch.num_rows else None
-            if out is not None:
-                yield pa.RecordBatch.from_arrays([as_arrow(out[f.name], f.type) for f in arrow], schema=arrow)
+            for part in text_parts(batch):
+                out = function(part)
+                if out is not None:
+                    yield pa.RecordBatch.from_arrays([as_arrow(out[f.name], f.type) for f in arrow], schema=arrow)
 
     return df.mapInArrow(run, schema)
 
