@@ -20,6 +20,10 @@ from oddsframe.llm.tables import over_batches, stored
 ID_BITS = 20
 #: Most id pairs that are sent to every executor; rarer pairs are joined by a shuffle.
 SENT_PAIRS = 500_000
+#: Encoded words that a Python worker remembers for each vocabulary.
+CACHED_WORDS = 250_000
+#: Stands for a stretch of text that the pieces can't give back.
+LOST = 0xFFFFFFFF
 #: Groups with more links than this are reduced to different ids before they are paired.
 LARGE_GROUP = 256
 
@@ -40,7 +44,10 @@ class PieceEncoder(Encoder):
         self.words: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> bytes:
-        return array("I", self.pieces.encode(text[1:], num_threads=1) if text else ()).tobytes()
+        ids = self.pieces.encode(text[1:], num_threads=1) if text else []
+        if b"".join(map(self.bytes.__getitem__, ids)) != text.encode():
+            ids = [LOST]
+        return array("I", ids).tobytes()
 
 
 class _Pair:
@@ -48,6 +55,7 @@ class _Pair:
 
     def __init__(self, ranks: str, model: str):
         self.a, self.b = Encoder(ranks), PieceEncoder(model)
+        self.a.cached_words = self.b.cached_words = CACHED_WORDS
         self.a_lengths = np.zeros(self.a.encoding.n_vocab, np.int64)
         for token in self.a.encoding.token_byte_values():
             self.a_lengths[self.a.encoding.encode_single_token(token)] = len(token)
@@ -151,8 +159,7 @@ def aligned_texts(docs: DataFrame, ranks: str, model: str) -> DataFrame:
         both = _vocabularies(ranks, model)
         texts = [" " + t if t else "" for t in batch.column("text").to_pylist()]
         a, b = ([np.frombuffer(ids, "<u4").astype(np.int64) for ids in v.encode(texts)] for v in (both.a, both.b))
-        piece = both.b.bytes.__getitem__
-        full = [k for k, t in enumerate(texts) if t and b"".join(map(piece, b[k].tolist())) == t.encode()]
+        full = [k for k, t in enumerate(texts) if t and b[k].max() != LOST]
         sizes = {name: np.zeros(len(texts), np.int64) for name in ("n_a", "n_b", "n_groups", "n_links")}
         digests, counts, pairs, times = [""] * len(texts), np.zeros(len(texts), np.int64), [], []
         if full:

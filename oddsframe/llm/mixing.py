@@ -16,7 +16,7 @@ WEIGHTS = (5, 2, 1)
 #: How often a document may be repeated.
 MOST_REPEATS = 3
 #: A source's documents are dealt to this many ranges of their random keys; only one range is ever put in order.
-RANGES = 1 << 14
+RANGES = 1 << 12
 #: Documents of less weight, or none, are drawn as if they had this one.
 LEAST_WEIGHT = 0.001
 
@@ -45,10 +45,12 @@ def source_targets(sources: DataFrame, weights: Sequence[float] = WEIGHTS, most:
     return limits.select(*sources.columns, F.least(F.col("limit").cast("double"), F.lit(float(level)) * F.col("weight")).alias("target"))
 
 
-def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: int = MOST_REPEATS, seed: int = 17) -> DataFrame:
+def mix_sources(docs: DataFrame, quality: DataFrame, weights: Sequence[float] = WEIGHTS, most: int = MOST_REPEATS,
+                seed: int = 17) -> DataFrame:
     """How many words of every document a mix of all sources takes.
 
-    Input: ``doc_id``, ``source``, ``text`` and ``weight`` (quality; null counts as 1); other columns are ignored.  A source
+    Input: ``docs`` with ``doc_id``, ``source`` and ``text``, and ``quality`` with ``weight`` for some ids, each once; documents
+    without a weight have weight 1, and other columns are ignored.  A source
     first gives complete passes over its documents.  The rest of its target is drawn without replacement: a document's
     key is an exponential variable divided by its weight, and documents join in order of their keys until the words are
     enough; the last one is cut there.  Output per row: ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and
@@ -60,8 +62,10 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: int =
     """
     chance = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) + 0.5) / float(1 << 53)
     weight = F.greatest(F.coalesce(F.col("weight"), F.lit(1.0)).cast("double"), F.lit(LEAST_WEIGHT))
-    rows = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), weight.alias("weight"),
-                              (-F.log(chance) / weight).alias("key")), "mix-sizes")
+    # Written before the join, so that no text is shuffled.
+    sizes = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), (-F.log(chance)).alias("drawn")), "mix-sizes")
+    rows = stored(sizes.join(quality.select("doc_id", "weight"), "doc_id", "left").select(
+        "doc_id", "source", "size", weight.alias("weight"), (F.col("drawn") / weight).alias("key")), "mix-keys")
     sources = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.avg(1 / F.col("weight")).alias("mean_key"))
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     targets = source_targets(sources, weights, most).withColumn("passes", passes).withColumn(

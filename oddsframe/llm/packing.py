@@ -40,6 +40,8 @@ class Encoder:
     are ordinary text.
     """
 
+    cached_words = CACHED_WORDS
+
     def __init__(self, ranks: str):
         with open(ranks, "rb") as lines:
             tokens = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
@@ -52,7 +54,7 @@ class Encoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
         split = [None if UNSAFE_BLANK.search(t) else t.split(" ") for t in texts]
-        if len(self.words) > CACHED_WORDS:
+        if len(self.words) > self.cached_words:
             self.words.clear()
         for word in set().union(*(p[1:] for p in split if p)) - self.words.keys():
             self.words[word] = self._ids(" " + word)

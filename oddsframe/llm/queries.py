@@ -93,5 +93,4 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a mix of all sources takes, documents labelled good being twice as likely."""
     weight = F.when(F.max("quality") == 1, 2.0).when(F.max("quality") == 0, 0.5)
     labels = _table(spark, folder, "labels").groupBy("doc_id").agg(weight.alias("weight"))
-    docs = _table(spark, folder, "documents").select("doc_id", "source", "text")
-    return mixing.mix_sources(docs.join(labels, "doc_id", "left"))
+    return mixing.mix_sources(_table(spark, folder, "documents"), labels)

@@ -39,8 +39,7 @@ def plain_alignment(texts):
                     b = None
                     break
                 at += len(raw)
-            # Several tokens may share the characters they end in; only ASCII texts have byte ends from offsets.
-            a = list(zip(enc.ids, upto)) if text.isascii() else None
+            a = list(zip(enc.ids, upto))  # exact for ASCII texts; elsewhere several tokens may share a character
         grouped.append((a, b))
     return grouped
 
@@ -176,13 +175,15 @@ def test_mix_meets_the_targets(spark):
     rng = np.random.default_rng(8)
     many = {"a": 4, "b": 900, "c": 30, "d": 1, "é": 60, None: 25, "empty": 0}
     rows = [(s, " ".join("w" * n)) for s, k in many.items() for n in rng.integers(1, 40, k)] + [("empty", None), ("empty", "")]
-    rows = [(k, s, t, None if k % 3 else 2.0) for k, (s, t) in enumerate(rows)]
-    rows += [rows[10]] * 3 + [(None, "b", "odd one", -1.0)]
-    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, source string, text string, weight double, key string")
-    got = mixing.mix_sources(docs).collect()
-    assert len(got) == len(rows) and sorted(map(repr, got)) == sorted(map(repr, mixing.mix_sources(docs.repartition(7)).collect()))
+    rows = [(k, s, t) for k, (s, t) in enumerate(rows)]
+    rows += [rows[10]] * 3 + [(None, "b", "odd one")]
+    docs = spark.createDataFrame([(*r, -5.0, "x") for r in rows], "doc_id long, source string, text string, weight double, key string")
+    quality = spark.createDataFrame([(k, (None, 2.0, -1.0)[k % 3]) for k in range(0, 900, 2)] + [(None, 3.0)], "doc_id long, weight double")
+    got = mixing.mix_sources(docs, quality).collect()
+    assert len(got) == len(rows)
+    assert sorted(map(repr, got)) == sorted(map(repr, mixing.mix_sources(docs.repartition(7), quality).collect()))
     names = sorted((s for s in many if s is not None)) + [None]
-    sizes = [sum(len((t or "").split()) for _, s, t, _ in rows if s == name) for name in names]
+    sizes = [sum(len((t or "").split()) for _, s, t in rows if s == name) for name in names]
     targets = reshared(sizes, [(5, 2, 1)[k % 3] for k in range(len(names))], 3)
     for name, size, target in zip(names, sizes, targets):
         own = [r for r in got if r.source == name]
@@ -191,12 +192,13 @@ def test_mix_meets_the_targets(spark):
         passes = target // max(size, 1)
         assert all(passes * r.size <= r.taken <= min(3, passes + 1) * r.size for r in own)
         assert sum(r.taken % max(r.size, 1) > 0 for r in own) <= 1  # only the last document is cut
-    assert mixing.mix_sources(docs.limit(0)).collect() == []
+    assert mixing.mix_sources(docs.limit(0), quality).collect() == []
 
 
 def test_heavier_documents_are_drawn_more_often(spark):
-    rows = [(k, "b" if k % 2 else "a", "one two three", 4.0 if k % 4 < 2 else 1.0) for k in range(8000)]
-    got = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, source string, text string, weight double"), (1, 3)).collect()
+    docs = spark.createDataFrame([(k, "b" if k % 2 else "a", "one two three") for k in range(8000)], "doc_id long, source string, text string")
+    quality = spark.createDataFrame([(k, 4.0) for k in range(8000) if k % 4 < 2], "doc_id long, weight double")
+    got = mixing.mix_sources(docs, quality, (1, 3)).collect()
     taken = [sum(r.taken for r in got if r.source == "a" and (r.doc_id % 4 < 2) == heavy) / 3 for heavy in (True, False)]
     # Half of the documents are drawn: chances 1 - x^4 and 1 - x that add up to one.
     x = next(x / 1000 for x in range(1000) if (x / 1000) ** 4 + x / 1000 >= 1)
