@@ -1,9 +1,9 @@
 """Model preparation: calendar parts, sparse-row filter, exact medians, splits, folds and scaling.
 
-Positions in a time order (chronological split, expanding folds) and exact
-medians both need ranks over whole columns.  They come from
-:func:`row_index`, which ranks range chunks in parallel, so no step funnels a
-table or a feature column into a single task.
+Positions in a time order (chronological split, expanding folds) come from
+:func:`row_index`, which ranks range chunks in parallel, and exact medians from
+counts over the rows as they lie, so no step funnels a table or a feature
+column into a single task.
 """
 
 from __future__ import annotations
@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from oddsframe import schemas
 from oddsframe.functions.timefmt import calendar_parts
-from oddsframe.operators.segmented import row_index, running_sum
+from oddsframe.operators.segmented import row_index
+from oddsframe.operators.sums import upto_medians
+
 
 def default_order() -> list[Column]:
     """Kickoff order of team-game rows: date (nulls last), then game and team ids."""
@@ -44,34 +46,6 @@ def drop_sparse_rows(df: DataFrame, features: Sequence[str] = schemas.MODEL_FEAT
     return df.withColumn("n_missing", missing_count(features).cast("int")).where(F.col("n_missing") <= limit)
 
 
-def exact_medians(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Exact median of each column's non-null values (mean of the two middle values for an even count).
-
-    Columns are unpivoted to (feature, value) and reduced to one row per distinct
-    value with its count (partially aggregated, so repeated values never travel
-    one by one).  A range-chunked running count over the distinct values, in
-    value order, gives the positions each value covers; only the values covering
-    the one or two middle positions are kept.  Memory per task stays bounded
-    however many distinct values a column holds.  Features without values get a
-    null median.
-    """
-    long = (df.select(F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value"))
-                                         for f in features])).alias("kv"))
-            .select("kv.feature", "kv.value").where(F.col("value").isNotNull()))
-    distinct = long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("_c"))
-    counts = distinct.groupBy("feature").agg(F.sum("_c").alias("_n"))
-    covered = running_sum(distinct, ["feature"], [F.col("value").asc()], {"_end": F.col("_c")})
-    first, last = F.col("_end") - F.col("_c"), F.col("_end") - 1
-    lo, hi = F.floor((F.col("_n") - 1) / 2), F.ceil((F.col("_n") - 1) / 2)
-    mid = (covered.join(F.broadcast(counts), on="feature")
-           .select("feature", "value", ((first <= lo) & (lo <= last)).alias("_lo"), ((first <= hi) & (hi <= last)).alias("_hi"))
-           .where(F.col("_lo") | F.col("_hi")))
-    med = mid.groupBy("feature").agg(
-        ((F.max(F.when(F.col("_lo"), F.col("value"))) + F.max(F.when(F.col("_hi"), F.col("value")))) / 2).alias("median"))
-    names = df.sparkSession.createDataFrame([(f, i) for i, f in enumerate(features)], "feature string, _ord int")
-    return names.join(med, on="feature", how="left").orderBy("_ord").drop("_ord")
-
-
 def impute_median(df: DataFrame, features: Sequence[str], fit_on: DataFrame | None = None
                   ) -> tuple[DataFrame, DataFrame]:
     """Fill nulls with each feature's exact median over ``fit_on`` (default: the rows themselves).
@@ -80,8 +54,7 @@ def impute_median(df: DataFrame, features: Sequence[str], fit_on: DataFrame | No
     medians are a fixed, feature-sized list, so they are applied as literals.
     """
     source = fit_on if fit_on is not None else df
-    med = exact_medians(source, features)
-    values = {r["feature"]: r["median"] for r in med.collect()}
+    values = {f: None if math.isnan(m) else float(m) for f, m in zip(features, upto_medians(source, features)[0])}
     filled = df.withColumns({f: F.coalesce(F.col(f).cast("double"), F.lit(values.get(f)).cast("double"))
                              for f in features})
     nulls = df.agg(*[F.count_if(F.col(f).isNull()).alias(f) for f in features]).first().asDict()

@@ -61,10 +61,14 @@ def strategy_table(picks: DataFrame, team_games: DataFrame) -> DataFrame:
     results = matched_results(team_games)
     results.write.parquet(path)
     res = picks.sparkSession.read.schema(results.schema).parquet(path)
-    joined = p.join(res, on=["game_id", "team_id"], how="inner")
+    return priced(p.join(res, on=["game_id", "team_id"], how="inner"))
+
+
+def priced(bets: DataFrame) -> DataFrame:
+    """Strategy rows: bets with their quoted price, plus its payout, side and odds band."""
     o = F.col("moneyline_odds")
     band = fo.odds_band(o)
-    return joined.select(
+    return bets.select(
         "pick_id", "portfolio", "model", "game_id", "team_id", "placed_at", "game_date", "predicted_prob",
         o.alias("moneyline_odds"), "actual_outcome",
         fo.payout_multiplier(o).alias("payout_mult"),
@@ -379,6 +383,15 @@ def bet_sheet(strategy: DataFrame, threshold: float | None = None, limit: int |
                          fo.unit_profit(F.col("actual_outcome"), payout).alias("profit"))
 
 
+def bet_odds(strategy: DataFrame, thresholds: Sequence[float] = DEFAULT_THRESHOLDS, group: str = "model") -> DataFrame:
+    """Every bet of each threshold with its odds, by rising odds within model and threshold."""
+    ts = sorted(float(t) for t in thresholds)
+    level = F.when(settled_bets(strategy), _level(F.col("predicted_prob"), ts)).otherwise(F.lit(0))
+    met = strategy.select(group, level.alias("level"), "pick_id", "moneyline_odds", "actual_outcome").where("level > 0")
+    return by_threshold(met, ts).select(group, "threshold", "moneyline_odds", "pick_id", "actual_outcome").orderBy(
+        group, "threshold", "moneyline_odds", "pick_id")
+
+
 def bet_summary(strategy: DataFrame, threshold: float | None = None,
                 thresholds: Sequence[float] = DEFAULT_THRESHOLDS, group: str = "model") -> DataFrame:
     """Totals of each model's bets at one threshold (default its best), before any listing limit."""

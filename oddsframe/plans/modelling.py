@@ -5,14 +5,18 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from oddsframe import schemas
+from oddsframe.functions import odds as fo
 from oddsframe.operators import games as og
+from oddsframe.operators import ledger as lg
 from oddsframe.operators import models as md
 from oddsframe.operators import prepare as pp
-from oddsframe.operators.metrics import per_model_scores
+from oddsframe.operators import strategy as st
+from oddsframe.operators.logistic import Fit, LogisticFits
+from oddsframe.operators.metrics import per_model_scores, roc_auc
 from oddsframe.operators.segmented import row_index
 from oddsframe.plans import output_dir, write_table
 from oddsframe.session import checkpoint_root
@@ -149,10 +153,20 @@ def cross_validate(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFram
 
 def _tuning(spark: SparkSession, tables_dir: str, n_iter: int, k: int) -> DataFrame:
     train, n = _train_positions(_prepared(spark, tables_dir))
-    rows = md.tune(train, n, n_iter=n_iter, k=k)
+    return _tuning_table(spark, md.tune(train, n, n_iter=n_iter, k=k))
+
+
+def _tuning_table(spark: SparkSession, tried: list[tuple[str, dict, float | None, float | None]]) -> DataFrame:
+    rows = [(kind, md.params_text(params), mean, std) for kind, params, mean, std in tried]
     return spark.createDataFrame(rows, "model string, params string, mean_auc double, std_auc double")
 
 
+def _best_sets(tuned: DataFrame, top: int = 5) -> DataFrame:
+    # One row per tried parameter set: the window holds n_iter rows per model.
+    w = Window.partitionBy("model").orderBy(F.col("mean_auc").desc_nulls_last(), F.col("params"))
+    return tuned.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top)
+
+
 def tune_models(spark: SparkSession, tables_dir: str, n_iter: int = 20, k: int = 5) -> DataFrame:
     """Random search over each model's grid by mean expanding-fold AUC, best first per model."""
     return _tuning(spark, tables_dir, n_iter, k)
@@ -160,18 +174,14 @@ def tune_models(spark: SparkSession, tables_dir: str, n_iter: int = 20, k: int =
 
 def top_configs(spark: SparkSession, tables_dir: str, n_iter: int = 20, k: int = 5, top: int = 5) -> DataFrame:
     """The five best parameter sets per model from a tuning run, best first."""
-    from pyspark.sql import Window
-    tuned = _tuning(spark, tables_dir, n_iter, k)
-    # One row per tried parameter set: the window holds n_iter rows per model.
-    w = Window.partitionBy("model").orderBy(F.col("mean_auc").desc_nulls_last(), F.col("params"))
-    return tuned.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top)
+    return _best_sets(_tuning(spark, tables_dir, n_iter, k), top)
 
 
-def _all_models(prepared: DataFrame) -> dict[str, md.FittedModel]:
+def _all_models(prepared: DataFrame, params: dict[str, dict] | None = None) -> dict[str, md.FittedModel]:
     """The three model kinds fitted on the training rows as concurrent Spark jobs."""
     train = _split(prepared, "train")
     with ThreadPoolExecutor(max_workers=len(md.MODEL_ORDER)) as pool:
-        fitted = list(pool.map(lambda kind: md.fit(kind, train, FEATURES), md.MODEL_ORDER))
+        fitted = list(pool.map(lambda kind: md.fit(kind, train, FEATURES, (params or {}).get(kind)), md.MODEL_ORDER))
     return dict(zip(md.MODEL_ORDER, fitted))
 
 
@@ -206,7 +216,6 @@ def coefficient_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = md.fit("logistic", _split(prepared, "train"), FEATURES)
     rows = md.coefficient_table(model)
     df = spark.createDataFrame(rows, "feature string, coefficient double")
-    from pyspark.sql import Window
     # One row per model feature (26): the ranking window is feature-sized.
     w = Window.orderBy(F.col("abs_coef").desc(), F.col("feature"))
     return (df.withColumn("abs_coef", F.abs("coefficient"))
@@ -222,7 +231,6 @@ def tree_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     for kind in ("forest", "boosting"):
         rows += [(kind, f, v) for f, v in md.importance_table(md.fit(kind, train, FEATURES))]
     df = spark.createDataFrame(rows, "model string, feature string, importance double")
-    from pyspark.sql import Window
     # Feature-sized window per model (26 rows).
     w = Window.partitionBy("model").orderBy(F.col("importance").desc(), F.col("feature"))
     return df.withColumn("rank", F.row_number().over(w).cast("int"))
@@ -269,8 +277,6 @@ def training_run(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     """Whole modelling job: features, preparation, three fits, selection, then strategy analysis of the best
     model's scored test rows joined back to their market prices: threshold sweep, Kelly sizing, the bets at the
     best threshold and their ledgers under the standard staking plans.  Returns the model leaderboard."""
-    from oddsframe.operators import ledger as lg
-    from oddsframe.operators import strategy as st
     base = output_dir(spark, out_dir, "training_run")
     board = select_model(spark, tables_dir, base)
     scored = spark.read.parquet(f"{base}/best_scored")
@@ -288,3 +294,99 @@ def training_run(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     write_table(lg.ledger_summary(ledgers), f"{base}/ledger_summary")
     return board
 
+
+
+def yearly_walk_forward(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """AUC and return of a logistic model in every year, when it has only seen earlier years.
+
+    The models of all years are fitted together.  A year is left out while the years before it lack one of the outcomes.
+    """
+    rows = _kept(spark, tables_dir).where("api_team_won is not null and game_date is not null").select(
+        *[F.col(f).cast("double").alias(f) for f in FEATURES], F.col("api_team_won").cast("int").alias("target"),
+        F.year("game_date").alias("year"))
+    rows = write_table(rows, f"{output_dir(spark, out_dir, 'yearly_walk_forward')}/rows")
+    fits, seen, won = {}, 0, 0
+    # One row for each calendar year.
+    for r in sorted(rows.groupBy("year").agg(F.count("*").alias("n"), F.sum("target").alias("won")).collect()):
+        if 0 < won < seen:
+            fits[r["year"]] = seen
+        seen, won = seen + r["n"], won + r["won"]
+    schema = "year int, train_rows bigint"
+    years = spark.createDataFrame(list(fits.items()), schema)
+    if not fits:
+        return years.selectExpr("*", "0L as test_rows", "null::double as auc", "0L as bets", "null::double as win_rate_pct",
+                                "null::double as profit_units", "null::double as roi_pct")
+    model = LogisticFits(rows, [Fit(year) for year in fits], FEATURES, "target", "year")
+    scored = model.score(rows, ["year", "target", "moneyLineOdds"])
+    payout = fo.payout_multiplier(F.col("moneyLineOdds"))
+    bet = (F.col("probability") >= 0.5) & payout.isNotNull()
+    totals = scored.groupBy("year").agg(
+        F.count("*").alias("test_rows"), F.count_if(bet).alias("bets"), F.avg(F.when(bet, F.col("target"))).alias("win_rate"),
+        F.sum(F.when(bet, fo.unit_profit(F.col("target"), payout))).alias("profit_units"))
+    return years.join(totals, "year").join(roc_auc(scored, "year", "target", "probability"), "year").select(
+        "year", "train_rows", "test_rows", "auc", "bets", (100 * F.col("win_rate")).alias("win_rate_pct"), "profit_units",
+        F.when(F.col("bets") > 0, 100 * F.col("profit_units") / F.col("bets")).alias("roi_pct"))
+
+
+def next_bets(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Win probability and quarter-Kelly stake of every team in a game without a result, learnt from all settled games.
+
+    A team whose rows for a game contradict each other is left out, as is one without a quoted price.
+    """
+    kept = _kept(spark, tables_dir).withColumn("quoted", F.col("moneyLineOdds").cast("double"))
+    kept = write_table(kept.select("game_id", "api_team_id", "game_date", "quoted", "api_team_won", *FEATURES),
+                       f"{output_dir(spark, out_dir, 'next_bets')}/rows")
+    filled, _ = pp.impute_median(kept, FEATURES)
+    rows = filled.withColumns({"target": F.col("api_team_won").cast("int"), "open": F.col("api_team_won").isNull().cast("int")})
+    model = LogisticFits(rows.where("open = 0"), [Fit(1)], FEATURES, "target", "open")
+    single = st.matched_results(load(spark, tables_dir, "team_games")).where("actual_outcome is null").select(
+        "game_id", F.col("team_id").alias("api_team_id"))
+    waiting = rows.where("open = 1").join(single, ["game_id", "api_team_id"], "left_semi").dropDuplicates(["game_id", "api_team_id"])
+    payout, p = fo.payout_multiplier(F.col("quoted")), F.col("probability")
+    stake = 0.25 * F.greatest(F.lit(0.0), fo.kelly_fraction(p, F.col("payout_mult")))
+    scored = model.score(waiting, ["game_id", "api_team_id", "game_date", "quoted"]).withColumn("payout_mult", payout)
+    return scored.where("payout_mult is not null").select(
+        "game_id", "api_team_id", "game_date", F.col("quoted").alias("moneyline_odds"), "payout_mult", "probability",
+        stake.alias("stake_fraction"), (stake > 0).alias("recommended"))
+
+
+def tuned_betting_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None, n_iter: int = 20, k: int = 5) -> DataFrame:
+    """Tune the three models, keep the one with the highest test AUC, and replay its bets at its best threshold.
+
+    Each model takes the best of ``n_iter`` parameter sets by mean fold AUC and is fitted again on all training rows.  Returns
+    one row per staking plan.  Written below ``out_dir``: ``top_configs``, ``leaderboard``, ``threshold_sweep``, ``bets`` (most confident
+    first), ``bet_odds`` (the bets of every threshold by rising odds) and ``ledgers``.
+    """
+    base = output_dir(spark, out_dir, "tuned_betting_run")
+    prepared = _prepared(spark, tables_dir, base).where("target is not null")
+    # Positions count rows with a known result only.
+    train = row_index(_split(prepared, "train").drop(INDEX), [*pp.default_order(), *FEATURES, "target"], name=INDEX)
+    train = write_table(train, f"{base}/train")
+    tried = md.tune(train, train.count(), n_iter=n_iter, k=k)
+    write_table(_best_sets(_tuning_table(spark, tried)), f"{base}/top_configs")
+    best_sets = {kind: min((-(mean or 0.0), md.params_text(p), i) for i, (m, p, mean, _) in enumerate(tried) if m == kind)[2]
+                 for kind in md.MODEL_ORDER}
+    models = _all_models(prepared, {kind: tried[i][1] for kind, i in best_sets.items()})
+    test = _split(prepared, "test")
+    keep = ("game_id", "api_team_id", "target", "game_date", "moneyLineOdds", INDEX)
+    parts = [m.score(test, keep).withColumn("model", F.lit(kind)) for kind, m in models.items()]
+    scored = write_table(parts[0].union(parts[1]).union(parts[2]), f"{base}/scored")
+    board = write_table(per_model_scores(scored, group="model", label="target", score="probability",
+                                         order_hint=list(md.MODEL_ORDER)), f"{base}/leaderboard")
+    best = board.where("is_best").first()
+    # The position follows kickoff, game and team, so it orders the ledgers too.
+    bets = st.priced(scored.where(F.col("model") == best["model"]).select(
+        F.col(INDEX).alias("pick_id"), F.col("model").alias("portfolio"), "model", "game_id", F.col("api_team_id").alias("team_id"),
+        F.lit(None).cast("timestamp").alias("placed_at"), "game_date", F.col("probability").alias("predicted_prob"),
+        F.col("moneyLineOdds").alias("moneyline_odds"), F.col("target").alias("actual_outcome")))
+    bets = write_table(bets, f"{base}/strategy")
+    sweep = write_table(st.threshold_sweep(bets), f"{base}/threshold_sweep")
+    chosen = st.best_threshold(sweep)
+    write_table(st.bet_sheet(bets).orderBy("rank"), f"{base}/bets")
+    write_table(st.bet_odds(bets), f"{base}/bet_odds")
+    ledgers = write_table(lg.run_ledgers(st.bets_at(bets, chosen), lg.STANDARD_PLANS), f"{base}/ledgers", partition_by=["plan"])
+    threshold = chosen.select("threshold").first()
+    return lg.ledger_summary(ledgers, ["plan"]).select(
+        F.col("plan").cast("string").alias("plan"), F.lit(best["model"]).alias("model"), F.lit(best["auc"]).cast("double").alias("test_auc"),
+        F.lit(threshold["threshold"] if threshold else None).cast("double").alias("threshold"), "bets", "wins", "losses", "win_rate",
+        "final_bankroll", "profit", "bankroll_roi_pct")

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oddsframe.operators import prepare as pp
+from oddsframe.operators.sums import upto_medians
 
 
 def test_sparse_row_limit(spark):
@@ -60,7 +61,7 @@ def test_exact_medians_match_numpy_with_ties(spark):
                      5.0 if len(rows) == 17 else None,                                 # a single value
                      None))                                                            # no values at all
     df = spark.createDataFrame(rows, "a double, b double, c double, d double, e double")
-    got = {r["feature"]: r["median"] for r in pp.exact_medians(df, ["a", "b", "c", "d", "e"]).collect()}
+    got = {f: None if np.isnan(m) else m for f, m in zip("abcde", upto_medians(df, list("abcde"))[0])}
     for i, f in enumerate("abcd"):
         vals = [r[i] for r in rows if r[i] is not None]
         assert got[f] == pytest.approx(float(np.median(vals))), f
