@@ -23,10 +23,11 @@ otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsframe.functions import odds as fo
+from oddsframe.operators.asof import last_known
 from oddsframe.operators.games import unique_games
 from oddsframe.operators.joins import broadcast_if_small
 
@@ -104,3 +105,26 @@ def portfolio_clv(clv: DataFrame) -> DataFrame:
         F.count(edge).alias("n_priced"),
         F.avg(edge).alias("mean_edge"),
         (F.lit(100.0) * F.avg(F.when(edge.isNotNull(), (edge > 0).cast("double")))).alias("beat_close_pct"))
+
+
+def placed_prices(strategy: DataFrame, team_games: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Profit of one unit on every settled pick at its quoted price, and at the last price offered when it was placed."""
+    side = team_games.groupBy("game_id", F.col("api_team_id").alias("team_id")).agg(
+        # Strategy rows only match teams with a single distinct row, so the maximum is that row's value.
+        F.max("is_home").alias("home"), F.max("is_away").alias("away"))
+    picks = strategy.where("actual_outcome is not null").join(side, ["game_id", "team_id"], "left")
+
+    def offer(column: str) -> Column:
+        return F.when(F.col(column) != 0, F.struct("lineDate", "tick_seq", F.col(column).alias("odds")))
+
+    offers = last_known(picks, ticks, "game_id", "placed_at", "lineDate", {"home_offer": offer("homeOdds"), "away_offer": offer("awayOdds")})
+    own = F.when(F.col("home") == 1, F.col("home_offer")).when(F.col("away") == 1, F.col("away_offer"))
+    priced = picks.join(offers, ["game_id", "placed_at"], "left").withColumn("offer", own)
+
+    def profit(odds: Column) -> Column:
+        payout = fo.payout_multiplier(odds)
+        return F.when(payout.isNotNull(), fo.unit_profit(F.col("actual_outcome"), payout))
+
+    quoted, placed = F.col("moneyline_odds"), F.col("offer.odds")
+    return priced.select("pick_id", "model", quoted.alias("quoted_odds"), placed.alias("placed_odds"), F.col("offer.lineDate").alias("priced_at"),
+                         profit(quoted).alias("quoted_profit"), profit(placed).alias("placed_profit"))

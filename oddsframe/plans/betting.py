@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from oddsframe.operators import closing as cl
 from oddsframe.operators import metrics as om
@@ -180,3 +181,17 @@ def strategy_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
 def roi_interval(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     """Each model's return at every threshold with its 95% interval; picks on one game win and lose together."""
     return _roi_interval(_strategy(spark, tables_dir), seed=seed)
+
+
+def placed_price_backtest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every settled pick at the price on offer when it was placed, next to the table's quoted price.
+
+    The return of each model at both prices, over the picks that have both, is written as ``returns``.
+    """
+    base = output_dir(spark, out_dir, "placed_price_backtest")
+    strategy = write_table(_strategy(spark, tables_dir), f"{base}/strategy")
+    picks = write_table(cl.placed_prices(strategy, load(spark, tables_dir, "team_games"), load(spark, tables_dir, "line_ticks")), f"{base}/picks")
+    both = picks.where("quoted_profit is not null and placed_profit is not null").groupBy("model")
+    write_table(both.agg(F.count("*").alias("bets"), (100 * F.avg("quoted_profit")).alias("quoted_roi_pct"),
+                         (100 * F.avg("placed_profit")).alias("placed_roi_pct")), f"{base}/returns")
+    return picks

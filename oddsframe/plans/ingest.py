@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from oddsframe.operators import games as og
 from oddsframe.plans import output_dir, write_table
 from oddsframe.sources import landed
+from oddsframe.sources.csvio import checked_export
+from oddsframe.sources.history import KEYS, VALUES, CrawlHistory
 from oddsframe.sources.tables import load
 
 
@@ -76,9 +78,8 @@ def collection_run(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     ticks, the feature table and a one-row summary (returned).
 
     Histories are taken whole, however many items they have.  Team games, unique games, perspectives,
-    ticks and the feature table are also exported as headed CSV, each below ``<table>_csv``.
+    ticks and the feature table are also exported as headed CSV; an empty tick table is not.
     """
-    from oddsframe.sources.csvio import csv_export
     base = output_dir(spark, out_dir, "collection_run")
     docs = _docs(spark, tables_dir)
     teams = write_table(landed.ingest_teams(docs), f"{base}/teams")
@@ -88,12 +89,42 @@ def collection_run(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     perspectives = write_table(og.game_perspectives(team_games), f"{base}/game_perspectives")
     ticks = write_table(landed.ingest_line_ticks(docs, provider_id, limit=None), f"{base}/line_ticks")
     features = write_table(og.feature_table(team_games, ticks, teams), f"{base}/feature_table")
-    for name, table in (("team_games", team_games), ("unique_games", unique), ("game_perspectives", perspectives),
-                        ("line_ticks", ticks.drop("tick_seq")), ("feature_table", features)):
-        csv_export(table, f"{base}/{name}_csv")
+    _export(spark, base, team_games, unique, perspectives, ticks, features)
     return write_table(og.collection_summary(teams, team_games, ticks), f"{base}/summary")
 
 
+def _export(spark: SparkSession, base: str, team_games: DataFrame, unique: DataFrame, perspectives: DataFrame, ticks: DataFrame,
+            features: DataFrame) -> DataFrame:
+    """Write the five stored tables as CSV, read each back and report on it; without ticks, their export is left out."""
+    tables = {"team_games_data": team_games, "unique_games_data": unique, "game_perspectives_data": perspectives,
+              "game_movements_data": ticks.drop("tick_seq"), "betting_model_features": features}
+    if ticks.isEmpty():
+        del tables["game_movements_data"]
+    rows = [(name, *checked_export(table, f"{base}/{name}")) for name, table in tables.items()]
+    return spark.createDataFrame(rows, "export_name string, n_rows bigint, n_columns int, matches boolean")
+
+
+def export_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the collected tables as headed CSV for use outside Spark, and prove that each reads back unchanged."""
+    base = output_dir(spark, out_dir, "export_tables")
+    games, ticks, teams = (load(spark, tables_dir, name) for name in ("team_games", "line_ticks", "teams"))
+    made = {"unique_games": og.unique_games(games), "game_perspectives": og.game_perspectives(games),
+            "feature_table": og.feature_table(games, ticks, teams)}
+    unique, perspectives, features = (write_table(df, f"{base}/tables/{name}") for name, df in made.items())
+    return _export(spark, base, games, unique, perspectives, ticks, features)
+
+
+def crawl_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_crawls: int | None = None) -> DataFrame:
+    """Versions of every team's game over repeated crawls: moved prices, filled-in results and corrections.
+
+    New crawls are merged into the history below ``out_dir``, at most ``max_crawls`` in this run; the current rows are a table of
+    their own there (:class:`oddsframe.sources.history.CrawlHistory`).  Returns the whole history.
+    """
+    history = CrawlHistory(spark, output_dir(spark, out_dir, "crawl_history"))
+    history.take_in(load(spark, tables_dir, "recrawls"), most=max_crawls)
+    return history.versions().select(*KEYS, "version", "first_crawl", "last_crawl", "is_current", *VALUES)
+
+
 def incremental_collection(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                            provider_id: str = "1002", buckets: int = 64, max_crawls: int | None = None) -> DataFrame:
     """Collect crawl by crawl, processing only crawls not yet recorded, so a stopped run resumes.
