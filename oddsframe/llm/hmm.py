@@ -229,7 +229,7 @@ def _rare_words(docs: DataFrame, vocab: Vocabulary) -> DataFrame:
 def score_texts(docs: DataFrame) -> DataFrame:
     """Log10 probability of every whole text under a model learnt from the texts that aren't held out.
 
-    Input: ``doc_id`` (unique), ``text`` (null counts as empty), ``held_out``; other columns are ignored.  Words are
+    Input: ``doc_id`` (rows that repeat one are copies), ``text`` (null counts as empty), ``held_out``; other columns are ignored.  Words are
     read with A-Z lower-cased, and an end token follows the last.  Output per row: ``doc_id``, ``held_out``,
     ``n_tokens``, ``n_known`` (seen in training), ``train_tokens``, ``base_score`` (add-one unigrams) and ``score``.
 
@@ -253,6 +253,10 @@ def score_texts(docs: DataFrame) -> DataFrame:
     rare = rare.groupBy("doc_id").agg(
         F.count("n").alias("rare_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1) - scale).alias("rare_base"),
         F.sum(F.when(F.col("n").isNull(), F.col("unseen_log")).otherwise(F.col("seen_log") + F.log10("n"))).alias("rare_score"))
+    # Rows that repeat an id are copies, so each has an equal share of what all of them hold.
+    copies = docs.groupBy("doc_id").agg(F.count("*").alias("copies"))
+    rare = rare.join(copies, "doc_id").select("doc_id", (F.col("rare_known") / F.col("copies")).cast("long").alias("rare_known"), *[
+        (F.col(c) / F.col("copies")).alias(c) for c in ("rare_base", "rare_score")])
     end_base = float(np.log10(vocab.texts + 1)) - scale
 
     def run(batch: pa.RecordBatch) -> dict:

@@ -103,7 +103,7 @@ def fit(texts: list[bytes], labels: list[str], epochs: int = 6, rate: float = 0.
 
 
 def training_texts(docs: DataFrame, per_language: int = TRAIN_TEXTS, max_chars: int = TRAIN_CHARS) -> DataFrame:
-    """A bounded sample of labelled texts: per language the ``per_language`` with the smallest id hash."""
+    """A bounded sample of labelled texts: per language the ``per_language`` with the smallest id hash, each id once."""
     labelled = docs.where(F.col("lang").isNotNull() & F.length("text").between(1, max_chars)).select(
         "doc_id", "lang", (F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)).alias("draw"))
     # Only rows drawn low enough to be chosen are ranked, so a task never orders a whole language.  The sizes, one row for
@@ -112,7 +112,8 @@ def training_texts(docs: DataFrame, per_language: int = TRAIN_TEXTS, max_chars:
     low = labelled.join(F.broadcast(sizes), "lang").where(F.col("draw") * F.col("n") <= 1.5 * per_language + 100)
     order = Window.partitionBy("lang").orderBy("draw", "doc_id")
     chosen = low.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_language).select("doc_id", "lang")
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "lang")
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen.dropDuplicates(["doc_id"])), "doc_id")
+    return texts.dropDuplicates(["doc_id"]).select("text", "lang")
 
 
 def identify(docs: DataFrame, training: DataFrame) -> DataFrame:

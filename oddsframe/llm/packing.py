@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from oddsframe.llm.tables import stored
@@ -20,6 +20,8 @@ from oddsframe.llm.tables import stored
 SEQUENCE_TOKENS = 1024
 #: Id written after each document's last token.
 END_ID = 0
+#: The vocabulary's own mark, which is a single token where a text holds it.
+END_OF_TEXT = "<|endoftext|>"
 #: Column generation stops once the sequences are within this share of the lower bound.
 GAP = 0.0005
 #: Encoded words remembered by one Python worker.
@@ -36,20 +38,21 @@ class Encoder:
     """Byte-level BPE ids of whole texts, with the ids of each word looked up after its first use.
 
     The vocabulary's split pattern never joins a word with what stands before its single leading
-    blank, so a text can be encoded word by word with the same result.  Strings of special tokens
-    are ordinary text.
+    blank, so a text can be encoded word by word with the same result.  The string ``end``, if given,
+    is one token with the first free id; otherwise strings of special tokens are ordinary text.
     """
 
     cached_words = CACHED_WORDS
 
-    def __init__(self, ranks: str):
+    def __init__(self, ranks: str, end: str | None = None):
         with open(ranks, "rb") as lines:
             tokens = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=tokens, special_tokens={})
+        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=tokens,
+                                          special_tokens={end: len(tokens)} if end else {})
         self.words: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> bytes:
-        return array("I", self.encoding.encode_ordinary(text)).tobytes()
+        return array("I", self.encoding.encode(text, allowed_special="all", disallowed_special=())).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
@@ -65,7 +68,7 @@ class Encoder:
 @lru_cache(maxsize=1)
 def encoder(ranks: str) -> Encoder:
     """One encoder for all tasks of a Python worker."""
-    return Encoder(ranks)
+    return Encoder(ranks, END_OF_TEXT)
 
 
 def document_pieces(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -190,6 +193,22 @@ def cutting_patterns(demand: np.ndarray, size: int = SEQUENCE_TOKENS, gap: float
     return plan
 
 
+def solved_patterns(spark: SparkSession, demand: np.ndarray, size: int = SEQUENCE_TOKENS) -> list[tuple[np.ndarray, int]]:
+    """``cutting_patterns`` worked out by a task, from nothing but the counts by length.
+
+    Tasks run with one linear-algebra thread a core; in the driver's process, whose library starts threads of its own,
+    inverting a matrix after the JVM was launched may never end.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            plan = cutting_patterns(demand, size) if batch.num_rows else []
+            yield pa.RecordBatch.from_arrays([pa.array([p.astype("<i4").tobytes() for p, _ in plan], pa.binary()),
+                                              pa.array([int(n) for _, n in plan], pa.int64())], ["pattern", "n"])
+
+    rows = spark.range(0, 1, 1, 1).mapInArrow(run, "pattern binary, n long").collect()
+    return [(np.frombuffer(r.pattern, "<i4").astype(int), r.n) for r in rows]
+
+
 def assign_sequences(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     """Give every piece its ``sequence_id`` and its ``offset`` there; all other columns stay.
 
@@ -202,7 +221,7 @@ def assign_sequences(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFram
     for row in counts.groupBy("length").agg(F.sum("n").alias("n")).collect():
         demand[row.length] = row.n
     spans, taken, sequence = [], [0] * (size + 1), 0
-    for pattern, amount in cutting_patterns(demand, size):
+    for pattern, amount in solved_patterns(spark, demand, size):
         at = 0
         for n in map(int, np.flatnonzero(pattern)):
             each = int(pattern[n])

@@ -226,6 +226,8 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     ``n_entities`` (replaced strings in the text) is added and replaces a column of that name.  Null texts stay
     null, empty ones empty; an ``n_chars`` column is brought up to date.
     """
+    own_names = {c: f"{c} of the input" for c in docs.columns if c in ("_attempts", "_found", "_titled", "_pattern")}
+    docs = docs.withColumnsRenamed(own_names)
     found = F.when(F.col("text").rlike(HINT), F.regexp_extract_all("text", F.lit(ANY), F.lit(0))).otherwise(
         F.array().cast("array<string>"))
     own = docs.select("doc_id", F.explode(F.array_distinct(found)).alias("found"))
@@ -237,7 +239,7 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
             "doc_id", F.expr("concat('gender ', substr(id, 3))"), F.when(F.col("id").startswith("f "), 1).otherwise(2)))
     again = stored(facts.groupBy("doc_id").agg(F.map_from_entries(F.collect_list(F.struct("fact", "attempt")))
                                                .alias("_attempts")), "redrawn")
-    rows = docs.drop("n_entities", "_attempts", "_found", "_titled", "_pattern").join(again, "doc_id", "left").withColumn("_found", found)
+    rows = docs.drop("n_entities").join(again, "doc_id", "left").withColumn("_found", found)
     rows = rows.withColumn("_titled", F.filter("_found", lambda m: _kind(m) == "name"))
     some = F.size("_titled") > 0
     rows = rows.withColumn("_pattern", F.when(some, _mentions(F.col("_titled"))).otherwise(ANY))
@@ -257,4 +259,5 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.when(F.size("_found") > 0, F.length("text").cast(docs.schema["n_chars"].dataType))
                              .otherwise(F.col("n_chars")))
-    return out.select(*[c for c in docs.columns if c != "n_entities"], F.size("_found").cast("long").alias("n_entities"))
+    return out.select(*[F.col(f"`{c}`") for c in docs.columns if c != "n_entities"], F.size("_found").cast("long").alias("n_entities")
+                      ).withColumnsRenamed({new: old for old, new in own_names.items()})

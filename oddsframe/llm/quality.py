@@ -13,26 +13,39 @@ from oddsframe.llm.words import mix, windows, word_blocks
 
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
-#: A line of navigation: items parted by bars, arrows or bullets, or nothing but a page link.
-NAVIGATION = re.compile(
-    r"(?:\S+\s*(?:[|»›•·]|>>?|::)\s*){3}|^\W*(?:home|menu|next|previous|back to top|skip to content|read more|"
+#: What parts the items of a menu; short items with three or more between them are navigation.
+SEPARATOR = re.compile(r"[|»›•·]|>>?|::")
+#: Words for each separator up to which items count as short.
+MENU_WORDS = 2
+#: A line that is nothing but a page link.
+LINK = re.compile(
+    r"^\W*(?:home|menu|next|previous|back to top|skip to content|read more|"
     r"click here|log ?in|sign (?:in|up)|share this|page \d+(?: of \d+)?)\W*$", re.I)
-#: Text that sites put on every page.
+#: Text that sites put on every page.  It only counts in short lines, as prose may speak of these things too.
 BOILERPLATE = re.compile(
     r"all rights reserved|(?:privacy|cookie) policy|terms (?:of (?:use|service)|and conditions)|uses? cookies|"
     r"enable javascript|subscribe to our|licen[sc]ed under|general public license|copyright (?:\(c\)|©|\d{4})|"
     r"lorem ipsum", re.I)
+#: Characters up to which a line is short.
+SHORT_LINE = 200
+#: How a line ends that was cut off in the middle of a sentence.
+CUT_OFF = ("...", "…", "[…]", "[...]")
 #: Shares of a line's words that may be followed or made up by symbols before it counts as broken.
 MAX_SYMBOLS_PER_WORD = 0.5
 
 
 def line_fails(line: str) -> str | None:
-    """The rule that a line breaks: ``punctuation``, ``navigation`` or ``boilerplate``, else None."""
-    if NAVIGATION.search(line):
+    """The rule that a line breaks: ``punctuation``, ``navigation`` or ``boilerplate``, else None.
+
+    Every rule takes time in proportion to the line.
+    """
+    words, separators = len(line.split()), len(SEPARATOR.findall(line))
+    if separators >= 3 and words <= (MENU_WORDS + 1) * separators or len(line) <= SHORT_LINE and LINK.match(line):
         return "navigation"
-    if BOILERPLATE.search(line):
+    if len(line) <= SHORT_LINE and BOILERPLATE.search(line):
         return "boilerplate"
-    words = len(line.split())
+    if len(line) <= SHORT_LINE and line.rstrip(SPACES).endswith(CUT_OFF):
+        return "punctuation"
     symbols = sum(map(line.count, SYMBOLS)) + max(0, line.count("!") - 1) + max(0, line.count("?") - 1)
     if symbols > MAX_SYMBOLS_PER_WORD * words or not any(map(str.isalpha, line)):
         return "punctuation"
@@ -79,7 +92,7 @@ def clean_documents(docs: DataFrame, max_lost: float = 0.3, with_text: bool = Tr
     words, ``base_failed`` (under 50 words, or over half of them in repeated runs of three),
     ``lost_chars`` in removed lines, ``kept`` (not failed, and at most ``max_lost`` of the characters
     lost) and, with ``with_text``, ``clean_text``.  Repeated rows get equal results; an empty or null
-    text has no words and fails.
+    text has no words and fails.  Very long texts and lines are read whole; an empty table stays empty.
     """
     schema = ("doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
               "base_failed boolean, lost_chars long, kept boolean" + ", clean_text string" * with_text)

@@ -66,7 +66,7 @@ def shard_by_size(records: DataFrame, n_shards: int = 16, key: str = "key", tie:
     own, so a key with very many records spans several ranges and each range fits one task.  Range totals
     then place every record exactly.
     """
-    base = [c for c in records.columns if c not in ("shard", "slot", "range_key", "range_tie", "range_id")]
+    base = [c for c in records.columns if c not in ("shard", "slot", "range_key", "range_tie", "range_id", "range_upto", "range_row", "range_before", "range_shift")]
     rows = records.select(*base, F.coalesce(F.col(key).cast("long"), F.lit(0)).alias("range_key"),
                           F.coalesce(F.col(tie).cast("long"), F.lit(0)).alias("range_tie"))
     rows = stored(rows.withColumn(size, F.coalesce(F.col(size), F.lit(1))).withColumnRenamed(size, "size"), "sharding")
@@ -93,22 +93,22 @@ def shard_by_size(records: DataFrame, n_shards: int = 16, key: str = "key", tie:
         starts.append((i, before))
         before += totals[i].size
     spark = records.sparkSession
-    offsets = F.broadcast(spark.createDataFrame(starts, "range_id long, before long"))
+    offsets = F.broadcast(spark.createDataFrame(starts, "range_id long, range_before long"))
     order = Window.partitionBy("range_id").orderBy("range_key", "range_tie")
-    running = placed.withColumn("upto", F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, -1)))
-    running = running.withColumn("row", F.row_number().over(order)).join(offsets, "range_id")
-    at = F.col("before") + F.coalesce("upto", F.lit(0)) + F.col("size") / 2
+    running = placed.withColumn("range_upto", F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, -1)))
+    running = running.withColumn("range_row", F.row_number().over(order)).join(offsets, "range_id")
+    at = F.col("range_before") + F.coalesce("range_upto", F.lit(0)) + F.col("size") / 2
     sharded = stored(running.withColumn("shard", F.least(F.floor(at * n_shards / F.lit(max(before, 1))),
                                                          F.lit(n_shards - 1)).cast("int")), "sharding-ranges")
     # Slots count on from range to range within a shard.
     held = sorted((r.shard, r.range_id, r.n, r.first) for r in sharded.groupBy("shard", "range_id").agg(
-        F.count("*").alias("n"), F.min("row").alias("first")).collect())
+        F.count("*").alias("n"), F.min("range_row").alias("first")).collect())
     shifts, filled = [], {}
     for shard, range_id, n, first in held:
         shifts.append((shard, range_id, filled.get(shard, 0) - first))
         filled[shard] = filled.get(shard, 0) + n
-    shifts = F.broadcast(spark.createDataFrame(shifts, "shard int, range_id long, shift long"))
-    return (sharded.join(shifts, ["shard", "range_id"]).withColumn("slot", (F.col("row") + F.col("shift")).cast("long"))
+    shifts = F.broadcast(spark.createDataFrame(shifts, "shard int, range_id long, range_shift long"))
+    return (sharded.join(shifts, ["shard", "range_id"]).withColumn("slot", (F.col("range_row") + F.col("range_shift")).cast("long"))
             .withColumnRenamed("size", size).select(*base, "shard", "slot"))
 
 

@@ -15,12 +15,17 @@ from pyspark.sql.types import StructType
 from oddsframe.session import work_dir
 
 
+#: Setting and value: rows are sent to Python in batches of at most so many bytes, since texts may be very long.
+BATCH_LIMIT = ("spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20))
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a table below the cluster's shared checkpoint folder and return it read back.
 
     Later steps then read the same rows however often a task is retried, and a lost
     executor costs no recomputation.
     """
+    df.sparkSession.conf.set(*BATCH_LIMIT)
     path = work_dir(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
@@ -58,6 +63,7 @@ def text_parts(batch: pa.RecordBatch, size: int = BATCH_BYTES) -> Iterator[pa.Re
 
 def over_batches(df: DataFrame, schema: str, function: Callable[[pa.RecordBatch], dict | None]) -> DataFrame:
     """Apply ``function`` to Arrow batches of bounded text; it returns the output columns by name, or None for no rows."""
+    df.sparkSession.conf.set(*BATCH_LIMIT)
     arrow = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

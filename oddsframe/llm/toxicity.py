@@ -122,13 +122,13 @@ def fit(texts: list[bytes], labels: list[int]) -> Classifier:
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """A bounded sample of labelled texts, the smallest id hashes of each class (see FIT_TEXTS, FIT_CHARS)."""
+    """A bounded sample of labelled texts, the smallest id hashes of each class, each id once (see FIT_TEXTS, FIT_CHARS)."""
     known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").alias("label")).distinct()
-    fitting = docs.where(F.length("text") <= FIT_CHARS).select("doc_id").join(known, "doc_id")
+    fitting = docs.where(F.length("text") <= FIT_CHARS).select("doc_id").join(known, "doc_id").distinct()
     one, other = (fitting.where(F.col("label") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
                   for k, n in FIT_TEXTS.items())
     # Only ids are shuffled; the few chosen ones are then looked up.
-    return docs.select("doc_id", "text").join(F.broadcast(one.union(other)), "doc_id")
+    return docs.select("doc_id", "text").join(F.broadcast(one.union(other)), "doc_id").dropDuplicates(["doc_id"])
 
 
 def train(labelled: DataFrame) -> Classifier:

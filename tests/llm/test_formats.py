@@ -3,12 +3,14 @@
 import hashlib
 import os
 import re
+import time
 import zlib
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
-from oddsframe.llm import chat, packing, pii, quality, sharding
+from oddsframe.llm import chat, hmm, language, packing, pii, quality, sharding, toxicity
 
 ODD_TEXTS = [(1, "one two  three\n\nfour ", 9), (2, None, 9), (3, "", 9), (4, "word " * 5000, 9), (5, "one two  three\n\nfour ", 9),
              (6, "Grüße, <|endoftext|> 日本語!\t x", 9)]
@@ -33,7 +35,6 @@ def test_packing_keeps_every_id(spark):
     docs = spark.createDataFrame(ODD_TEXTS, "doc_id long, text string, ids long")
     rows = packing.pack_documents(docs, f"{folder}/byte_bpe_50k.tiktoken").toPandas()
     plain = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
-    plain.encode_special_tokens = True
     for doc_id, text, _ in ODD_TEXTS:
         own = rows[rows.doc_id == doc_id].sort_values("start")
         ids = np.array(plain.encode(text or "", add_special_tokens=False).ids + [0], "<u4")
@@ -43,19 +44,19 @@ def test_packing_keeps_every_id(spark):
     assert rows.groupby("sequence_id").length.sum().max() <= 1024
 
 
-def test_patterns_cover_demand_with_little_padding():
+def test_patterns_cover_demand_with_little_padding(spark):
     demand = np.random.default_rng(3).integers(0, 60, 1025)
     demand[0] = 0
-    plan = packing.cutting_patterns(demand)
+    plan = packing.solved_patterns(spark, demand)
     assert (sum(p * n for p, n in plan) == demand).all()
     assert all(p @ np.arange(1025) <= 1024 for p, _ in plan)
     assert sum(n for _, n in plan) * 1024 < 1.005 * (demand @ np.arange(1025))
 
 
-def test_patterns_are_priced_when_lengths_run_out_together():
+def test_patterns_are_priced_when_lengths_run_out_together(spark):
     demand = np.zeros(101, int)
     demand[[51, 27, 26, 23]] = 600, 600, 600, 1200  # the greedy start uses up 51 and 27 at once and needs 1,100
-    plan = packing.cutting_patterns(demand, 100)
+    plan = packing.solved_patterns(spark, demand, 100)
     assert (sum(p * n for p, n in plan) == demand).all() and sum(n for _, n in plan) == 900
 
 
@@ -116,3 +117,35 @@ def test_people_are_also_found_without_their_title(spark):
     assert r[1].text == f"Prof. Dr. {given} {family} spoke."
     assert re.fullmatch(r"Hello, my name is \w+ (\w+)\. \1 is here\.", r[2].text) and "Weber" not in r[2].text
     assert r[3].text == texts[3]
+
+
+def test_long_lines_take_little_time_and_long_prose_stays():
+    # Made up for the test: text without a blank, as encoded files are, and prose about a policy.
+    start = time.monotonic()
+    assert quality.line_fails("x" * 10_000_000) is None and quality.line_fails("a|" * 2_000_000) == "navigation"
+    assert time.monotonic() - start < 20
+    assert quality.line_fails("They debated the privacy policy for hours, since nobody had read it to the end. " * 5) is None
+    assert quality.line_fails("Privacy policy | All rights reserved") == "boilerplate"
+    assert quality.line_fails("Home | News | Sport | Weather") == "navigation"
+    assert quality.line_fails("The council met on Monday and decided that the ...") == "punctuation"
+    assert quality.line_fails("The council met on Monday and decided.") is None
+
+
+def test_columns_named_like_inner_ones_come_back(spark):
+    docs = spark.createDataFrame([(1, "Mr. Smith met a.b@mail.org", 5, 6, 7), (2, "nobody", 8, 9, 10)],
+                                 "doc_id long, text string, _found long, row long, before long")
+    got = {r.doc_id: r for r in pii.with_surrogates(docs, "key").collect()}
+    assert (got[1]["_found"], got[1].row, got[2].before) == (5, 6, 10) and "Smith" not in got[1].text
+    sharded = sharding.shard_by_size(docs.selectExpr("*", "doc_id as key", "1 as size", "3 as upto"), 2)
+    assert {(r.doc_id, r.row, r.before, r.upto) for r in sharded.collect()} == {(1, 6, 7, 3), (2, 9, 10, 3)}
+
+
+def test_repeated_rows_do_not_change_samples_or_scores(spark):
+    docs = spark.createDataFrame([(k, f"text of number {k} zebra{k}", "en", k % 3 == 2) for k in range(9)] + [(1, "text of number 1 zebra1", "en", False)] * 30,
+                                 "doc_id long, text string, lang string, held_out boolean")
+    labels = spark.createDataFrame([(k, k % 2) for k in range(9)] * 2, "doc_id long, toxic int")
+    assert toxicity.labelled_texts(docs, labels).count() == 9 and language.training_texts(docs).count() == 9
+    once = {r.doc_id: r for r in hmm.score_texts(docs.dropDuplicates(["doc_id"])).collect()}
+    held = docs.where("held_out").union(docs.where("doc_id = 2")).union(docs.where("not held_out").dropDuplicates(["doc_id"]))
+    for r in hmm.score_texts(held).collect():
+        assert r.base_score == pytest.approx(once[r.doc_id].base_score) and r.n_known == once[r.doc_id].n_known
