@@ -1,4 +1,8 @@
-"""From raw documents to packed training sequences, in stages that each read what the last one wrote."""
+"""From raw documents to packed training sequences, in stages that each read what the last one wrote.
+
+Stages take null and empty texts, very long ones and empty tables.  Rows without an id can't be told apart, so no stage
+removes them.  Rows that repeat an id are copies, of which one stays.
+"""
 
 from __future__ import annotations
 
@@ -9,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from oddsframe.llm import decontaminate, neardup, packing, pii, toxicity
 from oddsframe.llm.tables import stored
 
-#: A document goes when it is toxic with at least this chance; above one half, to spare clean ones.
-REJECT_TOXIC = 0.7
+#: A document goes when it is toxic with at least this chance.
+REJECT_TOXIC = 0.5
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,8 +27,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each class of near copies: the one with the smallest id."""
-    classes = stored(neardup.duplicate_classes(docs).where("doc_id <> class_id").select("doc_id"), "copies")
-    return docs.join(classes, "doc_id", "left_anti").select(*docs.columns)
+    copies = stored(neardup.duplicate_classes(docs).where("doc_id <> class_id").select("doc_id").distinct(), "copies")
+    kept = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    repeated = stored(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return kept
+    # Only rows of repeated ids are shuffled with their texts.
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.join(repeated, "doc_id", "left_anti").union(once).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
