@@ -16,21 +16,27 @@ def select_existing(df: DataFrame, columns) -> DataFrame:
     return df.select(*[c for c in columns if c in have])
 
 
-def unique_games(team_games: DataFrame) -> DataFrame:
-    """One row per non-null game_id: the home perspective if present, else the lowest team id.
+def chosen_rows(team_games: DataFrame) -> DataFrame:
+    """One whole row per non-null game_id: the home perspective if present, else the lowest team id.
 
+    Different rows that still tie are decided by their values, column by column, so the choice doesn't depend on row order.
     ``min_by`` over a preference key is a partially aggregated reduction, so a
     game with many repeated rows never gathers in one place.
     """
-    row = F.struct(*schemas.UNIQUE_GAME_COLUMNS)
-    # Rows still tied after the preference are repeats; the row itself breaks the tie so the pick is stable.
-    preference = F.struct(F.when(F.col("is_home") == 1, F.lit(0)).otherwise(F.lit(1)), F.col("api_team_id"), row)
+    row = F.struct(*team_games.columns)
+    away_team = F.when(F.col("is_home") == 1, F.lit("")).otherwise(F.col("api_team_id"))
+    preference = F.struct(F.when(F.col("is_home") == 1, 0).otherwise(1), away_team, row)
     picked = (team_games.where(F.col("game_id").isNotNull())
               .groupBy("game_id")
               .agg(F.min_by(row, preference).alias("g")))
     return picked.select("g.*")
 
 
+def unique_games(team_games: DataFrame) -> DataFrame:
+    """One row per game with the game-level columns of its chosen row."""
+    return chosen_rows(team_games).select(*schemas.UNIQUE_GAME_COLUMNS)
+
+
 def game_perspectives(team_games: DataFrame) -> DataFrame:
     """The ten-column per-team view, repeats kept."""
     return team_games.select(*schemas.PERSPECTIVE_COLUMNS)

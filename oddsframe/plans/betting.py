@@ -10,6 +10,7 @@ from oddsframe.operators import metrics as om
 from oddsframe.operators import strategy as st
 from oddsframe.operators.movement import movement_features
 from oddsframe.operators.resample import roi_interval as _roi_interval
+from oddsframe.operators.seasons import season_splits as _season_splits
 from oddsframe.plans import output_dir, write_table
 from oddsframe.sources.tables import load
 
@@ -195,3 +196,8 @@ def placed_price_backtest(spark: SparkSession, tables_dir: str, out_dir: str | N
     write_table(both.agg(F.count("*").alias("bets"), (100 * F.avg("quoted_profit")).alias("quoted_roi_pct"),
                          (100 * F.avg("placed_profit")).alias("placed_roi_pct")), f"{base}/returns")
     return picks
+
+
+def season_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Return of each model's bets and the error of the lines by season phase: lines are less exact at some times of a season."""
+    return _season_splits(_strategy(spark, tables_dir), load(spark, tables_dir, "team_games"), load(spark, tables_dir, "season_phases"))

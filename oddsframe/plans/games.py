@@ -10,6 +10,7 @@ from oddsframe.operators import closing as cl
 from oddsframe.operators import games as og
 from oddsframe.operators.form import team_form as _team_form
 from oddsframe.operators.movement import movement_features as _movement_features
+from oddsframe.operators.ratings import fair_spreads as _fair_spreads
 from oddsframe.plans import output_dir, write_table
 from oddsframe.sources.tables import load
 
@@ -96,3 +97,8 @@ def audit_team_games(spark: SparkSession, tables_dir: str, out_dir: str | None =
 def team_form(spark: SparkSession, tables_dir: str, last: int = 5) -> DataFrame:
     """Each team's form over its last settled games before every kickoff."""
     return _team_form(load(spark, tables_dir, "team_games"), last)
+
+
+def fair_spreads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every game's expected margin from ratings on earlier results, against the bookmaker's line: finds mispriced games."""
+    return _fair_spreads(load(spark, tables_dir, "team_games"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from oddsframe import schemas
@@ -15,11 +15,13 @@ from oddsframe.operators import ledger as lg
 from oddsframe.operators import models as md
 from oddsframe.operators import prepare as pp
 from oddsframe.operators import strategy as st
+from oddsframe.operators.form import team_form
 from oddsframe.operators.logistic import Fit, LogisticFits
 from oddsframe.operators.metrics import per_model_scores, roc_auc
 from oddsframe.operators.segmented import row_index
 from oddsframe.plans import output_dir, write_table
 from oddsframe.session import checkpoint_root
+from oddsframe.sources import landed
 from oddsframe.sources.tables import load
 
 FEATURES = schemas.MODEL_FEATURES
@@ -28,14 +30,12 @@ INDEX = "row_index"
 
 # --------------------------------------------------------------------------- preparation
 
-def _features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ft = og.feature_table(load(spark, tables_dir, "team_games"), load(spark, tables_dir, "line_ticks"),
-                          load(spark, tables_dir, "teams"))
-    return pp.with_model_features(ft)
+def _kept_rows(team_games: DataFrame, ticks: DataFrame, teams: DataFrame, max_missing: float = 0.3) -> DataFrame:
+    return pp.drop_sparse_rows(pp.with_model_features(og.feature_table(team_games, ticks, teams)), FEATURES, max_missing)
 
 
 def _kept(spark: SparkSession, tables_dir: str, max_missing: float = 0.3) -> DataFrame:
-    return pp.drop_sparse_rows(_features(spark, tables_dir), FEATURES, max_missing)
+    return _kept_rows(*(load(spark, tables_dir, name) for name in ("team_games", "line_ticks", "teams")), max_missing)
 
 
 def drop_sparse_rows(spark: SparkSession, tables_dir: str, max_missing: float = 0.3) -> DataFrame:
@@ -328,19 +328,17 @@ def yearly_walk_forward(spark: SparkSession, tables_dir: str, out_dir: str | Non
         F.when(F.col("bets") > 0, 100 * F.col("profit_units") / F.col("bets")).alias("roi_pct"))
 
 
-def next_bets(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Win probability and quarter-Kelly stake of every team in a game without a result, learnt from all settled games.
-
-    A team whose rows for a game contradict each other is left out, as is one without a quoted price.
-    """
-    kept = _kept(spark, tables_dir).withColumn("quoted", F.col("moneyLineOdds").cast("double"))
-    kept = write_table(kept.select("game_id", "api_team_id", "game_date", "quoted", "api_team_won", *FEATURES),
-                       f"{output_dir(spark, out_dir, 'next_bets')}/rows")
+def _open_game_bets(kept: DataFrame, team_games: DataFrame, path: str) -> DataFrame | None:
+    """Bets on the open games among ``kept`` feature rows, which are stored at ``path``; None if the settled ones lack an outcome."""
+    kept = kept.withColumn("quoted", F.col("moneyLineOdds").cast("double"))
+    kept = write_table(kept.select("game_id", "api_team_id", "game_date", "quoted", "api_team_won", *FEATURES), path)
+    seen = kept.select("api_team_won").distinct().collect()
+    if not {0, 1} <= {r["api_team_won"] for r in seen}:
+        return None
     filled, _ = pp.impute_median(kept, FEATURES)
     rows = filled.withColumns({"target": F.col("api_team_won").cast("int"), "open": F.col("api_team_won").isNull().cast("int")})
     model = LogisticFits(rows.where("open = 0"), [Fit(1)], FEATURES, "target", "open")
-    single = st.matched_results(load(spark, tables_dir, "team_games")).where("actual_outcome is null").select(
-        "game_id", F.col("team_id").alias("api_team_id"))
+    single = st.matched_results(team_games).where("actual_outcome is null").select("game_id", F.col("team_id").alias("api_team_id"))
     waiting = rows.where("open = 1").join(single, ["game_id", "api_team_id"], "left_semi").dropDuplicates(["game_id", "api_team_id"])
     payout, p = fo.payout_multiplier(F.col("quoted")), F.col("probability")
     stake = 0.25 * F.greatest(F.lit(0.0), fo.kelly_fraction(p, F.col("payout_mult")))
@@ -350,6 +348,136 @@ def next_bets(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
         stake.alias("stake_fraction"), (stake > 0).alias("recommended"))
 
 
+BET_SCHEMA = ("game_id string, api_team_id string, game_date timestamp, moneyline_odds double, payout_mult double, probability double, "
+              "stake_fraction double, recommended boolean")
+
+
+def next_bets(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Win probability and quarter-Kelly stake of every team in a game without a result, learnt from all settled games.
+
+    A team whose rows for a game contradict each other is left out, as is one without a quoted price.  There are no bets until
+    games were both won and lost.
+    """
+    bets = _open_game_bets(_kept(spark, tables_dir), load(spark, tables_dir, "team_games"),
+                           f"{output_dir(spark, out_dir, 'next_bets')}/rows")
+    return spark.createDataFrame([], BET_SCHEMA) if bets is None else bets
+
+
+def paper_trading(spark: SparkSession, tables_dir: str, out_dir: str | None = None, parallel: int = 3) -> DataFrame:
+    """Replay the crawls as they came: after each, learn from the games known by then, bet on open ones, and settle with later results.
+
+    A crawl sees its own odds pages and all other documents fetched until then.  Written below ``out_dir``: each crawl's tables,
+    ``recommended`` bets by crawl, and ``totals`` with their number, wins and return.
+    """
+    base = output_dir(spark, out_dir, "paper_trading")
+    docs = load(spark, tables_dir, "recrawls")
+    # One row for each crawl.
+    found = docs.groupBy("crawl_id").agg(F.min("fetched_at").alias("since"), F.max("fetched_at").alias("until")).collect()
+    crawls = sorted(found, key=lambda r: (r["since"], r["crawl_id"]))
+    # Team names are no features, so no team list is needed.
+    nameless = spark.createDataFrame([], schemas.TEAMS)
+
+    def replay(place: int) -> DataFrame | None:
+        crawl, folder = crawls[place], f"{base}/tables/{place}"
+        known = docs.where(F.col("crawl_id").isin([r["crawl_id"] for r in crawls[:place + 1]])).where(
+            (F.col("kind") != "odds_page") | (F.col("crawl_id") == crawl["crawl_id"]))
+        team_games = write_table(landed.build_team_games(known, limit=None).where("game_id is not null"), f"{folder}/team_games")
+        ticks = write_table(landed.ingest_line_ticks(known, limit=None).where("game_id is not null"), f"{folder}/line_ticks")
+        bets = _open_game_bets(_kept_rows(team_games, ticks, nameless), team_games, f"{folder}/rows")
+        if bets is None:
+            return None
+        return write_table(bets.where(F.col("game_date") > F.lit(crawl["until"])).select(F.lit(crawl["crawl_id"]).alias("crawl_id"), "*"),
+                           f"{folder}/bets")
+
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        replayed = list(pool.map(replay, range(len(crawls))))
+    bets = spark.createDataFrame([], f"crawl_id string, {BET_SCHEMA}")
+    results = spark.createDataFrame([], "game_id string, api_team_id string, api_team_won boolean, place int")
+    for place, made in enumerate(replayed):
+        bets = bets if made is None else bets.unionByName(made)
+        told = spark.read.parquet(f"{base}/tables/{place}/team_games").where("api_team_won is not null")
+        results = results.unionByName(told.select("game_id", "api_team_id", "api_team_won", F.lit(place).alias("place")))
+    latest = results.groupBy("game_id", "api_team_id").agg(F.max_by("api_team_won", F.struct("place", "api_team_won")).alias("won"))
+    settled = write_table(bets.join(latest, ["game_id", "api_team_id"], "left").select(
+        *bets.columns, "won", F.when(F.col("won"), F.col("payout_mult")).when(~F.col("won"), F.lit(-1.0)).alias("unit_profit")), f"{base}/bets")
+    chosen = write_table(settled.where("recommended"), f"{base}/recommended", partition_by=["crawl_id"])
+    write_table(chosen.groupBy("crawl_id").agg(F.count("*").alias("bets"), F.count("won").alias("settled"), F.count_if("won").alias("wins"),
+                                               (100 * F.avg("unit_profit")).alias("roi_pct")), f"{base}/totals")
+    return settled
+
+
+FORM_FEATURES = ["prior_games", "win_rate", "avg_margin", "cover_rate", "days_rest"]
+FEATURE_GROUPS = {"market": schemas.MARKET_FEATURES, "movement": schemas.MOVEMENT_COLUMNS, "calendar": schemas.CALENDAR_FEATURES,
+                  "form": FORM_FEATURES}
+
+
+def feature_groups(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What each kind of features earns: test AUC and squared error of a logistic model with all of them, and without each kind.
+
+    The five models are fitted together, in the same passes over the training rows.
+    """
+    base = output_dir(spark, out_dir, "feature_groups")
+    form = team_form(load(spark, tables_dir, "team_games")).select("game_id", "api_team_id", *FORM_FEATURES)
+    features = [name for group in FEATURE_GROUPS.values() for name in group]
+    rows = _prepared(spark, tables_dir, base).where("target is not null").join(form, ["game_id", "api_team_id"], "left")
+    rows = write_table(rows.select(*features, "target", (F.col("split") == "test").cast("int").alias("later")), f"{base}/rows")
+    groups = {"none": [], **FEATURE_GROUPS}
+    model = LogisticFits(rows, [Fit(1, without=tuple(names)) for names in groups.values()], features, "target", "later")
+    scored = model.score(rows, ["target"])
+    aucs = {r["fit"]: r["auc"] for r in roc_auc(scored, "fit", "target", "probability").collect()}
+    errors = {r["fit"]: r["brier"] for r in scored.groupBy("fit").agg(_squared_error("probability")).collect()}
+    full = aucs.get(0)
+    return spark.createDataFrame(
+        [(name, len(features) - len(names), aucs.get(i), errors.get(i), None if full is None else full - aucs[i])
+         for i, (name, names) in enumerate(groups.items())],
+        "left_out string, n_features int, auc double, brier double, auc_loss double")
+
+
+def _squared_error(probability: str) -> Column:
+    return F.avg((F.col(probability) - F.col("target")) ** 2).alias("brier")
+
+
+def _with_probabilities(rows: DataFrame, models: dict[str, md.FittedModel]) -> DataFrame:
+    """The rows with one column for each model's probability."""
+    for kind, model in models.items():
+        rows = model.score(rows, rows.columns).withColumnRenamed("probability", kind).drop("prediction")
+    return rows
+
+
+def stack_models(spark: SparkSession, tables_dir: str, out_dir: str | None = None, k: int = 5, parallel: int = 8) -> DataFrame:
+    """Whether the three model types together predict better than each alone: their mean, and a model of their probabilities.
+
+    The combining model learns from time-ordered folds, whose rows are scored by models that have only seen earlier ones.  The
+    five probabilities of every test row are written as ``probabilities``.
+    """
+    base = output_dir(spark, out_dir, "stack_models")
+    prepared = _prepared(spark, tables_dir, base).where("target is not null")
+    train = write_table(row_index(_split(prepared, "train").withColumnRenamed(INDEX, "place"), ["place"], name=INDEX), f"{base}/train")
+    n = train.count()
+    bounds = [*pp.fold_bounds(n, k), (k, n, n)]  # the last models learn from all training rows
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        fitted = {(fold, kind): pool.submit(md.fit, kind, train.where(F.col(INDEX) < start), FEATURES)
+                  for fold, start, _ in bounds for kind in reversed(md.MODEL_ORDER)}
+    models = [{kind: fitted[fold, kind].result() for kind in md.MODEL_ORDER} for fold, _, _ in bounds]
+    parts = [_with_probabilities(train.where(F.col(INDEX).between(start, end - 1)), models[fold]) for fold, start, end in bounds[:-1]]
+    parts.append(_with_probabilities(_split(prepared, "test"), models[-1]))
+    keep = ["game_id", "api_team_id", "game_date", "target", *md.MODEL_ORDER]
+    scored = parts[-1].select(*keep, F.lit(1).alias("later"))
+    for part in parts[:-1]:
+        scored = scored.unionByName(part.select(*keep, F.lit(0).alias("later")))
+    scored = write_table(scored, f"{base}/scored")
+    stack = LogisticFits(scored, [Fit(1)], md.MODEL_ORDER, "target", "later")
+    mean = sum((F.col(kind) for kind in md.MODEL_ORDER), F.lit(0.0)) / len(md.MODEL_ORDER)
+    tested = write_table(stack.score(scored, keep).withColumnRenamed("probability", "stack").withColumn("average", mean).drop("fit"),
+                         f"{base}/probabilities")
+    each = tested.select("target", F.explode(F.array(*[F.struct(F.lit(name).alias("predictor"), F.col(name).alias("probability"))
+                                                       for name in (*md.MODEL_ORDER, "average", "stack")])).alias("p")).select("target", "p.*")
+    measured = each.groupBy("predictor").agg(
+        F.count("*").alias("n"), F.avg(((F.col("probability") > 0.5).cast("int") == F.col("target")).cast("double")).alias("accuracy"),
+        _squared_error("probability"))
+    return measured.join(roc_auc(each, "predictor", "target", "probability"), "predictor").select("predictor", "n", "accuracy", "auc", "brier")
+
+
 def tuned_betting_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None, n_iter: int = 20, k: int = 5) -> DataFrame:
     """Tune the three models, keep the one with the highest test AUC, and replay its bets at its best threshold.
 

@@ -8,7 +8,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("teams", "providers", "team_games", "line_ticks", "picks", "landed_docs")
+TABLES = ("teams", "providers", "team_games", "line_ticks", "picks", "landed_docs", "season_phases")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -169,3 +169,63 @@ def test_tuned_bets_are_replayed_in_full(spark, sf001, tmp_path, monkeypatch):
     assert read("top_configs").groupby("model").size().to_dict() == {kind: 3 for kind in md.MODEL_ORDER}
     assert odds.groupby("threshold").size().to_dict() == dict(zip(sweep.threshold, sweep.bets))
     assert all(g.moneyline_odds.is_monotonic_increasing for _, g in odds.groupby("threshold"))
+
+
+def test_left_out_features_equal_a_fit_without_them(spark):
+    pdf = made_up_games(600)
+    rows = spark.createDataFrame(pdf).replace(float("nan"), None)
+    model = LogisticFits(rows, [Fit(4), Fit(4, without=("a", "c"))], list("abcd"), "target", "block")
+    train = pdf[pdf.block < 4]
+    for own, names in zip(model.coefficients, ("abcd", "bd")):
+        values = train[list(names)].to_numpy()
+        want = plain_fit(plain_standard(values, values), train.target.to_numpy(), 0.1)
+        np.testing.assert_allclose(own[["abcd".index(n) for n in names] + [4]], want, atol=1e-6)
+    np.testing.assert_array_equal(model.coefficients[1][[0, 2]], 0)
+
+
+def test_feature_groups_measure_what_is_lost(spark, sf001, tmp_path):
+    got = modelling.feature_groups(spark, sf001, str(tmp_path)).toPandas().set_index("left_out")
+    assert dict(got.n_features) == {"none": 31, "market": 22, "movement": 18, "calendar": 27, "form": 26}
+    assert got.auc_loss["none"] == 0 and got.auc.between(0.4, 1).all() and got.brier.between(0, 0.4).all()
+    rows = spark.read.parquet(str(tmp_path / "rows")).toPandas()
+    names = [c for c in rows.columns if c not in ("target", "later", *modelling.FORM_FEATURES)]
+    train, test = rows[rows.later == 0], rows[rows.later == 1]
+    beta = plain_fit(plain_standard(train[names].to_numpy(), train[names].to_numpy()), train.target.to_numpy(), 0.1)
+    p = 1 / (1 + np.exp(-(plain_standard(train[names].to_numpy(), test[names].to_numpy()) @ beta[:-1] + beta[-1])))
+    assert np.isclose(got.brier["form"], ((p - test.target) ** 2).mean(), atol=1e-5)
+
+
+def test_stacked_probabilities(spark, sf001, tmp_path):
+    got = modelling.stack_models(spark, sf001, str(tmp_path), k=2).toPandas().set_index("predictor")
+    rows = spark.read.parquet(str(tmp_path / "probabilities")).toPandas()
+    scored = spark.read.parquet(str(tmp_path / "scored")).toPandas()
+    train_rows = spark.read.parquet(str(tmp_path / "train")).count()
+    earlier, names = scored[scored.later == 0], list(md.MODEL_ORDER)
+    assert len(earlier) == 2 * (train_rows // 3) and len(rows) == (scored.later == 1).sum() and (got.n == len(rows)).all()
+    assert earlier.game_date.max() <= rows.game_date.min()
+    np.testing.assert_allclose(rows.average, rows[names].mean(axis=1))
+    beta = plain_fit(plain_standard(earlier[names].to_numpy(), earlier[names].to_numpy()), earlier.target.to_numpy(), 0.1)
+    want = 1 / (1 + np.exp(-(plain_standard(earlier[names].to_numpy(), rows[names].to_numpy()) @ beta[:-1] + beta[-1])))
+    np.testing.assert_allclose(rows["stack"], want, atol=1e-5)
+    for name in got.index:
+        assert np.isclose(got.brier[name], ((rows[name] - rows.target) ** 2).mean())
+        assert np.isclose(got.accuracy[name], ((rows[name] > 0.5) == rows.target).mean())
+
+
+def test_paper_trading_never_looks_ahead(spark, sf001, tmp_path):
+    docs = spark.read.parquet(f"{sf001}/recrawls.parquet")
+    order = [r["crawl_id"] for r in docs.groupBy("crawl_id").agg(F.min("fetched_at").alias("t")).orderBy("t").collect()]
+    docs.union(docs.limit(40)).where(F.col("crawl_id").isin(order[:3])).write.parquet(str(tmp_path / "early/recrawls.parquet"))
+    keys, known_later = ["crawl_id", "game_id", "api_team_id"], ["won", "unit_profit"]
+    full, early = (modelling.paper_trading(spark, folder, str(tmp_path / name)).toPandas().set_index(keys).sort_index()
+                   for folder, name in ((sf001, "a"), (str(tmp_path / "early"), "b")))
+    assert full.index.is_unique and len(early) > 0
+    seen = full[full.index.get_level_values("crawl_id").isin(order[:3])]
+    pd.testing.assert_frame_equal(seen.drop(columns=known_later), early.drop(columns=known_later))
+    assert seen.won.notna().sum() >= early.won.notna().sum()
+    until = docs.groupBy("crawl_id").agg(F.max("fetched_at").alias("t")).toPandas().set_index("crawl_id").t
+    assert (full.game_date.to_numpy() > until[full.index.get_level_values("crawl_id")].to_numpy()).all()
+    settled = full[full.won.notna()]
+    np.testing.assert_allclose(settled.unit_profit, np.where(settled.won.astype(bool), settled.payout_mult, -1))
+    totals = spark.read.parquet(str(tmp_path / "a/totals")).toPandas().set_index("crawl_id")
+    assert totals.bets.to_dict() == full[full.recommended].groupby("crawl_id").size().to_dict()
