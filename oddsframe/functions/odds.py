@@ -24,9 +24,6 @@ ODDS_BANDS = [
 COARSE_BANDS = [(-200.0, "Heavy Favorite"), (0.0, "Favorite"), (200.0, "Underdog")]
 COARSE_TOP = "Heavy Underdog"
 
-#: Price of a standard spread bet: risk 110 to win 100.
-STANDARD_PRICE = -110.0
-
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -88,12 +85,6 @@ def kelly_fraction(p, b) -> Column:
     return F.try_divide(bc * pc - (F.lit(1.0) - pc), bc)
 
 
-def band_table(spark):
-    """The ten bands as a small DataFrame (odds_band, odds_category)."""
-    rows = [(i, label) for i, (_, _, label) in enumerate(ODDS_BANDS, start=1)]
-    return spark.createDataFrame(rows, "odds_band int, odds_category string")
-
-
 def implied_probability(odds) -> Column:
     """Win probability implied by American odds: |o| / (|o| + 100) for favourites, 100 / (o + 100) for underdogs.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from oddsframe.operators.joins import broadcast_if_small
 from oddsframe.operators.ledger import INITIAL_BANKROLL
 from oddsframe.operators.segmented import running_sum
 
@@ -41,7 +42,7 @@ def open_stakes(bets: DataFrame, states: DataFrame, initial: float = INITIAL_BAN
     peaks = states.groupBy(*keys).agg(
         F.max("open_bets").alias("peak_bets"), F.max("open_stake").alias("peak_stake"),
         F.min(F.lit(initial) + F.col("settled") - F.col("open_stake")).alias("free"))
-    at = states.join(peaks.select(*keys, "peak_stake"), keys).where(
+    at = states.join(broadcast_if_small(peaks.select(*keys, "peak_stake")), keys).where(
         (F.col("peak_stake") > CENT_DUST) & (F.col("open_stake") > F.col("peak_stake") - CENT_DUST)).groupBy(*keys).agg(F.min("at").alias("peak_at"))
     ledgers = bets.groupBy(*keys).agg(F.count("*").alias("bets"))
     return ledgers.join(peaks, keys, "left").join(at, keys, "left").select(

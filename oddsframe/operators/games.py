@@ -10,12 +10,6 @@ from oddsframe.operators.joins import broadcast_if_small
 from oddsframe.operators.movement import movement_features
 
 
-def select_existing(df: DataFrame, columns) -> DataFrame:
-    """Ordered projection that skips columns the frame does not have."""
-    have = set(df.columns)
-    return df.select(*[c for c in columns if c in have])
-
-
 def chosen_rows(team_games: DataFrame) -> DataFrame:
     """One whole row per non-null game_id: the home perspective if present, else the lowest team id.
 
@@ -138,24 +132,20 @@ def distinct_game_ids(team_games: DataFrame) -> DataFrame:
 def collection_summary(teams: DataFrame, team_games: DataFrame, ticks: DataFrame) -> DataFrame:
     """One row of table sizes, distinct games and teams, and rows per listed team.
 
-    The three tables are tagged and unioned into one narrow stream, then reduced
-    by a single aggregate, so there is one pass and no join.
+    The three tables are tagged, unioned and counted per id, so that only one row for each id remains to be told apart.
     """
-    tagged = (teams.select(F.lit(0).alias("_src"), F.lit(None).cast("string").alias("_game"),
-                           F.lit(None).cast("string").alias("_team"))
-              .unionByName(team_games.select(F.lit(1).alias("_src"), F.col("game_id").alias("_game"),
-                                             F.col("api_team_id").alias("_team")))
-              .unionByName(ticks.select(F.lit(2).alias("_src"), F.col("game_id").alias("_game"),
-                                        F.lit(None).cast("string").alias("_team"))))
+    none = F.lit(None).cast("string")
+    tagged = (teams.select(F.lit(0).alias("_src"), none.alias("_game"), none.alias("_team"))
+              .unionByName(team_games.select(F.lit(1).alias("_src"), F.col("game_id").alias("_game"), F.col("api_team_id").alias("_team")))
+              .unionByName(ticks.select(F.lit(2).alias("_src"), F.col("game_id").alias("_game"), none.alias("_team"))))
+    counts = tagged.groupBy("_src", "_game", "_team").agg(F.count(F.lit(1)).alias("_n"))
     src = F.col("_src")
-    agg = tagged.agg(
-        F.count_if(src == 0).alias("teams_rows"),
-        F.count_if(src == 1).alias("team_game_rows"),
-        F.count_if(src == 2).alias("tick_rows"),
+    agg = counts.agg(
+        *[F.coalesce(F.sum(F.when(src == i, F.col("_n"))), F.lit(0)).alias(name)
+          for i, name in enumerate(("teams_rows", "team_game_rows", "tick_rows"))],
         F.count_distinct(F.when(src == 1, F.col("_game"))).alias("unique_games"),
         F.count_distinct(F.when(src == 1, F.col("_team"))).alias("teams_seen"),
-        F.count_distinct(F.when(src == 2, F.col("_game"))).alias("tick_games"),
-    )
+        F.count_if((src == 2) & F.col("_game").isNotNull()).alias("tick_games"))
     return agg.select(
         F.col("teams_rows").cast("long"), F.col("team_game_rows").cast("long"), F.col("tick_rows").cast("long"),
         F.col("unique_games").cast("long"), F.col("teams_seen").cast("long"), F.col("tick_games").cast("long"),

@@ -93,65 +93,61 @@ def _corr(a: str, b: str) -> tuple[Column, Column]:
     return corr, n
 
 
-def _pair_sums(shift: list[float], p: int):
-    """Per-partition pairwise sums over rows where both columns are present (numpy on Arrow batches)."""
+def _pair_sums(p: int):
+    """Per partition and pair of columns: rows with both values, their means, and sums of products around those means."""
     import numpy as np
     import pandas as pd
 
     def run(batches):
-        acc, low, high = None, np.full((p, p), np.inf), np.full((p, p), -np.inf)
+        shift, acc, low, high = np.full(p, np.nan), np.zeros((6, p, p)), np.full((p, p), np.inf), np.full((p, p), -np.inf)
         for pdf in batches:
             x = pdf.to_numpy(dtype="float64", na_value=np.nan)
             m = ~np.isnan(x)
-            z = np.where(m, x - np.asarray(shift, dtype="float64"), 0.0)
-            mf = m.astype("float64")
-            part = np.stack([mf.T @ mf, z.T @ mf, mf.T @ z, (z * z).T @ mf, mf.T @ (z * z), z.T @ z])
-            acc = part if acc is None else acc + part
+            # Each column is shifted by its first value, so that large values with little spread keep their digits.
+            first = np.where(m.any(0), x[m.argmax(0), np.arange(p)], np.nan) if len(x) else shift
+            shift = np.where(np.isnan(shift), first, shift)
+            z, mf = np.where(m, x - shift, 0.0), m.astype("float64")
+            acc += np.stack([mf.T @ mf, z.T @ mf, mf.T @ z, (z * z).T @ mf, mf.T @ (z * z), z.T @ z])
             for j in range(p):  # range of every column over the rows where column j is present
                 both = m & m[:, j:j + 1]
                 low[:, j] = np.minimum(low[:, j], np.where(both, x, np.inf).min(0, initial=np.inf))
                 high[:, j] = np.maximum(high[:, j], np.where(both, x, -np.inf).max(0, initial=-np.inf))
-        if acc is None:
-            return
-        i, j = np.meshgrid(np.arange(p), np.arange(p), indexing="ij")
-        yield pd.DataFrame({"i": i.ravel(), "j": j.ravel(), "n": acc[0].ravel(), "sx": acc[1].ravel(),
-                            "sy": acc[2].ravel(), "sxx": acc[3].ravel(), "syy": acc[4].ravel(),
-                            "sxy": acc[5].ravel(), "lx": low.ravel(), "hx": high.ravel(), "ly": low.T.ravel(),
-                            "hy": high.T.ravel()})
+        n, sx, sy, sxx, syy, sxy = acc
+        i, j = np.nonzero(n)
+        n, sx, sy = n[i, j], sx[i, j], sy[i, j]
+        yield pd.DataFrame({"i": i, "j": j, "n": n, "mx": shift[i] + sx / n, "my": shift[j] + sy / n, "sxx": sxx[i, j] - sx * sx / n,
+                            "syy": syy[i, j] - sy * sy / n, "sxy": sxy[i, j] - sx * sy / n, "lx": low[i, j], "hx": high[i, j],
+                            "ly": low[j, i], "hy": high[j, i]})
     return run
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Pearson correlation of every ordered column pair on pairwise-complete rows.
 
-    Each partition reduces its rows to six p x p sum matrices with numpy
-    (pair counts and sums of x, y, x^2, y^2 and xy over rows where both values
-    are present), values shifted by the column minimum.  A column that
-    is constant over a pair's rows has no correlation there, which its range shows exactly.  Only p^2 rows per partition are shuffled and
-    summed; the work is one scan and grows with rows times p^2 in vectorised
-    code, never with pairs of rows.
+    One read: each partition reduces its rows with numpy to means and centred sums of every pair, which are then merged; only
+    these are shuffled, at most p^2 rows from a partition.  A column that is constant over a pair's rows has no correlation
+    there, which its range shows exactly.
     """
     cols = list(columns) if columns is not None else correlation_columns(df)
-    p = len(cols)
-    mins = df.agg(*[F.min(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(cols)]).first()
-    shift = [float(mins[f"m{i}"]) if mins[f"m{i}"] is not None else 0.0 for i in range(p)]
     values = df.select(*[F.col(c).cast("double").alias(f"v{i}") for i, c in enumerate(cols)])
-    schema = "i int, j int, n double, sx double, sy double, sxx double, syy double, sxy double, "
-    schema += "lx double, hx double, ly double, hy double"
-    sums = (values.mapInPandas(_pair_sums(shift, p), schema)
-            .groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")],
-                                    *[F.min(c).alias(c) for c in ("lx", "ly")], *[F.max(c).alias(c) for c in ("hx", "hy")]))
-    n = F.col("n")
-    vx = n * F.col("sxx") - F.col("sx") * F.col("sx")
-    vy = n * F.col("syy") - F.col("sy") * F.col("sy")
-    cov = n * F.col("sxy") - F.col("sx") * F.col("sy")
+    numbers = ["n", "mx", "my", "sxx", "syy", "sxy"]
+    parts = values.mapInPandas(_pair_sums(len(cols)), "i int, j int, " + ", ".join(f"{c} double" for c in [*numbers, "lx", "hx", "ly", "hy"]))
+    merged = parts.groupBy("i", "j").agg(
+        F.sum("n").alias("n"), (F.sum(F.col("n") * F.col("mx")) / F.sum("n")).alias("x"), (F.sum(F.col("n") * F.col("my")) / F.sum("n")).alias("y"),
+        F.collect_list(F.struct(*numbers)).alias("parts"), *[F.min(c).alias(c) for c in ("lx", "ly")], *[F.max(c).alias(c) for c in ("hx", "hy")])
+
+    def total(within: str, a: str, b: str) -> Column:
+        """Sum of products around the overall means: what each part has within, and how far its own means lie off."""
+        return F.aggregate("parts", F.lit(0.0), lambda s, q: s + q[within] + q["n"] * (q[f"m{a}"] - F.col(a)) * (q[f"m{b}"] - F.col(b)))
+
+    sums = merged.select("i", "j", "n", "lx", "hx", "ly", "hy", total("sxx", "x", "x").alias("vx"), total("syy", "y", "y").alias("vy"),
+                         total("sxy", "x", "y").alias("cov"))
     # Rounding can push |corr| a hair past 1; clamp defined values only (greatest/least skip nulls).
-    raw = cov / F.sqrt(vx * vy)
-    corr = F.when((n >= 2) & (F.col("hx") > F.col("lx")) & (F.col("hy") > F.col("ly")) & (vx > 0) & (vy > 0),
-                  F.least(F.greatest(raw, F.lit(-1.0)), F.lit(1.0)))
-    names = F.array(*[F.lit(c) for c in cols])
-    return sums.select(F.element_at(names, F.col("i") + 1).alias("col_a"), F.element_at(names, F.col("j") + 1).alias("col_b"),
-                       corr.alias("corr"), n.cast("long").alias("n"))
+    defined = (F.col("n") >= 2) & (F.col("hx") > F.col("lx")) & (F.col("hy") > F.col("ly")) & (F.col("vx") > 0) & (F.col("vy") > 0)
+    corr = F.when(defined, F.least(F.greatest(F.col("cov") / F.sqrt("vx") / F.sqrt("vy"), F.lit(-1.0)), F.lit(1.0)))
+    names = df.sparkSession.createDataFrame([(i, j, a, b) for i, a in enumerate(cols) for j, b in enumerate(cols)],
+                                            "i int, j int, col_a string, col_b string")
+    return names.join(sums, ["i", "j"], "left").select("col_a", "col_b", corr.alias("corr"), F.coalesce("n", F.lit(0)).cast("long").alias("n"))
 
 
 def target_correlation(df: DataFrame, target: str = "this_team_covered", columns: Sequence[str] | None = None) -> DataFrame:

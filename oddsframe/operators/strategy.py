@@ -491,16 +491,13 @@ def probability_calibration(strategy: DataFrame, group: str = "model") -> DataFr
 
 def strategy_comparison(strategy: DataFrame, team_games: DataFrame, movement: DataFrame) -> DataFrame:
     """Per model: return of backing every favoured team, only very likely winners, and teams the market moved away from."""
-    def implied(price: Column) -> Column:
-        return F.when(price > 0, 100 / (price + 100)).when(price < 0, F.abs(price) / (F.abs(price) + 100))
-
     def own(column: str) -> Column:
         return F.when(F.col("home") == 1, F.col(column.format("home"))).when(F.col("away") == 1, F.col(column.format("away")))
 
     # Strategy rows only match teams with a single distinct row, so the maximum is that row's value.
     sides = team_games.groupBy("game_id", F.col("api_team_id").alias("team_id")).agg(
         F.max("is_home").alias("home"), F.max("is_away").alias("away"))
-    moved = sides.join(movement, "game_id").where(implied(own("end_{}_odds")) < implied(own("start_{}_odds"))).select(
+    moved = sides.join(movement, "game_id").where(fo.implied_probability(own("end_{}_odds")) < fo.implied_probability(own("start_{}_odds"))).select(
         "game_id", "team_id", F.lit(True).alias("moved_away"))
     used = F.array_compact(F.array(F.when(F.col("predicted_prob") >= 0.5, "standard"),
                                    F.when(F.col("predicted_prob") >= 0.75, "high_confidence"),

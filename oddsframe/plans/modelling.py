@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+import random
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.functions import array_to_vector
@@ -239,10 +241,8 @@ def tree_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
 def permutation_importance(spark: SparkSession, tables_dir: str, repeats: int = 10, seed: int = 42) -> DataFrame:
     """Mean and deviation of the accuracy lost when one feature is shuffled across test rows.
 
-    Every (feature, repeat) permutation is scored in one distributed pass: each
-    test row is fanned out to the 26 x repeats pairs, its donor row is the row
-    holding the same rank in a seeded hash order (a range-chunked rank per
-    pair), and the donor's z-scored value replaces the feature.
+    Every (feature, repeat) shuffle is scored in one pass.  A row's value goes to the row whose number a formula gives, which
+    reaches each row once, so no copy of the rows is sorted and only single values are moved.
     """
     prepared = _prepared(spark, tables_dir)
     models = _all_models(prepared)
@@ -252,27 +252,36 @@ def permutation_importance(spark: SparkSession, tables_dir: str, repeats: int =
     z = best.scaler.z_array(test)
     base = row_index(test.select("game_id", "api_team_id", "target", z.alias("_z")),
                      [F.col("game_id"), F.col("api_team_id"), F.col("target"), F.col("_z")], name="_i")
+    base = write_table(base, f"{output_dir(spark, None, 'permutation_importance')}/rows")
     base_scored = best.model.transform(base.withColumn("features", array_to_vector("_z")))
-    baseline = base_scored.agg(F.avg((F.col("prediction") == F.col("target")).cast("double")).alias("b")).first()["b"]
-
-    pairs = F.array(*[F.struct(F.lit(j).alias("fi"), F.lit(r).alias("rep"))
-                      for j in range(len(FEATURES)) for r in range(repeats)])
-    fanned = base.select("_i", "target", "_z", F.explode(pairs).alias("p")).select("*", "p.fi", "p.rep").drop("p")
-    ranked = row_index(fanned, [F.xxhash64(F.lit(seed), F.col("fi"), F.col("rep"), F.col("_i")), F.col("_i")],
-                       name="_src", keys=["fi", "rep"])
-    donors = base.select(F.col("_i").alias("_src"), F.col("_z").alias("_dz"))
-    joined = ranked.join(donors, on="_src", how="inner")
-    swapped = joined.withColumn(
-        "features", array_to_vector(F.transform("_z", lambda x, j: F.when(j == F.col("fi"),
-                                                                            F.element_at("_dz", j + 1)).otherwise(x))))
+    first = base_scored.agg(F.avg((F.col("prediction") == F.col("target")).cast("double")).alias("b"), F.count("*").alias("n")).first()
+
+    shuffles = shuffle_steps(first["n"], len(FEATURES) * repeats, seed)
+    moves = F.array(*[F.struct(F.lit(k // repeats).alias("fi"), F.lit(k % repeats).alias("rep"), F.lit(step).cast("long").alias("step"),
+                               F.lit(start).cast("long").alias("start")) for k, (step, start) in enumerate(shuffles)])
+    moved = base.select("_i", "_z", F.explode(moves).alias("m")).select(
+        ((F.col("_i") * F.col("m.step") + F.col("m.start")) % max(first["n"], 1)).alias("_i"), "m.fi", "m.rep",
+        F.get("_z", F.col("m.fi")).alias("_value"))
+    swapped = moved.join(base.select("_i", "target", "_z"), "_i").withColumn("features", array_to_vector(
+        F.transform("_z", lambda x, j: F.when(j == F.col("fi"), F.col("_value")).otherwise(x))))
     per_rep = (best.model.transform(swapped)
                .groupBy("fi", "rep").agg(F.avg((F.col("prediction") == F.col("target")).cast("double")).alias("acc")))
-    drop = per_rep.withColumn("loss", F.lit(baseline) - F.col("acc"))
+    drop = per_rep.withColumn("loss", F.lit(first["b"]) - F.col("acc"))
     agg = drop.groupBy("fi").agg(F.avg("loss").alias("importance_mean"), F.stddev_pop("loss").alias("importance_std"))
     names = spark.createDataFrame(list(enumerate(FEATURES)), "fi int, feature string")
     return names.join(agg, on="fi", how="left").select("feature", "importance_mean", "importance_std")
 
 
+def shuffle_steps(n: int, count: int, seed: int) -> list[tuple[int, int]]:
+    """``count`` ways (step, start) to send row i of n to row (i * step + start) % n so that every row is reached once."""
+    draw, found = random.Random(seed), []
+    while len(found) < count:
+        step = draw.randrange(1, max(2, min(n, 1 << 31)))
+        if math.gcd(step, n) == 1:  # else some rows would be reached twice
+            found.append((step, draw.randrange(max(n, 1))))
+    return found
+
+
 def training_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole modelling job: features, preparation, three fits, selection, then strategy analysis of the best
     model's scored test rows joined back to their market prices: threshold sweep, Kelly sizing, the bets at the

@@ -106,12 +106,6 @@ LABEL_COLUMNS = [
     "this_team_covered",
 ]
 
-#: Post-game columns that would leak the result into a model, with the target spared by the caller.
-LEAKAGE_COLUMNS = [
-    "home_score", "away_score", "api_team_score", "opponent_score", "home_winner", "away_winner", "moneylineWinner",
-    "spreadWinner", "totalResult", "home_team_won", "away_team_won", "over_hit", "under_hit", "home_covered_spread",
-]
-
 #: Model inputs: nine market columns, the thirteen movement features and four calendar parts.
 MARKET_FEATURES = ["spread", "overOdds", "underOdds", "totalLine", "moneyLineOdds", "spreadOdds", "is_home", "is_away",
                    "api_team_id_num"]

@@ -49,11 +49,6 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/oddsframe/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can open the path."""
-    return path[5:] if path.startswith("file:") else path
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the cluster file system."""
     jvm = spark._jvm
@@ -62,4 +57,4 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-__all__ = ["get_session", "checkpoint_root", "work_dir", "local_path", "exists"]
+__all__ = ["get_session", "checkpoint_root", "work_dir", "exists"]

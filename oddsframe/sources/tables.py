@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLE_NAMES = ("teams", "providers", "team_games", "line_ticks", "picks", "landed_docs")
-
 
 def table_path(root: str, name: str) -> str:
     """Location of one table below a tables folder."""
@@ -15,8 +13,3 @@ def table_path(root: str, name: str) -> str:
 def load(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table; Catalyst prunes columns and pushes filters into the scan."""
     return spark.read.parquet(table_path(root, name))
-
-
-def load_all(spark: SparkSession, root: str, names=TABLE_NAMES) -> dict[str, DataFrame]:
-    """Read several tables into a name -> DataFrame mapping."""
-    return {n: load(spark, root, n) for n in names}

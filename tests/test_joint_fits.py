@@ -229,3 +229,10 @@ def test_paper_trading_never_looks_ahead(spark, sf001, tmp_path):
     np.testing.assert_allclose(settled.unit_profit, np.where(settled.won.astype(bool), settled.payout_mult, -1))
     totals = spark.read.parquet(str(tmp_path / "a/totals")).toPandas().set_index("crawl_id")
     assert totals.bets.to_dict() == full[full.recommended].groupby("crawl_id").size().to_dict()
+
+
+def test_shuffles_reach_every_row_once():
+    for n in (1, 2, 12, 97, 1000):
+        for step, start in modelling.shuffle_steps(n, 20, 1):
+            assert sorted((i * step + start) % n for i in range(n)) == list(range(n))
+    assert len(set(modelling.shuffle_steps(1000, 20, 1))) == 20 and len(modelling.shuffle_steps(0, 3, 1)) == 3
