@@ -372,11 +372,12 @@ def next_bets(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
     return spark.createDataFrame([], BET_SCHEMA) if bets is None else bets
 
 
-def paper_trading(spark: SparkSession, tables_dir: str, out_dir: str | None = None, parallel: int = 3) -> DataFrame:
+def paper_trading(spark: SparkSession, tables_dir: str, out_dir: str | None = None, parallel: int = 1) -> DataFrame:
     """Replay the crawls as they came: after each, learn from the games known by then, bet on open ones, and settle with later results.
 
     A crawl sees its own odds pages and all other documents fetched until then.  Written below ``out_dir``: each crawl's tables,
-    ``recommended`` bets by crawl, and ``totals`` with their number, wins and return.
+    ``recommended`` bets by crawl, and ``totals`` with their number, wins and return.  More crawls in ``parallel`` take less time
+    and more of the driver's memory.
     """
     base = output_dir(spark, out_dir, "paper_trading")
     docs = load(spark, tables_dir, "recrawls")
