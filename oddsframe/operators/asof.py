@@ -14,25 +14,26 @@ def last_known(asked: DataFrame, known: DataFrame, key: str, asked_at: str, know
     """For every different (``key``, ``asked_at``): the greatest value each state had taken by then.
 
     ``states`` are expressions over ``known``: structs that start with its time, so the greatest is the last, or null.
-    Rows at the same moment are reduced to one before they meet, and time is cut into stretches.  A stretch is ordered
-    on its own, and starts with the last state of the stretches before it.  So a key with most of the rows is dealt to
-    many tasks.  Rows of ``asked`` without a time get no state.
+    Time is cut into stretches, and both tables are dealt by key and stretch once.  A stretch is ordered on its own, and
+    starts with the last state of the stretches before it.  So a key with most of the rows is dealt to many tasks.  Rows
+    of ``asked`` without a time get no state.
     """
     names = list(states)
 
-    def timed(df: DataFrame, at: str, values: list[Column]) -> DataFrame:
-        part = F.floor(F.unix_timestamp(at) / stretch).alias("stretch")
-        rows = df.where(F.col(at).isNotNull()).select(F.col(key).alias("key"), part, F.col(at).alias("at"), *values)
-        return rows.groupBy("key", "stretch", "at").agg(*[F.max(n).alias(n) for n in names])
+    def timed(df: DataFrame, at: str, values: list[Column], question: int) -> DataFrame:
+        rows = df.select(F.col(key).alias("key"), F.floor(F.unix_timestamp(at) / stretch).alias("stretch"), F.col(at).alias("at"),
+                         F.lit(question).alias("asked"), *values)
+        return rows.where("key is not null and stretch is not null and at is not null")
 
-    moments = timed(known, known_at, [e.alias(n) for n, e in states.items()])
+    moments = timed(known, known_at, [e.alias(n) for n, e in states.items()], 0)
     empty = [F.lit(None).cast(moments.schema[n].dataType).alias(n) for n in names]
-    questions = timed(asked, asked_at, empty)
-    both = moments.withColumn("asked", F.lit(0)).unionByName(questions.withColumn("asked", F.lit(1)))
+    both = moments.unionByName(timed(asked, asked_at, empty, 1)).repartition("key", "stretch")
     before = Window.partitionBy("key").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
-    carried = both.groupBy("key", "stretch").agg(F.max("asked").alias("used"), *[F.max(n).alias(n) for n in names]).select(
-        "key", "stretch", "used", *[F.max(n).over(before).alias(f"before_{n}") for n in names]).where("used = 1")
+    # Both uses of the dealt rows take the same columns and rows, so that Spark deals them only once.
+    last_asked = F.max(F.when(F.col("asked") == 1, F.col("at"))).alias("used")
+    carried = both.groupBy("key", "stretch").agg(last_asked, *[F.max(n).alias(n) for n in names]).select(
+        "key", "stretch", "used", *[F.max(n).over(before).alias(f"before_{n}") for n in names]).where("used is not null")
     upto = Window.partitionBy("key", "stretch").orderBy("at", "asked").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     within = both.join(carried.drop("used"), ["key", "stretch"]).select(
-        "key", "at", "asked", *[F.greatest(F.max(n).over(upto), f"before_{n}").alias(n) for n in names])
-    return within.where("asked = 1").select(F.col("key").alias(key), F.col("at").alias(asked_at), *names)
+        "key", "stretch", "at", "asked", *[F.greatest(F.max(n).over(upto), f"before_{n}").alias(n) for n in names])
+    return within.where("asked = 1").dropDuplicates(["key", "stretch", "at"]).select(F.col("key").alias(key), F.col("at").alias(asked_at), *names)

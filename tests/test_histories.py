@@ -32,6 +32,15 @@ def test_last_known_with_one_game_holding_most_ticks(spark):
         assert (None if r["last"] is None else r["last"]["seq"]) == (before.seq.iloc[-1] if len(before) else None)
 
 
+def test_last_known_deals_the_ticks_once(spark):
+    known = spark.range(3000).selectExpr("id % 7 as game", "timestamp_seconds(id * 60) as at", "id as price")
+    asked = spark.range(500).selectExpr("id % 7 as game", "timestamp_seconds(id * 400) as when")
+    got = last_known(asked, known, "game", "when", "at", {"last": F.struct("at", "price")})
+    assert len(got.collect()) == 500
+    plan = got._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("REPARTITION_BY_COL") == 1 + plan.count("ReusedExchange") == 2
+
+
 def test_picks_at_the_price_when_placed(spark, sf001, tmp_path):
     got = betting.placed_price_backtest(spark, sf001, str(tmp_path)).toPandas().set_index("pick_id")
     read = lambda name: pd.read_parquet(f"{sf001}/{name}.parquet")
