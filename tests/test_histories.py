@@ -120,6 +120,13 @@ def test_exports_read_back_unchanged(spark, sf001, tmp_path):
     assert all(r.matches and r.n_rows > 0 for r in report.values())
 
 
+def test_large_exports_take_several_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csvio, "FILE_ROWS", 10)
+    path = str(tmp_path / "numbers")
+    assert csvio.checked_export(spark.range(0, 95, 1, 1), path) == (95, 1, True)
+    assert len(spark.read.text(path).inputFiles()) == 10
+
+
 def test_export_of_awkward_text(spark, tmp_path):
     # Made up for the test.
     texts = ["a,b", 'say "hi"', '"', "two\nlines", "cr\r\nlf", " outer ", "back\\slash", "\\", "é ü 数", "", None, "'", "#x", "null", "\t", 'x\\"y']
