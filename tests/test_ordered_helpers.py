@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from oddsframe.operators.segmented import ordered_neighbors, row_index, running_sum, split_hot_keys
+from oddsframe.operators.segmented import HOT_KEY_MIN_ROWS_CONF, ordered_neighbors, row_index, running_sum, split_hot_keys
 
 
 def _frame(spark, seed=7):
@@ -25,6 +25,16 @@ def test_hot_key_is_split(spark):
     assert cold.count() + hot.count() == sdf.count()
 
 
+def test_rows_ordered_by_one_task_are_dealt_to_many(spark):
+    spark.conf.set(HOT_KEY_MIN_ROWS_CONF, "1000000")
+    try:
+        out = row_index(spark.range(50_000), [F.col("id").desc()])
+        assert out.where("id + row_index != 49999").isEmpty() and out.count() == 50_000
+        assert out.select(F.spark_partition_id()).distinct().count() == 3
+    finally:
+        spark.conf.set(HOT_KEY_MIN_ROWS_CONF, "0")
+
+
 def test_running_sum_matches_cumsum(spark):
     pdf, sdf = _frame(spark)
     out = running_sum(sdf, ["k"], [F.col("t"), F.col("s")], {"c": F.lit(1).cast("long")}, partitions=8).toPandas()
