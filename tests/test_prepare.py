@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from oddsframe.operators import prepare as pp
 from oddsframe.operators.sums import upto_medians
+from oddsframe.plans import modelling
 
 
 def test_sparse_row_limit(spark):
@@ -22,6 +23,13 @@ def test_exact_median_even_count(spark):
     assert sorted(x["x"] for x in filled.collect()) == [1.0, 2.0, 2.5, 3.0, 10.0]
 
 
+def test_medians_do_not_join_the_ticks_again(spark, sf001, monkeypatch):
+    files, medians = [], pp.upto_medians
+    monkeypatch.setattr(pp, "upto_medians", lambda df, *rest: files.append(df.inputFiles()) or medians(df, *rest))
+    assert modelling.impute_median(spark, sf001).count() == 26
+    assert len(files) == 1 and files[0] and not any("line_ticks" in name for name in files[0])
+
+
 def test_chronological_split_sizes(spark):
     df = spark.range(11).withColumn("t", F.col("id") * 3)
     out = pp.chronological_split(df, [F.col("t")], 0.2)
