@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from oddsframe import schemas
 from oddsframe.operators import metrics as om
 from oddsframe.operators import models as md
-from oddsframe.operators import trees
+from oddsframe.operators import logistic, trees
 from oddsframe.operators.logistic import Fit, LogisticFits
 from oddsframe.operators.sums import upto_medians
 from oddsframe.plans import modelling
@@ -52,6 +52,15 @@ def test_medians_before_each_cut(spark):
     assert np.isnan(upto_medians(spark.createDataFrame(pdf).limit(0), ["a"])).all()
 
 
+def test_finished_regressions_leave_the_passes(spark, monkeypatch):
+    lengths, summed = [], logistic.summed
+    monkeypatch.setattr(logistic, "summed", lambda rows, function, length: lengths.append(length) or summed(rows, function, length))
+    rows = spark.createDataFrame(made_up_games(800)).replace(float("nan"), None)
+    LogisticFits(rows, [Fit(1, 1e-9), Fit(4, 100.0, 0.5)], list("abcde"), "target", "block")
+    steps = lengths[2:]  # after the two passes for means and scales
+    assert steps == sorted(steps, reverse=True) and steps[-1] == steps[0] / 2
+
+
 def test_regressions_equal_single_fits(spark):
     pdf = made_up_games(800)
     fits = [Fit(1, 0.1), Fit(3, 0.1), Fit(3, 10.0, balanced=True), Fit(4, 0.05, 1.0), Fit(4, 0.1, 0.5)]
