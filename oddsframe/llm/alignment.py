@@ -41,7 +41,7 @@ class PieceEncoder(Encoder):
             raise ValueError("pieces that hold a blank after other characters can't be looked up word by word")
         self.bytes = [bytes([int(n[3:5], 16)]) if self.pieces.is_byte(i) else n.replace("▁", " ").encode()
                       for i, n in enumerate(names)]
-        self.words: dict[str, bytes] = {}
+        self.words, self.older = {}, {}
 
     def _ids(self, text: str) -> bytes:
         ids = self.pieces.encode(text[1:], num_threads=1) if text else []

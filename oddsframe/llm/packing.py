@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from oddsframe.llm.tables import stored
+from oddsframe.llm.tables import stored, text_parts
 
 SEQUENCE_TOKENS = 1024
 #: Id written after each document's last token.
@@ -24,10 +24,8 @@ END_ID = 0
 END_OF_TEXT = "<|endoftext|>"
 #: Column generation stops once the sequences are within this share of the lower bound.
 GAP = 0.0005
-#: Encoded words remembered by one Python worker.
-CACHED_WORDS = 1_000_000
-#: Characters of text whose pieces are held at once.
-BATCH_CHARS = 4_000_000
+#: About how many encoded words one Python worker remembers.
+CACHED_WORDS = 300_000
 #: How the vocabulary splits a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A blank before other white space, or at the end, joins it in one token; such texts are encoded whole.
@@ -37,6 +35,9 @@ UNSAFE_BLANK = re.compile(r" (?=\s|$)")
 class Encoder:
     """Byte-level BPE ids of whole texts, with the ids of each word looked up after its first use.
 
+    Words live in two halves: once the newer half is full it becomes the older one, from which words still in use are taken
+    over, so rare words are forgotten and frequent ones are not encoded again.
+
     The vocabulary's split pattern never joins a word with what stands before its single leading
     blank, so a text can be encoded word by word with the same result.  The string ``end``, if given,
     is one token with the first free id; otherwise strings of special tokens are ordinary text.
@@ -49,18 +50,22 @@ class Encoder:
             tokens = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=tokens,
                                           special_tokens={end: len(tokens)} if end else {})
+        self.end = end
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> bytes:
-        return array("I", self.encoding.encode(text, allowed_special="all", disallowed_special=())).tobytes()
+        if self.end and self.end in text:
+            return array("I", self.encoding.encode(text, allowed_special="all")).tobytes()
+        return array("I", self.encoding.encode_ordinary(text)).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
         split = [None if UNSAFE_BLANK.search(t) else t.split(" ") for t in texts]
-        if len(self.words) > self.cached_words:
-            self.words.clear()
+        if len(self.words) > self.cached_words // 2:
+            self.words, self.older = {}, self.words
         for word in set().union(*(p[1:] for p in split if p)) - self.words.keys():
-            self.words[word] = self._ids(" " + word)
+            self.words[word] = self.older.get(word) or self._ids(" " + word)
         known = self.words.__getitem__
         return [self._ids(t) if p is None else self._ids(p[0]) + b"".join(map(known, p[1:])) for t, p in zip(texts, split)]
 
@@ -88,15 +93,9 @@ def document_pieces(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, part, ranks = encoder(tokenizer), TaskContext.get().partitionId(), [0] * (size + 1)
         for batch in batches:
-            doc_ids, texts = batch.column("doc_id").to_pylist(), [t or "" for t in batch.column("text").to_pylist()]
-            at = 0
-            while at < len(texts):
-                to, chars = at, 0
-                while to < len(texts) and (to == at or chars + len(texts[to]) < BATCH_CHARS):
-                    chars += len(texts[to])
-                    to += 1
+            for texts in text_parts(batch):
                 rows = []
-                for doc_id, ids in zip(doc_ids[at:to], words.encode(texts[at:to])):
+                for doc_id, ids in zip(texts.column("doc_id").to_pylist(), words.encode([t or "" for t in texts.column("text").to_pylist()])):
                     ids += end
                     total = len(ids) // 4
                     for start in range(0, total, size):
@@ -104,7 +103,6 @@ def document_pieces(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS
                         rows.append((doc_id, start, n, total, part, ranks[n], ids[4 * start:4 * (start + n)]))
                         ranks[n] += 1
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
-                at = to
 
     return stored(docs.select("doc_id", "text").mapInArrow(run, schema), "pieces")
 

@@ -44,6 +44,18 @@ def test_packing_keeps_every_id(spark):
     assert rows.groupby("sequence_id").length.sum().max() <= 1024
 
 
+def test_frequent_words_are_encoded_once_while_rare_ones_are_forgotten(monkeypatch):
+    coder = packing.Encoder(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
+    plain, encoded = coder._ids, []
+    monkeypatch.setattr(coder, "_ids", lambda text: encoded.append(text) or plain(text))
+    coder.cached_words = 20
+    for i in range(30):
+        text = "so often " + " ".join(f"rare{i}x{k}" for k in range(5))
+        assert coder.encode([text]) == [plain(text)]
+        assert len(coder.words) + len(coder.older) <= 32
+    assert encoded.count(" often") == 1
+
+
 def test_patterns_cover_demand_with_little_padding(spark):
     demand = np.random.default_rng(3).integers(0, 60, 1025)
     demand[0] = 0
