@@ -49,6 +49,31 @@ def test_incremental_collection_resumes(spark, tmp_path, sf001):
     assert_same_rows(ingest.read_collected(spark, out, "line_ticks"), full_ticks.toPandas(), check_schema=False)
 
 
+def test_many_crawls_are_collected_together(spark, tmp_path, sf001, monkeypatch):
+    # Made-up crawls: later ones fetch most pages again, some of them without success.
+    docs = load(spark, sf001, "landed_docs")
+    part, crawls = F.pmod(F.xxhash64("url"), F.lit(5)), None
+    for i in range(4):
+        crawl = docs.where(part != i).withColumns({
+            "crawl_id": F.lit(f"crawl-{i}"), "fetched_at": F.col("fetched_at") + F.expr(f"interval {i} days"),
+            "status": F.when(part == i + 1, 500).otherwise(F.col("status")).cast(docs.schema["status"].dataType)})
+        crawls = crawl if crawls is None else crawls.unionByName(crawl)
+    src, builds, build = str(tmp_path / "tables"), [], landed.build_team_games
+    crawls.write.parquet(f"{src}/landed_docs.parquet")
+    monkeypatch.setattr(landed, "build_team_games", lambda *args: builds.append(args) or build(*args))
+    got = ingest.incremental_collection(spark, src, str(tmp_path / "out")).collect()
+    assert len(got) == 4 and len(builds) == 1
+    stored, before = spark.read.parquet(f"{src}/landed_docs.parquet"), (0, 0)
+    for row in sorted(got):
+        known = stored.where(F.col("crawl_id") <= row.crawl_id)
+        now = landed.odds_page_items(known).where("game_url is not null").count(), landed.ingest_line_ticks(known).count()
+        assert (row.team_game_rows, row.tick_rows) == (now[0] - before[0], now[1] - before[1])
+        before = now
+    assert before[0] == ingest.read_collected(spark, str(tmp_path / "out"), "team_games").count()
+    assert before[1] == ingest.read_collected(spark, str(tmp_path / "out"), "line_ticks").count()
+    assert len({row.tick_rows for row in got}) > 2
+
+
 def _stage(df, path, n=5):
     df.repartition(n, F.xxhash64(*df.columns)).write.parquet(path)
     return path
