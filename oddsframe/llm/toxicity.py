@@ -48,12 +48,24 @@ def _grams(text: bytes) -> np.ndarray:
     return ((code * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - GRAM_BITS)).astype(np.int64)
 
 
-def _shares(texts: list[bytes]) -> np.ndarray:
-    """Share of the texts that each run of bytes occurs in."""
-    counts = np.full(1 << GRAM_BITS, 0.5)
+def _counts(texts: list[bytes]) -> np.ndarray:
+    """Number of the texts that each run of bytes occurs in."""
+    counts = np.zeros(1 << GRAM_BITS, np.uint32)
     for text in texts:
         counts[np.unique(_grams(text))] += 1
-    return counts / max(1, len(texts))
+    return counts
+
+
+def _typical_runs(toxic: list[bytes], ordinary: list[bytes]) -> np.ndarray:
+    """For every run of bytes, whether it is typical of the toxic texts."""
+    typical = np.zeros(1 << GRAM_BITS, bool)
+    if toxic:
+        counts = _counts(toxic), _counts(ordinary)
+        # In parts, as shares take more memory than counts.
+        for part in (slice(i, i + (1 << 16)) for i in range(0, len(typical), 1 << 16)):
+            one, other = ((c[part] + 0.5) / max(1, len(texts)) for c, texts in zip(counts, (toxic, ordinary)))
+            typical[part] = (one > LIFT * other) & (one >= LEAST_SHARE)
+    return typical
 
 
 def _typical(texts: list[bytes], typical: np.ndarray) -> list[bytes]:
@@ -101,10 +113,12 @@ def distances(text: bytes | None, toxic: zstd.ZstdCompressor, ordinary: zstd.Zst
 
 def fit(texts: list[bytes], labels: list[int]) -> Classifier:
     """Train both dictionaries on half of the texts and calibrate the score on the other half."""
-    texts = [normal(t) for t in texts]
+    return _fit_normal([normal(t) for t in texts], labels)
+
+
+def _fit_normal(texts: list[bytes], labels: list[int]) -> Classifier:
     half = [[t for t, y in list(zip(texts, labels))[::2] if y == k] for k in (0, 1)]
-    ordinary, toxic = (_shares(x) for x in half)
-    typical = (toxic > LIFT * ordinary) & (toxic >= LEAST_SHARE) if half[1] else np.zeros(1 << GRAM_BITS, bool)
+    typical = _typical_runs(half[1], half[0])
     # Both dictionaries end alike, so only class-typical text can make a difference.
     shared = _dictionary([t[i:i + 250] for t in half[0][:3000] for i in range(0, len(t), 250)] or [b" "], SHARED_BYTES)
     own = _dictionary(_typical(half[1], typical) or [b" "], TYPICAL_BYTES)
@@ -133,8 +147,10 @@ def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def train(labelled: DataFrame) -> Classifier:
     """Fit on this machine; ``labelled`` (``doc_id``, ``text``, ``label``) must be a bounded sample."""
-    rows = sorted(labelled.collect(), key=lambda r: r.doc_id)
-    return fit([r.text.encode() for r in rows], [r.label for r in rows])
+    rows = labelled.select("doc_id", F.col("text").cast("binary").alias("text"), "label").toLocalIterator()
+    # Of each text only the normal form is kept, so the sample is in memory once.
+    known = sorted((r.doc_id, normal(r.text), r.label) for r in rows)
+    return _fit_normal([text for _, text, _ in known], [label for *_, label in known])
 
 
 def score(docs: DataFrame, model: Classifier) -> DataFrame:

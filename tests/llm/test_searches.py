@@ -1,6 +1,7 @@
 """Operators checked against brute force or held-out labels: duplicates, benchmark passages, likelihoods, classifiers."""
 
 import itertools
+import tracemalloc
 
 import numpy as np
 
@@ -110,3 +111,15 @@ def test_classifiers_on_held_out_texts():
     net = language.fit([t.encode() for t in plain[:200] + other[:150]], ["en"] * 200 + ["fr"] * 150)
     windows, _ = language.text_windows([t.encode() for t in other[150:]])
     assert (language.window_chances(net, windows).argmax(1) == 1).mean() > 0.95
+
+
+def test_fitting_the_toxicity_classifier_takes_little_memory():
+    rng = np.random.default_rng(8)
+    # Made-up insults, put into every other text.
+    texts = [made_up_text(rng, 60).replace(" ", " dreadful oafish " if i % 2 else " ", 6).encode() for i in range(80)]
+    tracemalloc.start()
+    try:
+        toxicity.fit(texts, [i % 2 for i in range(80)])
+        assert tracemalloc.get_traced_memory()[1] < 60 << 20
+    finally:
+        tracemalloc.stop()
