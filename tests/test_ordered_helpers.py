@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
+from oddsframe.operators import segmented
 from oddsframe.operators.segmented import HOT_KEY_MIN_ROWS_CONF, ordered_neighbors, row_index, running_sum, split_hot_keys
 
 
@@ -35,6 +36,16 @@ def test_rows_ordered_by_one_task_are_dealt_to_many(spark):
         spark.conf.set(HOT_KEY_MIN_ROWS_CONF, "0")
 
 
+def test_large_tables_take_more_tasks_than_the_session_has_partitions(spark, monkeypatch):
+    monkeypatch.setattr(segmented, "TASK_ROWS", 100)
+    _, sdf = _frame(spark)
+    cold, hot = split_hot_keys(sdf, ["k"])
+    assert hot.select("k").distinct().count() == 1 and cold.rdd.getNumPartitions() == 45
+    assert segmented.range_chunks(hot, ["k"], ["t", "s"]).rdd.getNumPartitions() == 30
+    out = running_sum(sdf, ["k"], ["t", "s"], {"c": F.lit(1)})
+    assert out.groupBy("k").agg(F.max("c").alias("c"), F.count("*").alias("n")).where("c <> n").isEmpty()
+
+
 def test_running_sum_matches_cumsum(spark):
     pdf, sdf = _frame(spark)
     out = running_sum(sdf, ["k"], [F.col("t"), F.col("s")], {"c": F.lit(1).cast("long")}, partitions=8).toPandas()
