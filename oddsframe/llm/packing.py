@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import base64
 import re
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,16 +25,16 @@ END_OF_TEXT = "<|endoftext|>"
 GAP = 0.0005
 #: About how many encoded words one Python worker remembers.
 CACHED_WORDS = 300_000
-#: How the vocabulary splits a text before merging bytes.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: How the vocabulary splits a text before merging bytes; no part that was matched is given back, which is fast.
+SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 #: A blank before other white space, or at the end, joins it in one token; such texts are encoded whole.
 UNSAFE_BLANK = re.compile(r" (?=\s|$)")
 
 
 class Encoder:
-    """Byte-level BPE ids of whole texts, with the ids of each word looked up after its first use.
+    """Byte-level BPE ids of whole texts, worked out anew or with the ids of each word looked up after its first use.
 
-    Words live in two halves: once the newer half is full it becomes the older one, from which words still in use are taken
+    Looking words up only pays where few of them are new or where encoding them is slow.  Words live in two halves: once the newer half is full it becomes the older one, from which words still in use are taken
     over, so rare words are forgotten and frequent ones are not encoded again.
 
     The vocabulary's split pattern never joins a word with what stands before its single leading
@@ -51,21 +50,33 @@ class Encoder:
         self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=tokens,
                                           special_tokens={end: len(tokens)} if end else {})
         self.end = end
+        self.lengths = np.zeros(self.encoding.n_vocab, np.int64)
+        self.lengths[list(tokens.values())] = list(map(len, tokens))
         self.words: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> bytes:
         if self.end and self.end in text:
-            return array("I", self.encoding.encode(text, allowed_special="all")).tobytes()
-        return array("I", self.encoding.encode_ordinary(text)).tobytes()
+            return self.encoding.encode_to_numpy(text, allowed_special="all").tobytes()
+        return self.encoding.encode_to_numpy(text, disallowed_special=()).tobytes()
+
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        """Ids of each word behind its blank."""
+        return [self._ids(" " + word) for word in words]
+
+    def encode_anew(self, texts: list[str]) -> list[bytes]:
+        """What ``encode`` gives, without looking words up."""
+        return list(map(self._ids, texts))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
         split = [None if UNSAFE_BLANK.search(t) else t.split(" ") for t in texts]
         if len(self.words) > self.cached_words // 2:
             self.words, self.older = {}, self.words
-        for word in set().union(*(p[1:] for p in split if p)) - self.words.keys():
-            self.words[word] = self.older.get(word) or self._ids(" " + word)
+        new = set().union(*(p[1:] for p in split if p)).difference(self.words)
+        self.words.update((word, self.older[word]) for word in new.intersection(self.older))
+        unknown = list(new.difference(self.older))
+        self.words.update(zip(unknown, self._word_ids(unknown)))
         known = self.words.__getitem__
         return [self._ids(t) if p is None else self._ids(p[0]) + b"".join(map(known, p[1:])) for t, p in zip(texts, split)]
 
@@ -95,7 +106,7 @@ def document_pieces(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS
         for batch in batches:
             for texts in text_parts(batch):
                 rows = []
-                for doc_id, ids in zip(texts.column("doc_id").to_pylist(), words.encode([t or "" for t in texts.column("text").to_pylist()])):
+                for doc_id, ids in zip(texts.column("doc_id").to_pylist(), words.encode_anew([t or "" for t in texts.column("text").to_pylist()])):
                     ids += end
                     total = len(ids) // 4
                     for start in range(0, total, size):

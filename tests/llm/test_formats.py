@@ -56,6 +56,17 @@ def test_frequent_words_are_encoded_once_while_rare_ones_are_forgotten(monkeypat
     assert encoded.count(" often") == 1
 
 
+def test_texts_are_encoded_in_one_call_with_the_ids_of_their_words(monkeypatch):
+    coder = packing.Encoder(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken", packing.END_OF_TEXT)
+    plain = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    texts = ["", " ", "it's we'll\n\n  so\t\tit \n", "a  b\u00a0 c \u3000d1234 '' 're'd", "x\n y\r\n\r\n", "é́ ß漢字 🙂🙂 ... ?! ", "'S 'LL\u2003\u2003end\n "]
+    expected = [np.array(plain.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    own, encoded = coder._ids, []
+    monkeypatch.setattr(coder, "_ids", lambda text: encoded.append(text) or own(text))
+    assert coder.encode_anew(texts) == expected
+    assert encoded == texts
+
+
 def test_patterns_cover_demand_with_little_padding(spark):
     demand = np.random.default_rng(3).integers(0, 60, 1025)
     demand[0] = 0
