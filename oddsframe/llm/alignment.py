@@ -20,8 +20,10 @@ from oddsframe.llm.tables import over_batches, stored
 ID_BITS = 20
 #: Most id pairs that are sent to every executor; rarer pairs are joined by a shuffle.
 SENT_PAIRS = 500_000
-#: Encoded words that a Python worker remembers for each vocabulary.
+#: Encoded words that a Python worker remembers for the vocabulary of pieces.
 CACHED_WORDS = 250_000
+#: New words encoded in one call.
+NEW_WORDS = 200
 #: Stands for a stretch of text that the pieces can't give back.
 LOST = 0xFFFFFFFF
 #: Groups with more links than this are reduced to different ids before they are paired.
@@ -41,6 +43,7 @@ class PieceEncoder(Encoder):
             raise ValueError("pieces that hold a blank after other characters can't be looked up word by word")
         self.bytes = [bytes([int(n[3:5], 16)]) if self.pieces.is_byte(i) else n.replace("▁", " ").encode()
                       for i, n in enumerate(names)]
+        self.lengths = np.array(list(map(len, self.bytes)))
         self.words, self.older = {}, {}
 
     def _ids(self, text: str) -> bytes:
@@ -49,17 +52,28 @@ class PieceEncoder(Encoder):
             ids = [LOST]
         return array("I", ids).tobytes()
 
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        """Ids of each word behind its blank.  One call encodes many words, whose pieces are dealt out by their bytes."""
+        out = []
+        for at in range(0, len(words), NEW_WORDS):
+            part = words[at:at + NEW_WORDS]
+            data = self._ids(text := " " + " ".join(part))
+            ids = np.frombuffer(data, "<u4")
+            if ids[0] == LOST:  # only the words that can't be given back are lost
+                out += super()._word_ids(part)
+                continue
+            blanks = np.flatnonzero(np.frombuffer(text.encode(), np.uint8) == ord(" "))
+            ends = [*(4 * np.searchsorted(np.cumsum(self.lengths[ids]), blanks, "right")).tolist(), len(data)]
+            out += [data[a:b] for a, b in zip(ends, ends[1:])]
+        return out
+
 
 class _Pair:
-    """Both vocabularies and the lengths of their tokens in bytes."""
+    """Both vocabularies."""
 
     def __init__(self, ranks: str, model: str):
         self.a, self.b = Encoder(ranks), PieceEncoder(model)
-        self.a.cached_words = self.b.cached_words = CACHED_WORDS
-        self.a_lengths = np.zeros(self.a.encoding.n_vocab, np.int64)
-        for token in self.a.encoding.token_byte_values():
-            self.a_lengths[self.a.encoding.encode_single_token(token)] = len(token)
-        self.b_lengths = np.array([len(b) for b in self.b.bytes])
+        self.b.cached_words = CACHED_WORDS
 
 
 @lru_cache(maxsize=1)
@@ -68,13 +82,18 @@ def _vocabularies(ranks: str, model: str) -> _Pair:
     return _Pair(ranks, model)
 
 
-def _near_middle(a: np.ndarray, b: np.ndarray, lo: np.ndarray, hi: np.ndarray) -> np.ndarray:
+def _below(values: np.ndarray, top: int) -> np.ndarray:
+    """For each number up to ``top + 1``, how many of the values are less: where a bisection of the sorted values would end."""
+    return np.concatenate(([0], np.cumsum(np.bincount(values, minlength=top + 1)))).astype(np.int32)
+
+
+def _near_middle(a: np.ndarray, b: np.ndarray, below_a: np.ndarray, below_b: np.ndarray, lo: np.ndarray, hi: np.ndarray) -> np.ndarray:
     """For each range ``lo`` to ``hi - 1`` of ``a``, an element that ``b`` has too, near the middle; -1 if there is none.
 
     Bisecting one list for the next value of the other, in turn, leaps over all that only one of them has.
     """
     middle, found = (lo + hi) // 2, np.full(len(lo), -1)
-    for side, start, back in (("left", middle, 0), ("right", middle - 1, 1)):
+    for start, back in ((middle, 0), (middle - 1, 1)):
         which = np.flatnonzero(found < 0)
         at = start[which]
         while True:
@@ -82,10 +101,10 @@ def _near_middle(a: np.ndarray, b: np.ndarray, lo: np.ndarray, hi: np.ndarray) -
             which, at = which[inside], at[inside]
             if not len(which):
                 break
-            other = b[np.searchsorted(b, a[at], side) - back]
+            other = b[below_b[a[at] + back] - back]
             same = other == a[at]
             found[which[same]] = at[same]
-            which, at = which[~same], np.searchsorted(a, other[~same], side) - back
+            which, at = which[~same], below_a[other[~same] + back] - back
     return found
 
 
@@ -95,9 +114,10 @@ def shared_cuts(a: np.ndarray, b: np.ndarray, lo: np.ndarray, hi: np.ndarray) ->
     Both lists rise.  ``hi`` holds the last position of each range, whose value both lists have, and ``lo`` the first.
     A shared value near the middle of a range cuts it, and both halves are searched in turn, until no range has a cut.
     """
-    cuts = [hi]
+    cuts, top = [hi], int(max(a[-1], b[-1]))
+    below_a, below_b = _below(a, top), _below(b, top)
     while len(lo):
-        at = _near_middle(a, b, lo, hi)
+        at = _near_middle(a, b, below_a, below_b, lo, hi)
         cut = at >= 0
         cuts.append(at[cut])
         lo, hi = np.concatenate((lo[cut], at[cut] + 1)), np.concatenate((at[cut], hi[cut]))
@@ -158,14 +178,15 @@ def aligned_texts(docs: DataFrame, ranks: str, model: str) -> DataFrame:
     def run(batch: pa.RecordBatch) -> dict:
         both = _vocabularies(ranks, model)
         texts = [" " + t if t else "" for t in batch.column("text").to_pylist()]
-        a, b = ([np.frombuffer(ids, "<u4").astype(np.int64) for ids in v.encode(texts)] for v in (both.a, both.b))
+        a, b = ([np.frombuffer(ids, "<u4").astype(np.int64) for ids in encode(texts)]
+                for encode in (both.a.encode_anew, both.b.encode))
         full = [k for k, t in enumerate(texts) if t and b[k].max() != LOST]
         sizes = {name: np.zeros(len(texts), np.int64) for name in ("n_a", "n_b", "n_groups", "n_links")}
         digests, counts, pairs, times = [""] * len(texts), np.zeros(len(texts), np.int64), [], []
         if full:
             n_a, n_b = np.array([len(a[k]) for k in full]), np.array([len(b[k]) for k in full])
             ids_a, ids_b = np.concatenate([a[k] for k in full]), np.concatenate([b[k] for k in full])
-            ends_a, ends_b = np.cumsum(both.a_lengths[ids_a]), np.cumsum(both.b_lengths[ids_b])
+            ends_a, ends_b = np.cumsum(both.a.lengths[ids_a]), np.cumsum(both.b.lengths[ids_b])
             last = np.cumsum(n_a) - 1
             cuts = shared_cuts(ends_a, ends_b, last - n_a + 1, last)
             in_a = np.diff(cuts, prepend=-1)

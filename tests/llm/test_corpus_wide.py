@@ -44,6 +44,17 @@ def plain_alignment(texts):
     return grouped
 
 
+def test_new_words_are_encoded_together_like_each_alone(monkeypatch):
+    coder = alignment.PieceEncoder(f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
+    # The mark of blanks inside a word can't be given back.
+    words = [f"made{k}up\n" for k in range(1000)] + ["é漢🙂", "so\t", "lost▁here"]
+    alone = [coder._ids(" " + word) for word in words]
+    own, encoded = coder._ids, []
+    monkeypatch.setattr(coder, "_ids", lambda text: encoded.append(text) or own(text))
+    assert coder.encode([" " + " ".join(words)]) == [b"".join(alone)]
+    assert len(encoded) < 250
+
+
 def test_shared_cuts_equal_a_plain_intersection():
     rng = np.random.default_rng(3)
     for size in (1, 2, 7, 500):
