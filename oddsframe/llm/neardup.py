@@ -22,6 +22,8 @@ DF_BITS = 20
 IDF_RANGE = 0.25
 #: Documents that a task compares with each other at once; larger buckets are dealt to several tasks.
 BUCKET = 512
+#: Rows of 64 bits in the table of ids that is sent to every task.
+ID_WORDS = 1 << 18
 #: Columns of the word matrix held at once while comparing.
 COLUMNS = 4096
 
@@ -124,6 +126,18 @@ def signatures(docs: DataFrame, idf: np.ndarray) -> DataFrame:
     return over_batches(rows, "doc_id long, text_hash string, shingles long, bands array<long>", run)
 
 
+def likely_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose ``doc_id`` is in ``ids``, and few others: each id sets a bit, by hash, in a table of fixed size.
+
+    Every task gets that table, so no row moves.  An exact join afterwards only has to shuffle what is left.
+    """
+    place = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(64 * ID_WORDS))
+    bits = ids.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("word")).agg(
+        F.expr("bit_or(shiftleft(1L, int(place % 64)))").alias("bits"))
+    found = rows.withColumn("place", place).join(F.broadcast(bits), F.shiftright("place", 6) == F.col("word"))
+    return found.where(F.getbit("bits", (F.col("place") % 64).cast("int")) == 1).select(*rows.columns)
+
+
 def shingle_rows(docs: DataFrame) -> DataFrame:
     """Per text, ``doc_id`` and ``words``: its sorted shingle hashes of four bytes, each as often as it occurs."""
 
@@ -243,8 +257,10 @@ def similar_links(signed: DataFrame, docs: DataFrame, idf: np.ndarray, similarit
         members = stored(level.join(sizes, "key").select(
             "key", "band", "doc_id", F.pmod(F.xxhash64("doc_id", "key"), parts).alias("salt"), (parts > 1).alias("large")), "buckets")
         if words is None:
-            words = stored(shingle_rows(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
-                                        .select("doc_id", "text").dropDuplicates(["doc_id"])), "shingles")
+            ids = members.select("doc_id").distinct()
+            # Not a semi join: Spark would run that first and shuffle all texts.
+            near = likely_among(docs.select("doc_id", "text"), ids).join(ids, "doc_id")
+            words = stored(shingle_rows(near.dropDuplicates(["doc_id"])), "shingles")
             large = members.where("large").select("key", "doc_id")
         links = stored(_compared(members.join(words, "doc_id"), idf, similarity), "bucket-links")
         pairs = links.where("doc_id <> chosen").select(F.col("doc_id").alias("a"), F.col("chosen").alias("b"))

@@ -11,7 +11,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from oddsframe.llm import alignment, mixing, ranked
+from oddsframe.llm import alignment, mixing, neardup, ranked
 
 # Made up for the tests: control strings, odd blanks, marks that pieces use for blanks, and repeated rows.
 ODD_TEXTS = [None, "", " ", "a  b\n\tc ", "<|endoftext|> and </s>", "das Mädchen läuft", "▁blank mark", "x" * 3000, "数学は楽しい 12345",
@@ -55,6 +55,14 @@ def test_new_words_are_encoded_together_like_each_alone(monkeypatch):
     assert len(encoded) < 250
 
 
+def test_few_rows_pass_besides_those_of_the_ids(spark):
+    rows = spark.range(40_000).selectExpr("int(id % 20000) as doc_id", "string(id) as text")
+    ids = spark.range(0, 20_000, 200).withColumnRenamed("id", "doc_id")
+    found = [r.doc_id for r in neardup.likely_among(rows, ids).collect()]
+    assert sorted(d for d in found if d % 200 == 0) == sorted(2 * list(range(0, 20_000, 200)))
+    assert len(found) < 220
+
+
 def test_shared_cuts_equal_a_plain_intersection():
     rng = np.random.default_rng(3)
     for size in (1, 2, 7, 500):
